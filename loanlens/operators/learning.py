@@ -166,7 +166,7 @@ def fit_component_weights(sums: DataFrame, policies: tuple[ScorePolicy, ...] = (
         inputCols=["payment_sum", "default_sum", "financial_sum"], outputCol="features"
     ).transform(finished)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(assembled)
-    raw = [max(-c, 0.0) for c in model.coefficients.toArray()]
+    raw = [max(-float(c), 0.0) for c in model.coefficients.toArray()]
     total = sum(raw) or 1.0
     fitted = tuple(round(c / total, 4) for c in raw)
     # Area under ROC for predicting "fully paid": flip the label so a higher score is better.
@@ -175,6 +175,6 @@ def fit_component_weights(sums: DataFrame, policies: tuple[ScorePolicy, ...] = (
     rows = []
     for policy in policies:
         weights = (policy.weight_payment, policy.weight_default, policy.weight_financial)
-        rows.append((policy.policy_name, *[float(w) for w in weights], _auc(flipped, weights), members))
-    rows.append(("fitted", *fitted, _auc(flipped, fitted), members))
+        rows.append((policy.policy_name, *[float(w) for w in weights], float(_auc(flipped, weights)), members))
+    rows.append(("fitted", *[float(w) for w in fitted], float(_auc(flipped, fitted)), members))
     return rows

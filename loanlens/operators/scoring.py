@@ -46,16 +46,22 @@ def payment_inputs(repayments: DataFrame, loans: DataFrame, excluded: DataFrame)
     ).join(kept_loans, on="loan_id", how="inner")
 
 
-def scoring_inputs(loans: DataFrame, repayments: DataFrame, delinquencies: DataFrame,
-                   details: DataFrame, customers: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Every value the ten rules read, one row per scored borrower."""
+def history_inputs(loans: DataFrame, repayments: DataFrame, delinquencies: DataFrame,
+                   details: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Payment and credit-history rule inputs for kept borrowers with a delinquency record."""
     payment = payment_inputs(repayments, loans, excluded).drop("loan_id")
-    history = payment.join(
+    return payment.join(
         delinquencies.select("member_id", "delinq_2yrs"), on="member_id", how="inner"
     ).join(
         details.select("member_id", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths"),
         on="member_id", how="inner",
     )
+
+
+def scoring_inputs(loans: DataFrame, repayments: DataFrame, delinquencies: DataFrame,
+                   details: DataFrame, customers: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Every value the ten rules read, one row per scored borrower."""
+    history = history_inputs(loans, repayments, delinquencies, details, excluded)
     return history.join(
         customers.select(
             "member_id", "home_ownership", "total_high_credit_limit", "grade",

@@ -107,6 +107,12 @@ class LoanData:
         return exclusion.dedupe_members(self.customers, self.delinquencies, self.details, self.excluded)
 
     # --- scoring -------------------------------------------------------------
+    @cached_property
+    def history_inputs(self) -> DataFrame:
+        return scoring.history_inputs(
+            self.loans, self.repayments, self.delinquencies, self.details, self.excluded,
+        )
+
     @cached_property
     def scoring_inputs(self) -> DataFrame:
         return scoring.scoring_inputs(

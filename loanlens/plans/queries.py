@@ -32,7 +32,6 @@ from loanlens.sources.tables import (
     read_loan_file_lines,
     read_loan_records,
     read_score_policies,
-    table_path,
 )
 from loanlens.streaming import loan_files as streams
 
@@ -163,7 +162,7 @@ def join_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_default_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.join_default_history(_data(spark, data_dir).scoring_inputs)
+    return scoring.join_default_history(_data(spark, data_dir).history_inputs)
 
 
 def join_financial_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,13 +476,17 @@ def infer_loan_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred
 
 
+def _stream_loan_file_lines(spark: SparkSession, data_dir: str, root: str) -> None:
+    streams.run_loan_file_stream(
+        spark, data_dir, f"{root}/streams/loan_files/log", f"{root}/streams/loan_files/checkpoint",
+        file_pattern="loan_file_lines.parquet",
+    )
+
+
 def stream_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered lines through the checkpointed ingest; return the current rows."""
     root = job_root(spark, data_dir)
-    streams.run_loan_file_stream(
-        spark, table_path(data_dir, "loan_file_lines"), f"{root}/streams/loan_files/log",
-        f"{root}/streams/loan_files/checkpoint",
-    )
+    _stream_loan_file_lines(spark, data_dir, root)
     current = streams.current_rows(spark, f"{root}/streams/loan_files/log")
     return current.select("file_name", "line_no", "id", "loan_amnt", "loan_status", "delivered_at")
 
@@ -491,10 +494,7 @@ def stream_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good loan lines and files per business date, from the streamed ingest."""
     root = job_root(spark, data_dir)
-    streams.run_loan_file_stream(
-        spark, table_path(data_dir, "loan_file_lines"), f"{root}/streams/loan_files/log",
-        f"{root}/streams/loan_files/checkpoint",
-    )
+    _stream_loan_file_lines(spark, data_dir, root)
     return streams.delivery_counts(spark, f"{root}/streams/loan_files/log")
 
 

@@ -15,6 +15,7 @@ line, which is how a re-delivered file replaces its earlier rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loanlens.operators.reports import business_date_of
@@ -39,9 +40,18 @@ def write_micro_batch(log_path: str):
 
 
 def run_loan_file_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
+                         file_pattern: str | None = None,
                          max_files_per_trigger: int | None = None) -> None:
-    """Process every file available in ``source`` and stop; resumable from ``checkpoint``."""
+    """Process every file available in the folder ``source`` and stop.
+
+    ``file_pattern`` limits the stream to matching file names in the folder.
+    Progress is kept in ``checkpoint``: a rerun picks up only files it has not
+    processed yet, and a micro-batch cut short is replayed into the same log
+    folder.
+    """
     reader = spark.readStream.schema(LOAN_FILE_LINES_DDL)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
@@ -55,9 +65,10 @@ def run_loan_file_stream(spark: SparkSession, source: str, log_path: str, checkp
 
 
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log part, or an empty frame if the stream has not written one yet."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
@@ -88,7 +99,7 @@ def _rows_schema() -> str:
     from loanlens.schemas import RAW_LOAN_COLUMNS
 
     cols = ", ".join(f"`{n}` {t}" for n, t in RAW_LOAN_COLUMNS)
-    return f"file_name string, line_no bigint, {cols}, delivered_at timestamp_ntz"
+    return f"file_name string, line_no bigint, delivered_at timestamp_ntz, {cols}"
 
 
 _ROWS_SCHEMA = _rows_schema()
