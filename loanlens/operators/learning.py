@@ -38,6 +38,7 @@ NUMERIC = [
     "loan_amount", "interest_rate", "installment", "term_years", "annual_income_log",
     "emp_length", "delinq_2yrs", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths",
     "credit_limit_log", "income_missing", "credit_limit_missing",
+    "paid_ratio", "principal_ratio", "last_payment_ratio",
 ]
 
 
@@ -54,8 +55,16 @@ def held_out(key: str = "loan_id"):
     return F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(HELD_OUT_BUCKETS)) == 0
 
 
+def _ratio(numerator: str, denominator: str):
+    """numerator / denominator, 0 when either is missing or the denominator is not positive."""
+    n, d = F.col(numerator), F.col(denominator)
+    usable = n.isNotNull() & ~F.isnan(n) & d.isNotNull() & ~F.isnan(d) & (d > 0)
+    return F.when(usable, n / d).otherwise(F.lit(0.0))
+
+
 def loan_features(keyed: DataFrame) -> DataFrame:
-    """One row per complete loan listing with borrower, loan and credit-history features."""
+    """One row per complete loan listing with borrower, loan, repayment and credit-history
+    features: the same families of columns the rule-based score reads."""
     complete = keyed.where(has_values(keyed, LOAN_REQUIRED))
     income = money("annual_inc").cast("double")
     limit = money("tot_hi_cred_lim").cast("double")
@@ -81,6 +90,9 @@ def loan_features(keyed: DataFrame) -> DataFrame:
         F.coalesce(F.log1p(F.greatest(limit, F.lit(0.0))), F.lit(0.0)).alias("credit_limit_log"),
         income.isNull().cast("double").alias("income_missing"),
         limit.isNull().cast("double").alias("credit_limit_missing"),
+        _ratio("total_pymnt", "funded_amnt").alias("paid_ratio"),
+        _ratio("total_rec_prncp", "funded_amnt").alias("principal_ratio"),
+        _ratio("last_pymnt_amnt", "installment").alias("last_payment_ratio"),
     ).withColumn("held_out", held_out())
 
 

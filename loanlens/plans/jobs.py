@@ -210,7 +210,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
 
 def current_location(spark: SparkSession, database: str, table: str) -> str | None:
     """Where a catalog table's data lives, or None if there is no such table."""
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"{database}.{table}"):
         return None
     info = spark.sql(
         f"DESCRIBE TABLE EXTENDED {catalog.quote_name(database)}.{catalog.quote_name(table)}"

@@ -336,7 +336,7 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialize the consolidated view as a snapshot stamped with the run's as-of time."""
     database = database_for(data_dir)
     root = job_root(spark, data_dir)
-    if not spark.catalog.tableExists(jobs.CONSOLIDATED_VIEW, database):
+    if not spark.catalog.tableExists(f"{database}.{jobs.CONSOLIDATED_VIEW}"):
         consolidated_view(spark, data_dir)
     return jobs.refresh_snapshot(spark, database, root, DEFAULT_AS_OF)
 

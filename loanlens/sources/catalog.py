@@ -35,7 +35,7 @@ def new_version() -> str:
 def point_table_at(spark: SparkSession, database: str, table: str, path: str) -> None:
     """Create the external Parquet table, or move an existing one to ``path``."""
     full = f"{quote_name(database)}.{quote_name(table)}"
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"{database}.{table}"):
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {full}")
     else:
