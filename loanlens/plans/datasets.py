@@ -96,7 +96,15 @@ class LoanData:
     # --- exclusion -----------------------------------------------------------
     @cached_property
     def repeated(self) -> DataFrame:
-        return exclusion.repeated_members(self.customers, self.delinquencies, self.details)
+        """Keys on more than one row of cleaned customers, delinquencies or record details.
+
+        All three come from the same raw rows: record details keep one row per
+        raw row, and the other two keep a subset of each borrower's raw rows.
+        So a key repeated in customers or delinquencies is repeated in record
+        details too, and counting record details alone gives the same list
+        with one scan and one map-side-combined aggregate.
+        """
+        return exclusion.repeated_members(self.details)
 
     @cached_property
     def excluded(self) -> DataFrame:

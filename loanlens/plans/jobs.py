@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import entities
+from loanlens.operators import entities, exclusion
 from loanlens.plans.datasets import LoanData
 from loanlens.sources import catalog
 from loanlens.sources.storage import (
+    run_concurrently,
     write_csv,
     write_parquet,
     write_single_csv,
     write_table_with_csv_copy,
+    write_tables,
+    write_tables_with_csv_copies,
 )
 
 RAW_ENTITY_PATHS = {
@@ -57,11 +60,9 @@ def split_raw_loans(data: LoanData, root: str) -> DataFrame:
     Each entity is a projection of the same keyed scan; Parquet's column
     pruning means each write reads only the raw columns its entity holds.
     """
-    paths = {}
-    for entity, split in entities.ENTITY_SPLITS.items():
-        path = f"{root}/{RAW_ENTITY_PATHS[entity]}"
-        write_parquet(split(data.keyed), path)
-        paths[entity] = path
+    frames = {entity: split(data.keyed) for entity, split in entities.ENTITY_SPLITS.items()}
+    paths = {entity: f"{root}/{RAW_ENTITY_PATHS[entity]}" for entity in frames}
+    write_tables(frames, paths)
     return _counts(data.spark, "entity", paths)
 
 
@@ -91,11 +92,8 @@ def extract_defaulters(data: LoanData, root: str) -> DataFrame:
         "flagged_members": data.flagged,
         "record_details": data.details,
     }
-    paths = {}
-    for name, df in extracts.items():
-        path = f"{root}/cleaned/{name}"
-        write_table_with_csv_copy(df, path)
-        paths[name] = path
+    paths = {name: f"{root}/cleaned/{name}" for name in extracts}
+    write_tables_with_csv_copies(extracts, paths)
     return _counts(data.spark, "extract", paths)
 
 
@@ -107,24 +105,30 @@ def write_repeated_members(data: LoanData, root: str) -> DataFrame:
 
 
 def dedupe_members(data: LoanData, root: str) -> DataFrame:
-    """Write the one-row-per-borrower tables and report their row counts."""
-    paths = {}
-    for name, df in data.deduped.items():
-        path = f"{root}/cleaned/{name}"
-        write_parquet(df, path)
-        paths[name] = path
-    return _counts(data.spark, "table_name", paths)
+    """Write the one-row-per-borrower tables and report their row counts.
+
+    The exclusion list is written first and the three tables are then made
+    from the stored list, so it is computed once rather than once per table.
+    """
+    spark = data.spark
+    list_path = f"{root}/cleaned/excluded_members"
+    write_parquet(data.excluded, list_path)
+    excluded = spark.read.parquet(list_path)
+    frames = exclusion.dedupe_members(data.customers, data.delinquencies, data.details, excluded)
+    paths = {name: f"{root}/cleaned/{name}" for name in frames}
+    write_tables(frames, paths)
+    return _counts(spark, "table_name", paths)
 
 
 def export_single_csv(data: LoanData, root: str) -> DataFrame:
     """Write each raw entity as exactly one headed CSV file for downstream tools."""
     spark = data.spark
-    rows = []
-    for entity, split in entities.ENTITY_SPLITS.items():
-        path = f"{root}/export/{entity}"
-        write_single_csv(split(data.keyed), path)
-        files = len(spark.read.text(path).inputFiles())
-        rows.append((entity, files, path))
+    paths = {entity: f"{root}/export/{entity}" for entity in entities.ENTITY_SPLITS}
+    run_concurrently(
+        lambda split=split, p=paths[entity]: write_single_csv(split(data.keyed), p)
+        for entity, split in entities.ENTITY_SPLITS.items()
+    )
+    rows = [(entity, len(spark.read.text(path).inputFiles()), path) for entity, path in paths.items()]
     result = None
     for entity, files, path in rows:
         part = (
@@ -137,27 +141,52 @@ def export_single_csv(data: LoanData, root: str) -> DataFrame:
     return result
 
 
-def published_frames(data: LoanData) -> dict[str, DataFrame]:
-    deduped = data.deduped
-    return {
+def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
+    """Publish the cleaned and de-duplicated tables, and the exclusion list, as
+    permanent catalog tables; report the row count of each of the eight tables.
+
+    The work runs in three waves, each written before the next reads it:
+    the five cleaned tables (each computed once, written concurrently); the
+    exclusion list, from the written tables and the caller's list; and the
+    three one-row-per-borrower tables, from the written tables and list.
+    Later waves read stored Parquet, so no step recomputes another's plan
+    and a failure repeats only the wave it hit. Only when every wave is
+    written does the catalog switch to the new versions.
+    """
+    spark = data.spark
+    version = catalog.new_version()
+    base = f"{root}/published"
+
+    def path(name: str) -> str:
+        return f"{base}/{name}/{version}"
+
+    cleaned = {
         "customers": data.customers,
         "loans": data.loans,
         "loans_repayments": data.repayments,
         "loans_defaulters_delinq": data.delinquencies,
         "loans_defaulters_detail_rec_enq": data.details,
-        "customers_new": deduped["customers_new"],
-        "loans_defaulters_delinq_new": deduped["delinquencies_new"],
-        "loans_defaulters_detail_rec_enq_new": deduped["record_details_new"],
     }
+    catalog.write_concurrently(cleaned, {name: path(name) for name in cleaned})
+    stored = {name: spark.read.parquet(path(name)) for name in cleaned}
 
+    repeated = exclusion.repeated_members(
+        stored["customers"], stored["loans_defaulters_delinq"], stored["loans_defaulters_detail_rec_enq"]
+    )
+    listed = exclusion.exclusion_list(repeated, data.member_exclusions)
+    catalog.write_concurrently({EXCLUSION_TABLE: listed}, {EXCLUSION_TABLE: path(EXCLUSION_TABLE)})
+    excluded = spark.read.parquet(path(EXCLUSION_TABLE))
+
+    deduped = {
+        "customers_new": exclusion.exclude(stored["customers"], excluded),
+        "loans_defaulters_delinq_new": exclusion.exclude(stored["loans_defaulters_delinq"], excluded),
+        "loans_defaulters_detail_rec_enq_new": exclusion.exclude(stored["loans_defaulters_detail_rec_enq"], excluded),
+    }
+    catalog.write_concurrently(deduped, {name: path(name) for name in deduped})
 
-def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
-    """Publish the cleaned and de-duplicated tables, and the exclusion list, as
-    permanent catalog tables; report the row count of each of the eight tables."""
-    frames = published_frames(data)
-    frames[EXCLUSION_TABLE] = data.excluded
-    catalog.publish(data.spark, frames, database, f"{root}/published")
-    return catalog.table_row_counts(data.spark, database, PUBLISHED_TABLES)
+    names = [*cleaned, EXCLUSION_TABLE, *deduped]
+    catalog.switch_tables(spark, database, {name: path(name) for name in names})
+    return catalog.table_row_counts(spark, database, PUBLISHED_TABLES)
 
 
 def consolidated_view_sql(database: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +43,40 @@ def point_table_at(spark: SparkSession, database: str, table: str, path: str) ->
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
 
 
+def write_concurrently(frames: dict[str, DataFrame], paths: dict[str, str], mode: str = "errorifexists") -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Each write is its own job; submitting them together lets the scheduler
+    fill the cluster with the tasks of all of them instead of waiting on the
+    slowest tasks of one write before starting the next.
+    """
+    if len(frames) == 1:
+        name, df = next(iter(frames.items()))
+        df.write.mode(mode).parquet(paths[name])
+        return
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = [pool.submit(df.write.mode(mode).parquet, paths[name]) for name, df in frames.items()]
+        for future in futures:
+            future.result()
+
+
+def switch_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> None:
+    """Point every named catalog table at its new folder."""
+    ensure_database(spark, database)
+    for name, path in paths.items():
+        point_table_at(spark, database, name, path)
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame], database: str, root: str) -> dict[str, str]:
     """Write every table to a new version folder, then switch the catalog to it.
 
     All tables are written before any catalog entry changes, so a failed run
     leaves every published table on its previous version.
     """
-    ensure_database(spark, database)
     version = new_version()
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
-    for name, path in paths.items():
-        point_table_at(spark, database, name, path)
+    paths = {name: f"{root}/{name}/{version}" for name in tables}
+    write_concurrently(tables, paths)
+    switch_tables(spark, database, paths)
     return paths
 
 

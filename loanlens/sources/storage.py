@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,12 +82,35 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     write_csv(df.repartition(1), path)
 
 
-def write_table_with_csv_copy(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path`` and as headed CSV at ``path + '_csv'``.
+def run_concurrently(actions) -> None:
+    """Run independent write actions as concurrent Spark jobs and wait for all."""
+    actions = list(actions)
+    if len(actions) == 1:
+        actions[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
+def write_tables(frames: dict[str, DataFrame], paths: dict[str, str]) -> None:
+    """Replace each folder in ``paths`` with its frame as Parquet, all at once."""
+    run_concurrently(lambda df=df, p=paths[name]: write_parquet(df, p) for name, df in frames.items())
+
 
-    The Parquet copy is written first and the CSV copy is made from it, so both
-    hold the same rows even when the input is not deterministic.
+def write_tables_with_csv_copies(frames: dict[str, DataFrame], paths: dict[str, str]) -> None:
+    """Write each frame as Parquet at its path and as headed CSV at ``path + '_csv'``.
+
+    The Parquet copies are written first and the CSV copies are made from
+    them, so both hold the same rows even when an input is not deterministic.
     """
-    write_parquet(df, path)
-    written = df.sparkSession.read.parquet(path)
-    write_csv(written, path + "_csv")
+    write_tables(frames, paths)
+    spark = next(iter(frames.values())).sparkSession
+    run_concurrently(
+        lambda p=paths[name]: write_csv(spark.read.parquet(p), p + "_csv") for name in frames
+    )
+
+
+def write_table_with_csv_copy(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet at ``path`` and as headed CSV at ``path + '_csv'``."""
+    write_tables_with_csv_copies({"table": df}, {"table": path})
