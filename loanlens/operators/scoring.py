@@ -47,21 +47,33 @@ def payment_inputs(repayments: DataFrame, loans: DataFrame, excluded: DataFrame)
 
 
 def history_inputs(loans: DataFrame, repayments: DataFrame, delinquencies: DataFrame,
-                   details: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Payment and credit-history rule inputs for kept borrowers with a delinquency record."""
+                   details: DataFrame, excluded: DataFrame,
+                   without_delinquency: bool = False) -> DataFrame:
+    """Payment and credit-history rule inputs for kept borrowers with a delinquency record.
+
+    Borrowers absent from the delinquency extract get no row, as the rules
+    define. With ``without_delinquency`` they are kept instead, with zero
+    delinquencies (the extract only lists borrowers with at least one).
+    """
     payment = payment_inputs(repayments, loans, excluded).drop("loan_id")
-    return payment.join(
-        delinquencies.select("member_id", "delinq_2yrs"), on="member_id", how="inner"
-    ).join(
+    delinquent = delinquencies.select("member_id", "delinq_2yrs")
+    if without_delinquency:
+        joined = payment.join(delinquent, on="member_id", how="left").withColumn(
+            "delinq_2yrs", F.coalesce(F.col("delinq_2yrs"), F.lit(0))
+        )
+    else:
+        joined = payment.join(delinquent, on="member_id", how="inner")
+    return joined.join(
         details.select("member_id", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths"),
         on="member_id", how="inner",
     )
 
 
 def scoring_inputs(loans: DataFrame, repayments: DataFrame, delinquencies: DataFrame,
-                   details: DataFrame, customers: DataFrame, excluded: DataFrame) -> DataFrame:
+                   details: DataFrame, customers: DataFrame, excluded: DataFrame,
+                   without_delinquency: bool = False) -> DataFrame:
     """Every value the ten rules read, one row per scored borrower."""
-    history = history_inputs(loans, repayments, delinquencies, details, excluded)
+    history = history_inputs(loans, repayments, delinquencies, details, excluded, without_delinquency)
     return history.join(
         customers.select(
             "member_id", "home_ownership", "total_high_credit_limit", "grade",

@@ -130,3 +130,37 @@ class LoanData:
 
     def scores(self, policy: ScorePolicy = CODED_POLICY) -> DataFrame:
         return scoring.score_members(self.scoring_inputs, policy)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every derived table by the name SQL users know it under."""
+        deduped = self.deduped
+        return {
+            "keyed_loans": self.keyed,
+            "customers_raw": self.customers_split,
+            "loans_raw": self.loans_split,
+            "repayments_raw": self.repayments_split,
+            "defaulters_raw": self.defaulters_split,
+            "customers": self.customers,
+            "loans": self.loans,
+            "loans_repayments": self.repayments,
+            "loans_defaulters_delinq": self.delinquencies,
+            "loans_defaulters_records_enq": self.flagged,
+            "loans_defaulters_detail_rec_enq": self.details,
+            "excluded_members": self.excluded,
+            "customers_new": deduped["customers_new"],
+            "loans_defaulters_delinq_new": deduped["delinquencies_new"],
+            "loans_defaulters_detail_rec_enq_new": deduped["record_details_new"],
+            "loan_scores": self.scores(),
+        }
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every derived table as a session view so it can be queried with SQL.
+
+        Views are names for the lazy plans, not copies: a SQL query over them
+        compiles into the same plan the DataFrame calls would.
+        """
+        names = []
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names

@@ -145,13 +145,12 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     """Publish the cleaned and de-duplicated tables, and the exclusion list, as
     permanent catalog tables; report the row count of each of the eight tables.
 
-    The work runs in three waves, each written before the next reads it:
-    the five cleaned tables (each computed once, written concurrently); the
-    exclusion list, from the written tables and the caller's list; and the
-    three one-row-per-borrower tables, from the written tables and list.
-    Later waves read stored Parquet, so no step recomputes another's plan
-    and a failure repeats only the wave it hit. Only when every wave is
-    written does the catalog switch to the new versions.
+    The work runs in two waves of concurrent writes. The first writes the five
+    cleaned tables and the exclusion list, each computed once from the raw
+    extract. The second makes the three one-row-per-borrower tables from the
+    stored tables and list, so no step recomputes another's plan and a failure
+    repeats only the wave it hit. Only when both waves are written does the
+    catalog switch to the new versions.
     """
     spark = data.spark
     version = catalog.new_version()
@@ -160,32 +159,26 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     def path(name: str) -> str:
         return f"{base}/{name}/{version}"
 
-    cleaned = {
+    first = {
         "customers": data.customers,
         "loans": data.loans,
         "loans_repayments": data.repayments,
         "loans_defaulters_delinq": data.delinquencies,
         "loans_defaulters_detail_rec_enq": data.details,
+        EXCLUSION_TABLE: data.excluded,
     }
-    catalog.write_concurrently(cleaned, {name: path(name) for name in cleaned})
-    stored = {name: spark.read.parquet(path(name)) for name in cleaned}
+    catalog.write_concurrently(first, {name: path(name) for name in first})
+    stored = {name: spark.read.parquet(path(name)) for name in first}
+    excluded = stored[EXCLUSION_TABLE]
 
-    repeated = exclusion.repeated_members(
-        stored["customers"], stored["loans_defaulters_delinq"], stored["loans_defaulters_detail_rec_enq"]
-    )
-    listed = exclusion.exclusion_list(repeated, data.member_exclusions)
-    catalog.write_concurrently({EXCLUSION_TABLE: listed}, {EXCLUSION_TABLE: path(EXCLUSION_TABLE)})
-    excluded = spark.read.parquet(path(EXCLUSION_TABLE))
-
-    deduped = {
+    second = {
         "customers_new": exclusion.exclude(stored["customers"], excluded),
         "loans_defaulters_delinq_new": exclusion.exclude(stored["loans_defaulters_delinq"], excluded),
         "loans_defaulters_detail_rec_enq_new": exclusion.exclude(stored["loans_defaulters_detail_rec_enq"], excluded),
     }
-    catalog.write_concurrently(deduped, {name: path(name) for name in deduped})
+    catalog.write_concurrently(second, {name: path(name) for name in second})
 
-    names = [*cleaned, EXCLUSION_TABLE, *deduped]
-    catalog.switch_tables(spark, database, {name: path(name) for name in names})
+    catalog.switch_tables(spark, database, {name: path(name) for name in [*first, *second]})
     return catalog.table_row_counts(spark, database, PUBLISHED_TABLES)
 
 

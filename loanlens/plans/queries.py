@@ -27,7 +27,7 @@ from loanlens.operators import (
 from loanlens.plans import jobs
 from loanlens.plans.datasets import DEFAULT_AS_OF, LoanData
 from loanlens.sources import loan_files
-from loanlens.sources.storage import dataset_tag, job_root, read_csv, write_parquet
+from loanlens.sources.storage import dataset_tag, job_root, read_csv
 from loanlens.sources.tables import (
     read_loan_file_lines,
     read_loan_records,
@@ -449,10 +449,9 @@ def sample_loans_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse delivered CSV lines into typed raw rows; write them and the quarantine."""
     root = job_root(spark, data_dir)
-    good, bad = loan_files.ingest(read_loan_file_lines(spark, data_dir))
-    write_parquet(good, f"{root}/raw/loan_files")
-    write_parquet(bad, f"{root}/bad/loan_file_quarantine")
-    return spark.read.parquet(f"{root}/raw/loan_files")
+    return loan_files.ingest_to(
+        read_loan_file_lines(spark, data_dir), f"{root}/raw/loan_files", f"{root}/bad/loan_file_quarantine"
+    )
 
 
 def infer_loan_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:

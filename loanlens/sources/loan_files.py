@@ -19,10 +19,12 @@ code generation on the executors:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.schemas import RAW_LOAN_COLUMNS
+from loanlens.sources.storage import run_concurrently, write_parquet
 
 FIELD_COUNT = len(RAW_LOAN_COLUMNS)
 
@@ -101,3 +103,21 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines) of the latest delivery of every file."""
     parsed = parse_lines(latest_deliveries(lines))
     return typed_rows(parsed), malformed_rows(parsed)
+
+
+def ingest_to(lines: DataFrame, rows_path: str, quarantine_path: str) -> DataFrame:
+    """Parse the latest deliveries once, write good rows and quarantined lines, return the rows.
+
+    Both outputs come from one parse: the parsed lines are persisted (memory,
+    spilling to disk; a lost partition is recomputed from its lineage) for the
+    two concurrent writes, then released.
+    """
+    parsed = parse_lines(latest_deliveries(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_concurrently([
+            lambda: write_parquet(typed_rows(parsed), rows_path),
+            lambda: write_parquet(malformed_rows(parsed), quarantine_path),
+        ])
+    finally:
+        parsed.unpersist()
+    return lines.sparkSession.read.parquet(rows_path)
