@@ -41,9 +41,19 @@ def listed_members(member_exclusions: DataFrame) -> DataFrame:
     return member_exclusions.where(F.col("member_id").isNotNull()).select("member_id")
 
 
+def excluded_keys(repeated: DataFrame, member_exclusions: DataFrame) -> DataFrame:
+    """Repeated keys and the caller's keys, possibly with duplicates.
+
+    Enough for an anti join, which only asks whether a key is present, and
+    cheaper than the de-duplicated list: the repeated keys are already
+    grouped by key, so only the caller's entries need to move.
+    """
+    return repeated.select("member_id").unionByName(listed_members(member_exclusions))
+
+
 def exclusion_list(repeated: DataFrame, member_exclusions: DataFrame) -> DataFrame:
     """One row per distinct non-NULL key that is repeated or listed by the caller."""
-    return repeated.select("member_id").unionByName(listed_members(member_exclusions)).distinct()
+    return excluded_keys(repeated, member_exclusions).distinct()
 
 
 def exclude(table: DataFrame, excluded: DataFrame) -> DataFrame:

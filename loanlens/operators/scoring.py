@@ -2,7 +2,8 @@
 
 Plan shape
 ----------
-1. Loans lose excluded borrowers with one ``left_anti`` join.
+1. Loans lose listed borrowers with one ``left_anti`` join on ``member_id``
+   (the optimizer would push the anti join down to the loans anyway).
 2. Repayments join the kept loans on ``loan_id`` (payment history).
 3. The result joins delinquencies, record details and customers on
    ``member_id``. Because the payment side already holds only kept borrowers,
@@ -37,7 +38,7 @@ POINT_COLUMNS = [
 
 
 def payment_inputs(repayments: DataFrame, loans: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Repayments joined to the loans of kept borrowers on ``loan_id``."""
+    """Repayments joined on ``loan_id`` to the loans of kept borrowers."""
     kept_loans = exclude(loans, excluded).select(
         "loan_id", "member_id", "monthly_installment", "funded_amount", "loan_status"
     )

@@ -110,22 +110,27 @@ class LoanData:
     def excluded(self) -> DataFrame:
         return exclusion.exclusion_list(self.repeated, self.member_exclusions)
 
+    @cached_property
+    def excluded_keys(self) -> DataFrame:
+        """The exclusion list without de-duplication, for anti joins."""
+        return exclusion.excluded_keys(self.repeated, self.member_exclusions)
+
     @cached_property
     def deduped(self) -> dict[str, DataFrame]:
-        return exclusion.dedupe_members(self.customers, self.delinquencies, self.details, self.excluded)
+        return exclusion.dedupe_members(self.customers, self.delinquencies, self.details, self.excluded_keys)
 
     # --- scoring -------------------------------------------------------------
     @cached_property
     def history_inputs(self) -> DataFrame:
         return scoring.history_inputs(
-            self.loans, self.repayments, self.delinquencies, self.details, self.excluded,
+            self.loans, self.repayments, self.delinquencies, self.details, self.excluded_keys,
         )
 
     @cached_property
     def scoring_inputs(self) -> DataFrame:
         return scoring.scoring_inputs(
             self.loans, self.repayments, self.delinquencies, self.details,
-            self.customers, self.excluded,
+            self.customers, self.excluded_keys,
         )
 
     def scores(self, policy: ScorePolicy = CODED_POLICY) -> DataFrame:
