@@ -36,6 +36,44 @@ def repeated_members(*tables: DataFrame) -> DataFrame:
     return counts.where(most > 1).select("member_id")
 
 
+# A key with more rows than this is split off and removed by a broadcast anti
+# join before any shuffle by borrower key, so no task receives a hot key.
+HEAVY_ROWS = 100_000
+# At most this many of the heaviest keys are broadcast (64-character keys:
+# well under a megabyte). Keys beyond the cap still go through the regular
+# anti join, so the result is the same either way.
+MAX_HEAVY_KEYS = 10_000
+
+
+def key_counts(table: DataFrame) -> DataFrame:
+    """Rows per borrower key, counted with map-side partial aggregation."""
+    return table.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def heavy_keys(counts: DataFrame, min_rows: int = HEAVY_ROWS, limit: int = MAX_HEAVY_KEYS) -> DataFrame:
+    """The keys holding more than ``min_rows`` rows, heaviest first, at most ``limit``.
+
+    At most (all rows / ``min_rows``) keys can qualify, and the ordered limit
+    caps the list, so its size has a fixed bound and it can be broadcast.
+    """
+    return (
+        counts.where(F.col("rows") > min_rows)
+        .orderBy(F.col("rows").desc(), F.col("member_id"))
+        .limit(limit)
+        .select("member_id")
+    )
+
+
+def drop_heavy(table: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Remove rows of heavy keys with a broadcast anti join (no shuffle of ``table``).
+
+    The list is bounded by ``heavy_keys``, which is what makes the broadcast safe.
+    """
+    return table.join(F.broadcast(heavy), on="member_id", how="left_anti")
+
+
 def listed_members(member_exclusions: DataFrame) -> DataFrame:
     """Non-NULL keys of a caller's exclusion entries, exactly as stored."""
     return member_exclusions.where(F.col("member_id").isNotNull()).select("member_id")

@@ -54,22 +54,24 @@ def policy_grade_changes(inputs: DataFrame, before: ScorePolicy = CODED_POLICY,
 def exclusion_impact(tables: dict[str, DataFrame], excluded: DataFrame) -> DataFrame:
     """Rows before and after removing listed borrowers, and borrowers removed, per table.
 
-    The tables' keys are tagged and stacked, then flagged by one left join
-    with the list, and all counts come from one aggregate.
+    Rows are first counted per (table, key), which combines a hot key's rows
+    map-side; only those counts meet the list, in one left join, and one
+    aggregate gives every figure.
     """
     stacked = None
     for name, table in tables.items():
         part = table.select(F.lit(name).alias("table_name"), "member_id")
         stacked = part if stacked is None else stacked.unionByName(part)
-    flags = excluded.where(F.col("member_id").isNotNull()).select(
+    per_key = stacked.groupBy("table_name", "member_id").agg(F.count(F.lit(1)).alias("rows"))
+    flags = excluded.where(F.col("member_id").isNotNull()).select("member_id").distinct().select(
         "member_id", F.lit(True).alias("listed")
     )
-    marked = stacked.join(flags, on="member_id", how="left")
+    marked = per_key.join(flags, on="member_id", how="left")
     listed = F.coalesce(F.col("listed"), F.lit(False))
     return marked.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(~listed).alias("rows_after"),
-        F.count_distinct(F.when(listed, F.col("member_id"))).alias("members_removed"),
+        F.sum("rows").cast("bigint").alias("rows_before"),
+        F.coalesce(F.sum(F.when(~listed, F.col("rows"))), F.lit(0)).cast("bigint").alias("rows_after"),
+        F.count_if(listed).alias("members_removed"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.functions.points import CODED_POLICY, ScorePolicy
 from loanlens.operators import cleaning, entities, exclusion, scoring
@@ -28,14 +29,17 @@ class LoanData:
     """Every table derived from a raw extract and a caller's exclusion list."""
 
     def __init__(self, raw: DataFrame, member_exclusions: DataFrame | None = None,
-                 as_of=DEFAULT_AS_OF):
+                 as_of=DEFAULT_AS_OF, heavy_rows: int = exclusion.HEAVY_ROWS):
         self.raw = raw
         self._member_exclusions = member_exclusions
         self.as_of = as_of
+        self.heavy_rows = heavy_rows
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> LoanData:
-        return cls(read_loan_records(spark, data_dir), read_member_exclusions(spark, data_dir), as_of)
+    def load(cls, spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+             heavy_rows: int = exclusion.HEAVY_ROWS) -> LoanData:
+        return cls(read_loan_records(spark, data_dir), read_member_exclusions(spark, data_dir), as_of,
+                   heavy_rows)
 
     @property
     def spark(self) -> SparkSession:
@@ -94,6 +98,21 @@ class LoanData:
         return cleaning.record_details(self.defaulters_split)
 
     # --- exclusion -----------------------------------------------------------
+    @cached_property
+    def key_counts(self) -> DataFrame:
+        """Raw rows per borrower key (record details hold one row per raw row)."""
+        return exclusion.key_counts(self.details)
+
+    @cached_property
+    def heavy(self) -> DataFrame:
+        """The hottest borrower keys. Each has many raw rows, so each is repeated
+        and excluded; removing their rows early changes no result."""
+        return exclusion.heavy_keys(self.key_counts, self.heavy_rows)
+
+    def light(self, table: DataFrame) -> DataFrame:
+        """``table`` without the rows of the hottest keys, before any shuffle by key."""
+        return exclusion.drop_heavy(table, self.heavy)
+
     @cached_property
     def repeated(self) -> DataFrame:
         """Keys on more than one row of cleaned customers, delinquencies or record details.
@@ -104,7 +123,7 @@ class LoanData:
         details too, and counting record details alone gives the same list
         with one scan and one map-side-combined aggregate.
         """
-        return exclusion.repeated_members(self.details)
+        return self.key_counts.where(F.col("rows") > 1).select("member_id")
 
     @cached_property
     def excluded(self) -> DataFrame:
@@ -117,20 +136,24 @@ class LoanData:
 
     @cached_property
     def deduped(self) -> dict[str, DataFrame]:
-        return exclusion.dedupe_members(self.customers, self.delinquencies, self.details, self.excluded_keys)
+        return exclusion.dedupe_members(
+            self.light(self.customers), self.light(self.delinquencies), self.light(self.details),
+            self.excluded_keys,
+        )
 
     # --- scoring -------------------------------------------------------------
     @cached_property
     def history_inputs(self) -> DataFrame:
         return scoring.history_inputs(
-            self.loans, self.repayments, self.delinquencies, self.details, self.excluded_keys,
+            self.light(self.loans), self.repayments, self.light(self.delinquencies),
+            self.light(self.details), self.excluded_keys,
         )
 
     @cached_property
     def scoring_inputs(self) -> DataFrame:
         return scoring.scoring_inputs(
-            self.loans, self.repayments, self.delinquencies, self.details,
-            self.customers, self.excluded_keys,
+            self.light(self.loans), self.repayments, self.light(self.delinquencies),
+            self.light(self.details), self.light(self.customers), self.excluded_keys,
         )
 
     def scores(self, policy: ScorePolicy = CODED_POLICY) -> DataFrame:

@@ -114,7 +114,9 @@ def dedupe_members(data: LoanData, root: str) -> DataFrame:
     list_path = f"{root}/cleaned/excluded_members"
     write_parquet(data.excluded, list_path)
     excluded = spark.read.parquet(list_path)
-    frames = exclusion.dedupe_members(data.customers, data.delinquencies, data.details, excluded)
+    frames = exclusion.dedupe_members(
+        data.light(data.customers), data.light(data.delinquencies), data.light(data.details), excluded
+    )
     paths = {name: f"{root}/cleaned/{name}" for name in frames}
     write_tables(frames, paths)
     return _counts(spark, "table_name", paths)
@@ -171,10 +173,16 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     stored = {name: spark.read.parquet(path(name)) for name in first}
     excluded = stored[EXCLUSION_TABLE]
 
+    details = stored["loans_defaulters_detail_rec_enq"]
+    heavy = exclusion.heavy_keys(exclusion.key_counts(details), data.heavy_rows)
+
+    def kept(table: DataFrame) -> DataFrame:
+        return exclusion.exclude(exclusion.drop_heavy(table, heavy), excluded)
+
     second = {
-        "customers_new": exclusion.exclude(stored["customers"], excluded),
-        "loans_defaulters_delinq_new": exclusion.exclude(stored["loans_defaulters_delinq"], excluded),
-        "loans_defaulters_detail_rec_enq_new": exclusion.exclude(stored["loans_defaulters_detail_rec_enq"], excluded),
+        "customers_new": kept(stored["customers"]),
+        "loans_defaulters_delinq_new": kept(stored["loans_defaulters_delinq"]),
+        "loans_defaulters_detail_rec_enq_new": kept(details),
     }
     catalog.write_concurrently(second, {name: path(name) for name in second})
 

@@ -158,7 +158,7 @@ def dedupe_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _data(spark, data_dir)
-    return scoring.join_payment_history(data.repayments, data.loans, data.excluded_keys)
+    return scoring.join_payment_history(data.repayments, data.light(data.loans), data.excluded_keys)
 
 
 def join_default_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +319,7 @@ def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def _consolidated(data: LoanData) -> DataFrame:
     deduped = data.deduped
     return reports.consolidated_loans(
-        data.loans, data.repayments, deduped["customers_new"], deduped["delinquencies_new"],
+        data.light(data.loans), data.repayments, deduped["customers_new"], deduped["delinquencies_new"],
         deduped["record_details_new"], data.excluded_keys,
     )
 

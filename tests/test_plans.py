@@ -32,3 +32,17 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "emp_title" in scan  # the key's attributes are read
     assert "desc" not in scan.split("ReadSchema")[1]  # the long free text is never read
+
+
+def test_hot_keys_are_split_off_without_changing_results(spark, small_dir):
+    from loanlens.plans.datasets import LoanData
+    from tests.helpers import rows_of
+
+    plain = LoanData.load(spark, small_dir)
+    split = LoanData.load(spark, small_dir, heavy_rows=20)
+    assert split.heavy.count() > 0
+    assert rows_of(split.scores()) == rows_of(plain.scores())
+    for name in ("customers_new", "delinquencies_new", "record_details_new"):
+        assert rows_of(split.deduped[name]) == rows_of(plain.deduped[name])
+    plan = executed_plan(split.scores())
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
