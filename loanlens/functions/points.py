@@ -59,10 +59,12 @@ class ScorePolicy:
         return cls(**{f.name: data[f.name] for f in fields(cls)})
 
 
-# The weights as written in the code that defines the scoring rules.
+# The default policy ('coded'): payment history 20%, default history 45%,
+# financial health 35%, with the levels and cut-offs above.
 CODED_POLICY = ScorePolicy()
-# The weights the scoring description documents: payment 50%, default history 20%,
-# financial health 30%; levels and cut-offs as coded.
+# The alternative weighting ('documented') that puts payment history first:
+# payment 50%, default history 20%, financial health 30%; levels and cut-offs
+# as the default.
 DOCUMENTED_POLICY = ScorePolicy(
     policy_name="documented",
     weight_payment=Decimal("0.50"),
@@ -130,14 +132,17 @@ def delinquency_points(delinq_2yrs, p: PolicyTerms) -> Column:
 
 
 def public_record_points(pub_rec, p: PolicyTerms) -> Column:
+    """Derogatory public records; more than five, or unknown, is very bad."""
     return _count_band(col(pub_rec), p, p.very_bad)
 
 
 def bankruptcy_points(pub_rec_bankruptcies, p: PolicyTerms) -> Column:
+    """Public bankruptcies; more than five, or unknown, is very bad."""
     return _count_band(col(pub_rec_bankruptcies), p, p.very_bad)
 
 
 def enquiry_points(inq_last_6mths, p: PolicyTerms) -> Column:
+    """Credit enquiries in six months; more than five, or unknown, is unacceptable."""
     return _count_band(col(inq_last_6mths), p, p.unacceptable)
 
 

@@ -133,6 +133,7 @@ def loans_complete(loans_split: DataFrame) -> DataFrame:
 
 
 def normalize_purpose(c: str | Column) -> Column:
+    """A known purpose as it is (exact match); any other purpose becomes 'Other'."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(c.isin(*KNOWN_PURPOSES), c).otherwise(F.lit(OTHER_PURPOSE))
 

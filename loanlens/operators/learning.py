@@ -52,6 +52,7 @@ def outcome_label(status_col: str = "loan_status"):
 
 
 def held_out(key: str = "loan_id"):
+    """True for the rows kept out of training, chosen by a seeded hash of the key."""
     return F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(HELD_OUT_BUCKETS)) == 0
 
 

@@ -89,6 +89,7 @@ def _named(pairs, named: bool) -> list:
 
 
 def payment_points(p: PolicyTerms, named: bool = True) -> list:
+    """Last-payment and total-payment points."""
     return _named([
         ("last_payment_pts", P.last_payment_points("last_payment_amount", "monthly_installment", p)),
         ("total_payment_pts", P.total_payment_points("total_payment_received", "funded_amount", p)),
@@ -96,6 +97,7 @@ def payment_points(p: PolicyTerms, named: bool = True) -> list:
 
 
 def history_points(p: PolicyTerms, named: bool = True) -> list:
+    """Delinquency, public-record, bankruptcy and enquiry points."""
     return _named([
         ("delinq_pts", P.delinquency_points("delinq_2yrs", p)),
         ("public_records_pts", P.public_record_points("pub_rec", p)),
@@ -105,6 +107,7 @@ def history_points(p: PolicyTerms, named: bool = True) -> list:
 
 
 def health_points(p: PolicyTerms, named: bool = True) -> list:
+    """Loan-status, home-ownership, credit-limit and grade points."""
     return _named([
         ("loan_status_pts", P.loan_status_points("loan_status", p)),
         ("home_pts", P.home_ownership_points("home_ownership", p)),
@@ -181,6 +184,7 @@ def score_columns(p: PolicyTerms, keep=("member_id",)) -> list:
 
 
 def apply_score(points: DataFrame, p: PolicyTerms, keep=("member_id",)) -> DataFrame:
+    """Components, score and grade from a frame of the ten point columns."""
     df = points
     for stage in score_columns(p, keep):
         df = df.select(*stage)
@@ -195,6 +199,7 @@ def score_members(inputs: DataFrame, policy: ScorePolicy = CODED_POLICY, keep=("
 
 
 def score_component_table(inputs: DataFrame, policy: ScorePolicy = CODED_POLICY) -> DataFrame:
+    """The three weighted components per scored borrower."""
     p = policy.terms()
     pts = inputs.select("member_id", *payment_points(p), *history_points(p), *health_points(p))
     return pts.select("member_id", *components(p))

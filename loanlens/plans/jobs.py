@@ -74,14 +74,17 @@ def write_clean_table(df: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def clean_customers(data: LoanData, root: str) -> DataFrame:
+    """Write cleaned customers (Parquet and CSV copy); return the stored rows."""
     return write_clean_table(data.customers, root, "customers")
 
 
 def clean_loans(data: LoanData, root: str) -> DataFrame:
+    """Write cleaned loans (Parquet and CSV copy); return the stored rows."""
     return write_clean_table(data.loans, root, "loans")
 
 
 def clean_repayments(data: LoanData, root: str) -> DataFrame:
+    """Write cleaned repayments (Parquet and CSV copy); return the stored rows."""
     return write_clean_table(data.repayments, root, "repayments")
 
 

@@ -63,18 +63,22 @@ def member_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower attributes of every raw row, with the borrower key and country 'USA'."""
     return _data(spark, data_dir).customers_split
 
 
 def split_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan terms of every raw row with the loan id and the borrower key."""
     return _data(spark, data_dir).loans_split
 
 
 def split_repayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment totals and dates of every raw row, by loan id."""
     return _data(spark, data_dir).repayments_split
 
 
 def split_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit-history counts of every raw row, by borrower key, as raw doubles."""
     return _data(spark, data_dir).defaulters_split
 
 
@@ -117,18 +121,22 @@ def extract_defaulters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delinquent_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit-history rows with a recent delinquency, counts truncated to int."""
     return _data(spark, data_dir).delinquencies
 
 
 def flagged_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower key of every credit-history row with a public record, bankruptcy or enquiry."""
     return _data(spark, data_dir).flagged
 
 
 def record_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public-record counts of every credit-history row, truncated to int, missing as 0."""
     return _data(spark, data_dir).details
 
 
 def flagged_member_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged rows with their three counts as int, missing left NULL."""
     return cleaning.flagged_member_details(_data(spark, data_dir).defaulters_split)
 
 
@@ -140,6 +148,7 @@ def repeated_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclusion_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct borrower keys scoring leaves out: ambiguous keys plus the caller's entries."""
     return _data(spark, data_dir).excluded
 
 
@@ -157,15 +166,18 @@ def dedupe_members(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring ------------------------------------------------------------------
 
 def join_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment points per repayment joined to a kept borrower's loan."""
     data = _data(spark, data_dir)
     return scoring.join_payment_history(data.repayments, data.light(data.loans), data.excluded_keys)
 
 
 def join_default_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment and credit-history points per kept borrower with a delinquency record."""
     return scoring.join_default_history(_data(spark, data_dir).history_inputs)
 
 
 def join_financial_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ten points per scored borrower."""
     return scoring.join_financial_health(_data(spark, data_dir).scoring_inputs)
 
 
@@ -176,6 +188,7 @@ def _payment_pairs(data: LoanData) -> DataFrame:
 
 
 def last_payment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for each cleaned loan's last payment against its installment."""
     pairs = _payment_pairs(_data(spark, data_dir))
     return pairs.select(
         "loan_id", "last_payment_amount", "monthly_installment",
@@ -185,6 +198,7 @@ def last_payment_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_payment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for each cleaned loan's total received against its funded amount."""
     pairs = _payment_pairs(_data(spark, data_dir))
     return pairs.select(
         "loan_id", "total_payment_received", "funded_amount",
@@ -194,18 +208,21 @@ def total_payment_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delinquency_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for the delinquency count of each delinquency row."""
     return _data(spark, data_dir).delinquencies.select(
         "member_id", "delinq_2yrs", P.delinquency_points("delinq_2yrs", CODED_POLICY.terms()).alias("delinq_pts")
     )
 
 
 def public_record_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for the public-record count of each record-details row."""
     return _data(spark, data_dir).details.select(
         "member_id", "pub_rec", P.public_record_points("pub_rec", CODED_POLICY.terms()).alias("public_records_pts")
     )
 
 
 def bankruptcy_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for the bankruptcy count of each record-details row."""
     return _data(spark, data_dir).details.select(
         "member_id", "pub_rec_bankruptcies",
         P.bankruptcy_points("pub_rec_bankruptcies", CODED_POLICY.terms()).alias("public_bankruptcies_pts"),
@@ -213,18 +230,21 @@ def bankruptcy_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enquiry_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for the six-month enquiry count of each record-details row."""
     return _data(spark, data_dir).details.select(
         "member_id", "inq_last_6mths", P.enquiry_points("inq_last_6mths", CODED_POLICY.terms()).alias("enq_pts")
     )
 
 
 def loan_status_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for the status of each cleaned loan."""
     return _data(spark, data_dir).loans.select(
         "loan_id", "loan_status", P.loan_status_points("loan_status", CODED_POLICY.terms()).alias("loan_status_pts")
     )
 
 
 def home_ownership_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for the home ownership of each cleaned customer row."""
     return _data(spark, data_dir).customers.select(
         "member_id", "home_ownership",
         P.home_ownership_points("home_ownership", CODED_POLICY.terms()).alias("home_pts"),
@@ -257,6 +277,7 @@ def credit_limit_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sub_grade_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points for the grade and sub-grade of each cleaned customer row."""
     return _data(spark, data_dir).customers.select(
         "member_id", "grade", "sub_grade",
         P.sub_grade_points("grade", "sub_grade", CODED_POLICY.terms()).alias("grade_pts"),
@@ -264,6 +285,7 @@ def sub_grade_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three weighted components per scored borrower, coded weights."""
     return scoring.score_component_table(_data(spark, data_dir).scoring_inputs)
 
 
@@ -291,21 +313,25 @@ def score_custom_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored borrowers and their share per final grade."""
     return reports.grade_distribution(_data(spark, data_dir).scores())
 
 
 def score_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored borrowers, average score and NULL scores per cleaned state."""
     data = _data(spark, data_dir)
     scored = scoring.score_members(data.scoring_inputs, CODED_POLICY, keep=("member_id", "address_state"))
     return reports.score_by_state(scored)
 
 
 def policy_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers per pair of grades under the coded and the stored documented weights."""
     documented = _policy(spark, data_dir, DOCUMENTED_POLICY.policy_name)
     return reports.policy_grade_changes(_data(spark, data_dir).scoring_inputs, CODED_POLICY, documented)
 
 
 def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and borrowers each cleaned table loses to the exclusion list."""
     data = _data(spark, data_dir)
     tables = {
         "customers": data.customers,
@@ -342,57 +368,70 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned and de-duplicated tables; report their row counts."""
     data = _data(spark, data_dir)
     return jobs.publish_tables(data, database_for(data_dir), job_root(spark, data_dir))
 
 
 def portfolio_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, funded volume and charge-off share per grade over the consolidated loans."""
     return reports.portfolio_by_grade(_consolidated(_data(spark, data_dir)))
 
 
 def vintage_charge_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge-off share by issue year and term over cleaned loans."""
     return reports.vintage_charge_off(_data(spark, data_dir).loans)
 
 
 def top_borrowers_by_funded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 borrower keys with the largest funded total over cleaned loans."""
     return reports.top_borrowers_by_funded(_data(spark, data_dir).loans, 100)
 
 
 def funded_rollup_state_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funded totals by state and grade, by state, and overall."""
     return reports.funded_rollup_state_grade(read_loan_records(spark, data_dir))
 
 
 def duplicate_loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan ids listed more than once, with their listings and distinct versions."""
     return reports.duplicate_loan_ids(read_loan_records(spark, data_dir))
 
 
 def late_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's business date, deliveries, delay and lateness."""
     return reports.late_file_deliveries(read_loan_file_lines(spark, data_dir))
 
 
 # --- profiles -----------------------------------------------------------------
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts before and after each cleaning step and in each extract."""
     return profiling.cleaning_row_counts(_data(spark, data_dir).keyed)
 
 
 def distinct_member_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct borrower keys and rows of the raw extract."""
     return profiling.distinct_member_count(member_key(spark, data_dir))
 
 
 def duplicate_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower keys on more than one raw row, most frequent first."""
     return profiling.duplicate_member_keys(member_key(spark, data_dir))
 
 
 def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customer rows against distinct whole customer rows."""
     return profiling.distinct_row_count(_data(spark, data_dir).customers_split)
 
 
 def distinct_employment_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tenure values of the customer split with their counts."""
     return profiling.value_frequency(_data(spark, data_dir).customers_split, "emp_length", "customers")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing tenure before and after the fill, and missing payment dates."""
     data = _data(spark, data_dir)
     return profiling.null_counts(
         cleaning.customers_parsed(data.customers_split), data.customers, data.repayments
@@ -400,36 +439,44 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_employment_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floored mean tenure over kept customers, before the fill."""
     return profiling.mean_employment_length(cleaning.customers_parsed(_data(spark, data_dir).customers_split))
 
 
 def purpose_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned loans per normalized purpose, most frequent first."""
     return profiling.value_frequency(_data(spark, data_dir).loans, "loan_purpose", "total")
 
 
 def delinquency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw two-year delinquency value, NULL and NaN as their own groups."""
     return profiling.value_frequency(_data(spark, data_dir).defaulters_split, "delinq_2yrs", "total")
 
 
 def inconsistent_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete repayment rows with a zero total although principal was received."""
     return profiling.inconsistent_payments(_data(spark, data_dir).repayments_split)
 
 
 def date_sentinel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment dates holding a numeric zero, after zero totals are dropped."""
     return profiling.date_sentinel_counts(cleaning.repayments_repaired(_data(spark, data_dir).repayments_split))
 
 
 # --- approximate profiles and sampling ------------------------------------------
 
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct borrower keys (HyperLogLog++, 1% standard error)."""
     return approximate.approx_distinct_members(member_key(spark, data_dir))
 
 
 def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate income quartiles per grade over cleaned customers."""
     return approximate.approx_income_quantiles(_data(spark, data_dir).customers)
 
 
 def approx_top_emp_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most common job titles, compared trimmed and lower-cased."""
     return approximate.top_emp_titles(_data(spark, data_dir).customers_split, 20)
 
 

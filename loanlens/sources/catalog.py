@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def quote_name(name: str) -> str:
+    """A catalog identifier, back-quoted, after checking it is a plain name."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"not a plain identifier: {name!r}")
     return f"`{name}`"
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create the database if it does not exist yet."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
 
 

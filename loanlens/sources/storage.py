@@ -64,6 +64,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
+    """Read CSV written with ``CSV_OPTIONS``: typed by position when a schema is given, else inferred."""
     options = dict(CSV_OPTIONS, header="true" if header else "false")
     reader = spark.read.options(**options)
     if schema is not None:

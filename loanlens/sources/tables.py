@@ -15,6 +15,7 @@ from loanlens.schemas import (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lives in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
