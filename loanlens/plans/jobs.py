@@ -37,6 +37,7 @@ PUBLISHED_TABLES = [
     "loans_defaulters_detail_rec_enq_new",
 ]
 EXCLUSION_TABLE = "excluded_members"
+HEAVY_TABLE = "heavy_members"
 CONSOLIDATED_VIEW = "consolidated_loans"
 SNAPSHOT_TABLE = "consolidated_loans_snapshot"
 
@@ -150,12 +151,13 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     """Publish the cleaned and de-duplicated tables, and the exclusion list, as
     permanent catalog tables; report the row count of each of the eight tables.
 
-    The work runs in two waves of concurrent writes. The first writes the five
+    The work runs in waves of concurrent writes. The first writes the five
     cleaned tables and the exclusion list, each computed once from the raw
-    extract. The second makes the three one-row-per-borrower tables from the
-    stored tables and list, so no step recomputes another's plan and a failure
-    repeats only the wave it hit. Only when both waves are written does the
-    catalog switch to the new versions.
+    extract. Then the hottest keys (a bounded list, see
+    ``exclusion.heavy_keys``) are written, and the three one-row-per-borrower
+    tables are made from the stored tables and lists, so no step recomputes
+    another's plan and a failure repeats only the wave it hit. Only when all
+    waves are written does the catalog switch to the new versions.
     """
     spark = data.spark
     version = catalog.new_version()
@@ -177,7 +179,11 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     excluded = stored[EXCLUSION_TABLE]
 
     details = stored["loans_defaulters_detail_rec_enq"]
-    heavy = exclusion.heavy_keys(exclusion.key_counts(details), data.heavy_rows)
+    catalog.write_concurrently(
+        {HEAVY_TABLE: exclusion.heavy_keys(exclusion.key_counts(details), data.heavy_rows)},
+        {HEAVY_TABLE: path(HEAVY_TABLE)},
+    )
+    heavy = spark.read.parquet(path(HEAVY_TABLE))
 
     def kept(table: DataFrame) -> DataFrame:
         return exclusion.exclude(exclusion.drop_heavy(table, heavy), excluded)
@@ -189,19 +195,29 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     }
     catalog.write_concurrently(second, {name: path(name) for name in second})
 
-    catalog.switch_tables(spark, database, {name: path(name) for name in [*first, *second]})
+    names = [*first, HEAVY_TABLE, *second]
+    catalog.switch_tables(spark, database, {name: path(name) for name in names})
     return catalog.table_row_counts(spark, database, PUBLISHED_TABLES)
 
 
 def consolidated_view_sql(database: str) -> str:
-    """The consolidated view over published tables: one row per kept cleaned loan."""
+    """The consolidated view over published tables: one row per kept cleaned loan.
+
+    Loans of the hottest keys go first, through a broadcast anti join with the
+    bounded heavy-key table, so the anti join with the full exclusion list and
+    the joins by borrower key see no hot key.
+    """
     db = catalog.quote_name(database)
     return f"""
         SELECT l.loan_id, l.member_id, l.funded_amount, l.loan_status, l.loan_purpose,
                r.total_payment_received, r.last_payment_amount,
                c.annual_income, c.address_state, c.grade, c.sub_grade,
                d.delinq_2yrs, e.pub_rec, e.inq_last_6mths
-        FROM {db}.loans l
+        FROM (
+            SELECT /*+ BROADCAST(h) */ loans.*
+            FROM {db}.loans loans
+            LEFT ANTI JOIN {db}.{HEAVY_TABLE} h ON loans.member_id = h.member_id
+        ) l
         LEFT ANTI JOIN {db}.{EXCLUSION_TABLE} x ON l.member_id = x.member_id
         LEFT JOIN {db}.loans_repayments r ON l.loan_id = r.loan_id
         LEFT JOIN {db}.customers_new c ON l.member_id = c.member_id
@@ -262,8 +278,9 @@ def score_loans(spark: SparkSession, database: str, root: str, policy=None) -> D
 
     policy = policy or CODED_POLICY
     db = database
+    loans = exclusion.drop_heavy(spark.table(f"{db}.loans"), spark.table(f"{db}.{HEAVY_TABLE}"))
     inputs = scoring_inputs(
-        spark.table(f"{db}.loans"), spark.table(f"{db}.loans_repayments"),
+        loans, spark.table(f"{db}.loans_repayments"),
         spark.table(f"{db}.loans_defaulters_delinq_new"),
         spark.table(f"{db}.loans_defaulters_detail_rec_enq_new"),
         spark.table(f"{db}.customers_new"), spark.table(f"{db}.{EXCLUSION_TABLE}"),

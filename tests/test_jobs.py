@@ -79,8 +79,12 @@ def test_publish_then_snapshot_is_idempotent(spark, tiny_dir, scratch_dir):
 
 
 def test_scoring_job_reads_published_tables(spark, tiny_dir, scratch_dir):
-    data = LoanData.load(spark, tiny_dir)
+    # A low threshold makes the hot-key table non-empty on the small sample.
+    data = LoanData.load(spark, tiny_dir, heavy_rows=5)
     database = "loans_scoring_test"
     jobs.publish_tables(data, database, scratch_dir)
+    assert spark.table(f"{database}.{jobs.HEAVY_TABLE}").count() > 0
     stored = jobs.score_loans(spark, database, scratch_dir)
-    assert rows_of(stored) == rows_of(data.scores())
+    assert rows_of(stored) == rows_of(LoanData.load(spark, tiny_dir).scores())
+    view = jobs.create_consolidated_view(spark, database)
+    assert view.count() == view.select("loan_id").distinct().count()
