@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.points import CODED_POLICY, ScorePolicy
+from loanlens.functions.values import money, normalize_state, truncated_count
 from loanlens.operators import cleaning, entities, exclusion, scoring
 from loanlens.sources.tables import (
     read_loan_records,
@@ -143,14 +144,58 @@ class LoanData:
 
     # --- scoring -------------------------------------------------------------
     @cached_property
-    def history_inputs(self) -> DataFrame:
-        return scoring.history_inputs(
-            self.light(self.loans), self.repayments, self.light(self.delinquencies),
-            self.light(self.details), self.excluded_keys,
+    def kept_listings(self) -> DataFrame:
+        """The raw row of every borrower that survives the exclusion list.
+
+        Such a borrower has exactly one raw row: record details keep one row
+        per raw row, and any key on two rows is repeated, hence excluded. So
+        the borrower's cleaned loan, delinquency, record-detail and customer
+        rows are all projections of that one row, and the joins on
+        ``member_id`` that would match them reduce to row filters here. Only
+        complete loans are kept, as loan cleaning keeps only those.
+        """
+        complete = cleaning.loans_complete(self.keyed)
+        return exclusion.exclude(self.light(complete), self.excluded_keys)
+
+    def _listing_inputs(self, listings: DataFrame, with_customer: bool) -> DataFrame:
+        columns = [
+            "id", "member_id",
+            money("installment").alias("monthly_installment"),
+            money("funded_amnt").alias("funded_amount"),
+            "loan_status",
+            truncated_count("delinq_2yrs", True).alias("delinq_2yrs"),
+            truncated_count("pub_rec", True).alias("pub_rec"),
+            truncated_count("pub_rec_bankruptcies", True).alias("pub_rec_bankruptcies"),
+            truncated_count("inq_last_6mths", True).alias("inq_last_6mths"),
+        ]
+        if with_customer:
+            columns += [
+                "home_ownership",
+                money("tot_hi_cred_lim").alias("total_high_credit_limit"),
+                "grade", "sub_grade",
+                normalize_state("addr_state").alias("address_state"),
+            ]
+        rows = listings.where(cleaning.is_delinquent()).select(*columns)
+        payments = self.repayments.select(
+            F.col("loan_id").alias("id"), "last_payment_amount", "total_payment_received"
         )
+        return rows.join(payments, on="id", how="inner").drop("id")
+
+    @cached_property
+    def history_inputs(self) -> DataFrame:
+        """Payment and credit-history rule inputs: kept borrowers with a delinquency record."""
+        return self._listing_inputs(self.kept_listings, with_customer=False)
 
     @cached_property
     def scoring_inputs(self) -> DataFrame:
+        """Every value the ten rules read: kept borrowers with a delinquency record and
+        a cleaned customer row (one with a stated income)."""
+        with_income = self.kept_listings.where(money("annual_inc").isNotNull())
+        return self._listing_inputs(with_income, with_customer=True)
+
+    def joined_scoring_inputs(self) -> DataFrame:
+        """The same inputs assembled by joining the cleaned tables on the borrower key,
+        as ``scoring.scoring_inputs`` does for tables of any origin."""
         return scoring.scoring_inputs(
             self.light(self.loans), self.repayments, self.light(self.delinquencies),
             self.light(self.details), self.light(self.customers), self.excluded_keys,

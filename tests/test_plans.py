@@ -46,3 +46,15 @@ def test_hot_keys_are_split_off_without_changing_results(spark, small_dir):
         assert rows_of(split.deduped[name]) == rows_of(plain.deduped[name])
     plan = executed_plan(split.scores())
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+@pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
+def test_single_listing_inputs_equal_joined_tables(spark, request, sample):
+    from loanlens.plans.datasets import LoanData
+    from tests.helpers import rows_of
+
+    data = LoanData.load(spark, request.getfixturevalue(sample))
+    joined = data.joined_scoring_inputs()
+    columns = sorted(joined.columns)
+    assert sorted(data.scoring_inputs.columns) == columns
+    assert rows_of(data.scoring_inputs.select(*columns)) == rows_of(joined.select(*columns))
