@@ -193,6 +193,41 @@ class LoanData:
         with_income = self.kept_listings.where(money("annual_inc").isNotNull())
         return self._listing_inputs(with_income, with_customer=True)
 
+    @cached_property
+    def consolidated(self) -> DataFrame:
+        """One row per kept cleaned loan with its repayment, borrower and credit history.
+
+        Built from each kept borrower's single raw row: the borrower columns are
+        present when that row is a cleaned customer row (income stated), the
+        delinquency count when it is in the delinquency extract, and the
+        record counts always; repayments are left-joined on ``loan_id``.
+        """
+        listing = self.kept_listings
+        has_customer = money("annual_inc").isNotNull()
+        delinquent = cleaning.is_delinquent()
+
+        def when_customer(column):
+            return F.when(has_customer, column)
+
+        rows = listing.select(
+            F.col("id").alias("loan_id"), "member_id",
+            money("funded_amnt").alias("funded_amount"), "loan_status",
+            cleaning.normalize_purpose("purpose").alias("loan_purpose"),
+            when_customer(money("annual_inc")).alias("annual_income"),
+            when_customer(normalize_state("addr_state")).alias("address_state"),
+            when_customer(F.col("grade")).alias("grade"),
+            when_customer(F.col("sub_grade")).alias("sub_grade"),
+            F.when(delinquent, truncated_count("delinq_2yrs", True)).alias("delinq_2yrs"),
+            truncated_count("pub_rec", True).alias("pub_rec"),
+            truncated_count("inq_last_6mths", True).alias("inq_last_6mths"),
+        )
+        payments = self.repayments.select("loan_id", "total_payment_received", "last_payment_amount")
+        return rows.join(payments, on="loan_id", how="left").select(
+            "loan_id", "member_id", "funded_amount", "loan_status", "loan_purpose",
+            "total_payment_received", "last_payment_amount", "annual_income", "address_state",
+            "grade", "sub_grade", "delinq_2yrs", "pub_rec", "inq_last_6mths",
+        )
+
     def joined_scoring_inputs(self) -> DataFrame:
         """The same inputs assembled by joining the cleaned tables on the borrower key,
         as ``scoring.scoring_inputs`` does for tables of any origin."""

@@ -342,14 +342,6 @@ def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.exclusion_impact(tables, data.excluded)
 
 
-def _consolidated(data: LoanData) -> DataFrame:
-    deduped = data.deduped
-    return reports.consolidated_loans(
-        data.light(data.loans), data.repayments, deduped["customers_new"], deduped["delinquencies_new"],
-        deduped["record_details_new"], data.excluded_keys,
-    )
-
-
 def consolidated_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned tables and register the consolidated view over them."""
     data = _data(spark, data_dir)
@@ -375,7 +367,7 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans, funded volume and charge-off share per grade over the consolidated loans."""
-    return reports.portfolio_by_grade(_consolidated(_data(spark, data_dir)))
+    return reports.portfolio_by_grade(_data(spark, data_dir).consolidated)
 
 
 def vintage_charge_off(spark: SparkSession, data_dir: str) -> DataFrame:

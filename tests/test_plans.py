@@ -58,3 +58,19 @@ def test_single_listing_inputs_equal_joined_tables(spark, request, sample):
     columns = sorted(joined.columns)
     assert sorted(data.scoring_inputs.columns) == columns
     assert rows_of(data.scoring_inputs.select(*columns)) == rows_of(joined.select(*columns))
+
+
+@pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
+def test_single_listing_consolidation_equals_joined_tables(spark, request, sample):
+    from loanlens.operators import reports
+    from loanlens.plans.datasets import LoanData
+    from tests.helpers import rows_of
+
+    data = LoanData.load(spark, request.getfixturevalue(sample))
+    deduped = data.deduped
+    joined = reports.consolidated_loans(
+        data.loans, data.repayments, deduped["customers_new"], deduped["delinquencies_new"],
+        deduped["record_details_new"], data.excluded,
+    )
+    assert data.consolidated.columns == joined.columns
+    assert rows_of(data.consolidated) == rows_of(joined)
