@@ -94,12 +94,14 @@ def customers_parsed(customers_split: DataFrame) -> DataFrame:
     )
 
 
-def fill_with_floor_statistic(df: DataFrame, column: str, statistic: str) -> DataFrame:
+def fill_with_floor_statistic(df: DataFrame, column: str, statistic: str,
+                              source: DataFrame | None = None) -> DataFrame:
     """Fill NULLs of an int column with the floor of its mean or exact median.
 
-    The statistic is a one-row aggregate used as a scalar subquery, so it is
-    computed on the executors and never leaves the plan. If every value is
-    NULL the statistic is NULL and the column stays NULL.
+    The statistic is taken over ``source`` (by default ``df`` itself) as a
+    one-row aggregate used as a scalar subquery, so it is computed on the
+    executors and never leaves the plan. If every value is NULL the statistic
+    is NULL and the column stays NULL.
     """
     if statistic == "mean":
         agg = F.avg(column)
@@ -107,14 +109,19 @@ def fill_with_floor_statistic(df: DataFrame, column: str, statistic: str) -> Dat
         agg = F.percentile(F.col(column), F.lit(0.5))
     else:
         raise ValueError(f"unknown statistic {statistic!r}")
-    value = df.agg(F.floor(agg).cast("int")).scalar()
+    value = (df if source is None else source).agg(F.floor(agg).cast("int")).scalar()
     return df.withColumn(column, F.coalesce(F.col(column), value))
 
 
-def clean_customers(customers_split: DataFrame, as_of, fill: str = "mean") -> DataFrame:
-    """Rename, de-duplicate, require income, parse tenure, fill it, fix states, stamp."""
+def clean_customers(customers_split: DataFrame, as_of, fill: str = "mean",
+                    fill_from: DataFrame | None = None) -> DataFrame:
+    """Rename, de-duplicate, require income, parse tenure, fill it, fix states, stamp.
+
+    ``fill_from`` gives the parsed customers the tenure statistic is taken
+    over, when ``customers_split`` holds only some of them.
+    """
     parsed = customers_parsed(customers_split)
-    filled = fill_with_floor_statistic(parsed, "emp_length", fill)
+    filled = fill_with_floor_statistic(parsed, "emp_length", fill, fill_from)
     return filled.select(
         *[
             normalize_state("address_state").alias("address_state") if c == "address_state"

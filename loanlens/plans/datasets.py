@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.points import CODED_POLICY, ScorePolicy
 from loanlens.functions.values import money, normalize_state, truncated_count
 from loanlens.operators import cleaning, entities, exclusion, scoring
+from loanlens.operators.entities import split_customers, split_defaulters
 from loanlens.sources.tables import (
     read_loan_records,
     read_member_exclusions,
@@ -135,8 +136,33 @@ class LoanData:
         """The exclusion list without de-duplication, for anti joins."""
         return exclusion.excluded_keys(self.repeated, self.member_exclusions)
 
+    @cached_property
+    def kept_rows(self) -> DataFrame:
+        """The raw row of every borrower that survives the exclusion list (see
+        ``kept_listings``: each such borrower has exactly one raw row)."""
+        return exclusion.exclude(self.light(self.keyed), self.excluded_keys)
+
     @cached_property
     def deduped(self) -> dict[str, DataFrame]:
+        """The one-row-per-borrower tables: cleaned customers, delinquencies and
+        record details without excluded borrowers.
+
+        Each is a projection of the kept borrowers' single raw rows, filtered as
+        its table's cleaning filters; the customers' tenure fill still comes
+        from all cleaned customers.
+        """
+        kept = self.kept_rows
+        customers = cleaning.clean_customers(
+            split_customers(kept), self.as_of, fill_from=cleaning.customers_parsed(self.customers_split)
+        )
+        return {
+            "customers_new": customers,
+            "delinquencies_new": cleaning.delinquent_members(split_defaulters(kept)),
+            "record_details_new": cleaning.record_details(split_defaulters(kept)),
+        }
+
+    def joined_deduped(self) -> dict[str, DataFrame]:
+        """The same tables made by anti joins of the cleaned tables with the list."""
         return exclusion.dedupe_members(
             self.light(self.customers), self.light(self.delinquencies), self.light(self.details),
             self.excluded_keys,
@@ -154,8 +180,7 @@ class LoanData:
         ``member_id`` that would match them reduce to row filters here. Only
         complete loans are kept, as loan cleaning keeps only those.
         """
-        complete = cleaning.loans_complete(self.keyed)
-        return exclusion.exclude(self.light(complete), self.excluded_keys)
+        return cleaning.loans_complete(self.kept_rows)
 
     def _listing_inputs(self, listings: DataFrame, with_customer: bool) -> DataFrame:
         columns = [

@@ -151,13 +151,13 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     """Publish the cleaned and de-duplicated tables, and the exclusion list, as
     permanent catalog tables; report the row count of each of the eight tables.
 
-    The work runs in waves of concurrent writes. The first writes the five
-    cleaned tables and the exclusion list, each computed once from the raw
-    extract. Then the hottest keys (a bounded list, see
-    ``exclusion.heavy_keys``) are written, and the three one-row-per-borrower
-    tables are made from the stored tables and lists, so no step recomputes
-    another's plan and a failure repeats only the wave it hit. Only when all
-    waves are written does the catalog switch to the new versions.
+    The work runs in two waves of concurrent writes. The first writes the five
+    cleaned tables, the exclusion list and the hottest keys (a bounded list,
+    see ``exclusion.heavy_keys``), each computed once from the raw extract.
+    The second makes the three one-row-per-borrower tables from the stored
+    tables and lists, so no step recomputes another's plan and a failure
+    repeats only the wave it hit. Only when both waves are written does the
+    catalog switch to the new versions.
     """
     spark = data.spark
     version = catalog.new_version()
@@ -173,17 +173,13 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
         "loans_defaulters_delinq": data.delinquencies,
         "loans_defaulters_detail_rec_enq": data.details,
         EXCLUSION_TABLE: data.excluded,
+        HEAVY_TABLE: data.heavy,
     }
     catalog.write_concurrently(first, {name: path(name) for name in first})
     stored = {name: spark.read.parquet(path(name)) for name in first}
     excluded = stored[EXCLUSION_TABLE]
-
+    heavy = stored[HEAVY_TABLE]
     details = stored["loans_defaulters_detail_rec_enq"]
-    catalog.write_concurrently(
-        {HEAVY_TABLE: exclusion.heavy_keys(exclusion.key_counts(details), data.heavy_rows)},
-        {HEAVY_TABLE: path(HEAVY_TABLE)},
-    )
-    heavy = spark.read.parquet(path(HEAVY_TABLE))
 
     def kept(table: DataFrame) -> DataFrame:
         return exclusion.exclude(exclusion.drop_heavy(table, heavy), excluded)
@@ -195,7 +191,7 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     }
     catalog.write_concurrently(second, {name: path(name) for name in second})
 
-    names = [*first, HEAVY_TABLE, *second]
+    names = [*first, *second]
     catalog.switch_tables(spark, database, {name: path(name) for name in names})
     return catalog.table_row_counts(spark, database, PUBLISHED_TABLES)
 

@@ -74,3 +74,15 @@ def test_single_listing_consolidation_equals_joined_tables(spark, request, sampl
     )
     assert data.consolidated.columns == joined.columns
     assert rows_of(data.consolidated) == rows_of(joined)
+
+
+@pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
+def test_single_row_deduped_tables_equal_anti_joins(spark, request, sample):
+    from loanlens.plans.datasets import LoanData
+    from tests.helpers import rows_of
+
+    data = LoanData.load(spark, request.getfixturevalue(sample))
+    joined = data.joined_deduped()
+    for name, table in data.deduped.items():
+        assert table.columns == joined[name].columns, name
+        assert rows_of(table) == rows_of(joined[name]), name
