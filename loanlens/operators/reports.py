@@ -182,26 +182,29 @@ def duplicate_loan_ids(raw: DataFrame) -> DataFrame:
 
 
 def late_file_deliveries(lines: DataFrame) -> DataFrame:
-    """Per delivered file: business date, deliveries, first and last arrival, delay, lateness."""
+    """Per delivered file: business date, deliveries, first and last arrival, delay, lateness.
+
+    The delay in whole days from the business date's midnight to the first
+    arrival, rounded down, is the difference between the arrival's date and
+    the business date. Arrival times are kept without a time zone, as stored,
+    so the result does not depend on the session's zone or its clock changes.
+    """
     per_file = lines.groupBy("file_name").agg(
         F.count_distinct("delivered_at").alias("deliveries"),
         F.min("delivered_at").alias("first_delivered_at"),
         F.max("delivered_at").alias("last_delivered_at"),
     )
     business_date = business_date_of("file_name")
-    delay_seconds = (
-        F.unix_timestamp(F.col("first_delivered_at").cast("timestamp"))
-        - F.unix_timestamp(business_date.cast("timestamp"))
-    )
-    out = per_file.select(
+    delay = F.datediff(F.to_date("first_delivered_at"), business_date)
+    return per_file.select(
         "file_name",
         business_date.alias("business_date"),
         "deliveries",
-        F.col("first_delivered_at").cast("timestamp").alias("first_delivered_at"),
-        F.col("last_delivered_at").cast("timestamp").alias("last_delivered_at"),
-        F.floor(delay_seconds / F.lit(86400)).cast("int").alias("delay_days"),
+        "first_delivered_at",
+        "last_delivered_at",
+        delay.cast("int").alias("delay_days"),
+        (delay > 1).alias("late"),
     )
-    return out.withColumn("late", F.col("delay_days") > 1)
 
 
 def business_date_of(file_name) -> Column:
