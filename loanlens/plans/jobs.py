@@ -176,7 +176,7 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
         HEAVY_TABLE: data.heavy,
     }
     catalog.write_concurrently(first, {name: path(name) for name in first})
-    stored = {name: spark.read.parquet(path(name)) for name in first}
+    stored = {name: spark.read.schema(df.schema).parquet(path(name)) for name, df in first.items()}
     excluded = stored[EXCLUSION_TABLE]
     heavy = stored[HEAVY_TABLE]
     details = stored["loans_defaulters_detail_rec_enq"]
