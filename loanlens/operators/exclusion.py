@@ -109,3 +109,27 @@ def dedupe_members(customers: DataFrame, delinquencies: DataFrame, details: Data
         "delinquencies_new": exclude(delinquencies, excluded),
         "record_details_new": exclude(details, excluded),
     }
+
+
+REPEATED_REASON = "repeated borrower key"
+UNSPECIFIED_REASON = "unspecified"
+
+
+def exclusion_reasons(repeated: DataFrame, member_exclusions: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Why the exclusion list holds its keys: per reason, distinct keys and how
+    many of them match a borrower of the extract.
+
+    Repeated keys count under one reason; each caller entry counts under its
+    own reason text (NULL as 'unspecified'). A key can appear under several
+    reasons. Keys are compared exactly as stored.
+    """
+    listed = member_exclusions.where(F.col("member_id").isNotNull()).select(
+        "member_id", F.coalesce(F.col("reason"), F.lit(UNSPECIFIED_REASON)).alias("reason")
+    )
+    reasons = repeated.select("member_id", F.lit(REPEATED_REASON).alias("reason")).unionByName(listed).distinct()
+    known = known_keys.select("member_id").distinct().select("member_id", F.lit(True).alias("known"))
+    marked = reasons.join(known, on="member_id", how="left")
+    return marked.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.coalesce(F.col("known"), F.lit(False))).alias("matching_borrowers"),
+    )

@@ -101,6 +101,8 @@ def default_risk_model(features: DataFrame) -> tuple[DataFrame, float]:
     """Fit a charge-off model on finished training loans; score every loan.
 
     Returns (per-loan probabilities, area under ROC on the held-out finished loans).
+    Repayment progress is among the inputs, as it is for the rule-based score,
+    so the model ranks loans as they stand rather than forecasting at origination.
     """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
@@ -169,7 +171,9 @@ def fit_component_weights(sums: DataFrame, policies: tuple[ScorePolicy, ...] = (
     score grows away from charge-off, so the weights are the negated
     coefficients, clipped at zero and scaled to sum to one. The fitted and the
     stored weights are compared by area under ROC of the resulting score for
-    predicting "fully paid".
+    predicting "fully paid". The financial-health component holds the
+    loan-status points, which already reflect the outcome, so the fit leans on
+    that component; it measures how weights rank finished loans.
     """
     finished = sums.where(
         F.col("label").isNotNull() & F.col("payment_sum").isNotNull()

@@ -158,6 +158,12 @@ def exclude_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusion.exclude(data.customers, exclusion.listed_members(data.member_exclusions))
 
 
+def exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys on the exclusion list per reason, and how many match a borrower of the extract."""
+    data = _data(spark, data_dir)
+    return exclusion.exclusion_reasons(data.repeated, data.member_exclusions, data.key_counts)
+
+
 def dedupe_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the one-row-per-borrower tables; report their row counts."""
     return jobs.dedupe_members(_data(spark, data_dir), job_root(spark, data_dir))
@@ -493,6 +499,12 @@ def ingest_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed lines of the latest deliveries per file and reason."""
+    _, quarantined = loan_files.ingest(read_loan_file_lines(spark, data_dir))
+    return loan_files.quarantine_summary(quarantined)
+
+
 def infer_loan_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files the way a first ingest would: header plus inferred types.
 

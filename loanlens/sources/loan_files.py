@@ -121,3 +121,12 @@ def ingest_to(lines: DataFrame, rows_path: str, quarantine_path: str) -> DataFra
     finally:
         parsed.unpersist()
     return lines.sparkSession.read.parquet(rows_path)
+
+
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines per delivered file and reason, with the first and last line numbers."""
+    return quarantined.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )
