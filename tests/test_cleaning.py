@@ -1,4 +1,7 @@
-"""Cleaning steps on small rows built here, including the awkward ones."""
+"""Cleaning steps on small rows built here, including the awkward ones.
+
+Every borrower and loan row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
