@@ -55,18 +55,25 @@ def exclusion_impact(tables: dict[str, DataFrame], excluded: DataFrame) -> DataF
     """Rows before and after removing listed borrowers, and borrowers removed, per table.
 
     Rows are first counted per (table, key), which combines a hot key's rows
-    map-side; only those counts meet the list, in one left join, and one
-    aggregate gives every figure.
+    map-side; only those counts meet the list.
     """
     stacked = None
     for name, table in tables.items():
         part = table.select(F.lit(name).alias("table_name"), "member_id")
         stacked = part if stacked is None else stacked.unionByName(part)
     per_key = stacked.groupBy("table_name", "member_id").agg(F.count(F.lit(1)).alias("rows"))
+    return exclusion_impact_from_counts(per_key, excluded)
+
+
+def exclusion_impact_from_counts(per_key: DataFrame, excluded: DataFrame) -> DataFrame:
+    """``exclusion_impact`` from rows already counted per (table_name, member_id).
+
+    The counts meet the list in one left join, and one aggregate gives every figure.
+    """
     flags = excluded.where(F.col("member_id").isNotNull()).select("member_id").distinct().select(
         "member_id", F.lit(True).alias("listed")
     )
-    marked = per_key.join(flags, on="member_id", how="left")
+    marked = per_key.where(F.col("rows") > 0).join(flags, on="member_id", how="left")
     listed = F.coalesce(F.col("listed"), F.lit(False))
     return marked.groupBy("table_name").agg(
         F.sum("rows").cast("bigint").alias("rows_before"),

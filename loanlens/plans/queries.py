@@ -337,15 +337,28 @@ def policy_grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and borrowers each cleaned table loses to the exclusion list."""
+    """Rows and borrowers each cleaned table loses to the exclusion list.
+
+    Loans, delinquencies and record details are all projections of raw rows,
+    so one aggregate per key over the raw rows counts all three (and gives the
+    repeated keys); only cleaned customers need their own de-duplicated count.
+    """
     data = _data(spark, data_dir)
-    tables = {
-        "customers": data.customers,
-        "loans": data.loans,
-        "delinquencies": data.delinquencies,
-        "record_details": data.details,
-    }
-    return reports.exclusion_impact(tables, data.excluded)
+    per_row_tables = data.keyed.groupBy("member_id").agg(
+        F.count_if(cleaning.has_values(data.keyed, cleaning.LOAN_REQUIRED)).alias("loans"),
+        F.count_if(cleaning.is_delinquent()).alias("delinquencies"),
+        F.count(F.lit(1)).alias("record_details"),
+    )
+    counted = per_row_tables.unpivot(
+        "member_id", ["loans", "delinquencies", "record_details"], "table_name", "rows"
+    )
+    customers = data.customers.groupBy("member_id").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("customers").alias("table_name"), "member_id", "rows"
+    )
+    per_key = counted.select("table_name", "member_id", "rows").unionByName(customers)
+    repeated = per_row_tables.where(F.col("record_details") > 1).select("member_id")
+    excluded = exclusion.excluded_keys(repeated, data.member_exclusions)
+    return reports.exclusion_impact_from_counts(per_key, excluded)
 
 
 def consolidated_view(spark: SparkSession, data_dir: str) -> DataFrame:
