@@ -2,10 +2,9 @@
 
 Training runs as distributed Spark jobs (logistic regression by L-BFGS over
 tree-aggregated gradients), so it scales with the cluster like any other
-aggregate. Rows are assigned to training or held-out evaluation by a hash of
-the loan id, which keeps the assignment stable whatever the partitioning.
-Every input row is scored; the split only decides which rows the model
-learns from.
+aggregate. Rows are assigned to training or held-out evaluation by a seeded
+per-row draw, repeatable for the same input files. Every input row is
+scored; the split only decides which rows the model learns from.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from loanlens.functions.values import (
 from loanlens.operators import scoring
 from loanlens.operators.cleaning import LOAN_REQUIRED, normalize_purpose
 
-HELD_OUT_BUCKETS = 5  # one bucket in five is held out for evaluation
+HELD_OUT_FRACTION = 0.2  # share of finished loans kept out of training for evaluation
 SEED = 17
 
 CATEGORICAL = ["grade", "home_ownership", "loan_purpose", "verification_status", "application_type"]
@@ -51,9 +50,9 @@ def outcome_label(status_col: str = "loan_status"):
     )
 
 
-def held_out(key: str = "loan_id"):
-    """True for the rows kept out of training, chosen by a seeded hash of the key."""
-    return F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(HELD_OUT_BUCKETS)) == 0
+def held_out():
+    """True for the rows kept out of training: a seeded draw per row."""
+    return F.rand(SEED) < F.lit(HELD_OUT_FRACTION)
 
 
 def _ratio(numerator: str, denominator: str):
