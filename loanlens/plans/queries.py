@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import points as P
 from loanlens.functions.points import CODED_POLICY, DOCUMENTED_POLICY, ScorePolicy
+from loanlens.functions.values import has_values
 from loanlens.operators import (
     approximate,
     cleaning,
@@ -345,7 +346,7 @@ def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = _data(spark, data_dir)
     per_row_tables = data.keyed.groupBy("member_id").agg(
-        F.count_if(cleaning.has_values(data.keyed, cleaning.LOAN_REQUIRED)).alias("loans"),
+        F.count_if(has_values(data.keyed, cleaning.LOAN_REQUIRED)).alias("loans"),
         F.count_if(cleaning.is_delinquent()).alias("delinquencies"),
         F.count(F.lit(1)).alias("record_details"),
     )
