@@ -1,0 +1 @@
+"""Table readers, delivered-file parsing, storage layout and writers, and catalog publishing."""
