@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.points import CODED_POLICY, ScorePolicy
 from loanlens.operators import entities, exclusion
+from loanlens.operators.scoring import score_members, scoring_inputs
 from loanlens.plans.datasets import LoanData
 from loanlens.sources import catalog
 from loanlens.sources.storage import (
@@ -263,15 +265,12 @@ def current_location(spark: SparkSession, database: str, table: str) -> str | No
     return info[0][0].rstrip("/") if info else None
 
 
-def score_loans(spark: SparkSession, database: str, root: str, policy=None) -> DataFrame:
+def score_loans(spark: SparkSession, database: str, root: str, policy: ScorePolicy | None = None) -> DataFrame:
     """Score borrowers from the published tables and write the processed scores.
 
     Reads the published cleaned tables and the published exclusion list, so
     the scoring job depends only on what the cleaning jobs stored.
     """
-    from loanlens.functions.points import CODED_POLICY
-    from loanlens.operators.scoring import score_members, scoring_inputs
-
     policy = policy or CODED_POLICY
     db = database
     loans = exclusion.drop_heavy(spark.table(f"{db}.loans"), spark.table(f"{db}.{HEAVY_TABLE}"))
