@@ -114,13 +114,20 @@ def fill_with_floor_statistic(df: DataFrame, column: str, statistic: str,
 
 
 def clean_customers(customers_split: DataFrame, as_of, fill: str = "mean",
-                    fill_from: DataFrame | None = None) -> DataFrame:
+                    fill_from: DataFrame | None = None, rows_are_distinct: bool = False) -> DataFrame:
     """Rename, de-duplicate, require income, parse tenure, fill it, fix states, stamp.
 
     ``fill_from`` gives the parsed customers the tenure statistic is taken
-    over, when ``customers_split`` holds only some of them.
+    over, when ``customers_split`` holds only some of them. With
+    ``rows_are_distinct`` the caller vouches that no two rows are equal, and
+    the de-duplication (a full shuffle) is skipped.
     """
-    parsed = customers_parsed(customers_split)
+    if rows_are_distinct:
+        parsed = customers_typed(customers_split).where(F.col("annual_income").isNotNull()).withColumn(
+            "emp_length", digits_to_int("emp_length")
+        )
+    else:
+        parsed = customers_parsed(customers_split)
     filled = fill_with_floor_statistic(parsed, "emp_length", fill, fill_from)
     return filled.select(
         *[

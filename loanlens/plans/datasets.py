@@ -148,12 +148,14 @@ class LoanData:
         record details without excluded borrowers.
 
         Each is a projection of the kept borrowers' single raw rows, filtered as
-        its table's cleaning filters; the customers' tenure fill still comes
-        from all cleaned customers.
+        its table's cleaning filters; one row per borrower needs no
+        de-duplication, and the customers' tenure fill still comes from all
+        cleaned customers.
         """
         kept = self.kept_rows
         customers = cleaning.clean_customers(
-            split_customers(kept), self.as_of, fill_from=cleaning.customers_parsed(self.customers_split)
+            split_customers(kept), self.as_of, fill_from=cleaning.customers_parsed(self.customers_split),
+            rows_are_distinct=True,
         )
         return {
             "customers_new": customers,
