@@ -43,3 +43,16 @@ def test_score_invariants(spark, small_dir):
     assert scores.count() == scores.select("member_id").distinct().count()
     in_range = scores.where(F.col("loan_score").isNotNull()).agg(F.min("loan_score"), F.max("loan_score")).first()
     assert 290 <= in_range[0] and in_range[1] <= 2850
+
+
+def test_frequency_outputs_come_sorted(spark, small_dir):
+    from loanlens.plans import queries
+
+    for name, column in (("duplicate_member_keys", "total_count"), ("purpose_frequency", "total"),
+                         ("delinquency_frequency", "total"), ("distinct_employment_lengths", "customers")):
+        counts = [row[column] for row in getattr(queries, name)(spark, small_dir).collect()]
+        assert counts == sorted(counts, reverse=True), name
+    ranked = queries.top_borrowers_by_funded(spark, small_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+    funded = [r.funded for r in ranked]
+    assert funded == sorted(funded, reverse=True)
