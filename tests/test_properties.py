@@ -56,3 +56,12 @@ def test_frequency_outputs_come_sorted(spark, small_dir):
     assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
     funded = [r.funded for r in ranked]
     assert funded == sorted(funded, reverse=True)
+
+
+def test_stored_coded_policy_reproduces_the_scores(spark, odd_dir):
+    from loanlens.plans import queries
+
+    every = queries.score_custom_policy(spark, odd_dir).where(F.col("policy_name") == "coded")
+    coded = every.select("member_id", "loan_score", "loan_final_grade")
+    expected = LoanData.load(spark, odd_dir).scores().select("member_id", "loan_score", "loan_final_grade")
+    assert rows_of(coded) == rows_of(expected)
