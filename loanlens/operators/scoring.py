@@ -17,6 +17,10 @@ record details hold one row per raw row, and any key with two is repeated),
 so each of those tables has at most one row per kept borrower. That is also
 why the loan columns the financial-health rules need can be carried from the
 loans joined in step 2 instead of joining loans a second time.
+
+This join plan serves tables of any origin, such as published ones. When all
+tables come from one raw extract, ``LoanData.scoring_inputs`` reads the same
+values straight from each kept borrower's single raw row instead.
 """
 
 from __future__ import annotations
