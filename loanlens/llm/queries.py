@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm import decontamination, packing, personal_data, sharding, simhash, toxicity
+from loanlens.llm import (
+    decontamination,
+    embeddings,
+    licences,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 
 SEQUENCE_LENGTH = 2048
 TOXIC_SCORE = 0.3
@@ -77,3 +87,22 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each vector at a cosine of 0.9 or more, and the group it belongs to."""
+    return embeddings.near_duplicates(read(spark, data_dir, "embeddings"), least=0.9)
+
+
+def page_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every web page, stated or inherited from the path above it."""
+    pages = read(spark, data_dir, "pages").select("page_id", licences.url_path("url").alias("path"), "html")
+    return licences.scan(pages, licences.notice_table(spark), file_id="page_id", text="html")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality; a fixed quarter of the ids is held out of training."""
+    labels = read(spark, data_dir, "labels").where(~held_out("doc_id"))
+    found = quality.score(read(spark, data_dir, "documents"), labels)
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "text_score", "metadata_score", "score",
+                        (F.col("score") >= 0.5).cast("int").alias("predicted"))

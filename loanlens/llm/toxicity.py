@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.llm import regression
 from loanlens.llm.scratch import stored
 
 #: Letters that a disguising character may stand for.
@@ -158,17 +159,6 @@ class Lexicon:
         return top + [0.0] * (3 - len(top)) + [math.log1p(100 * strong / max(1, len(words)))]
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression with an intercept, by Newton steps."""
-    x, w = np.c_[np.ones(len(x)), x], np.zeros(x.shape[1] + 1)
-    ridge = penalty * np.eye(len(w))
-    ridge[0, 0] = 1e-3
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ w)
-    return w
-
-
 class Model:
     """A fitted scorer: ``score(text)`` is the estimated chance that a text is labelled toxic."""
 
@@ -177,8 +167,7 @@ class Model:
 
     def score(self, texts: pd.Series) -> np.ndarray:
         found = [self.lexicon.features(restored_words(t, self.letters)) for t in texts]
-        x = np.c_[np.ones(len(found)), np.array(found, float).reshape(-1, 4)]
-        return 1 / (1 + np.exp(-np.clip(x @ self.coefficients, -30, 30)))
+        return regression.predict(self.coefficients, np.array(found, float).reshape(-1, 4))
 
 
 def train(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -226,7 +215,7 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: s
     if not toxic or not clean:
         return Model(letters, lexicon, np.array([30.0 if toxic else -30.0, 0, 0, 0, 0]))
     x, y = np.array([r[1] for r in measured]), np.array([r[0] for r in measured], float)
-    return Model(letters, Lexicon(lexicon.counts, toxic, clean), _fit(x, y))
+    return Model(letters, Lexicon(lexicon.counts, toxic, clean), regression.fit(x, y))
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
