@@ -33,11 +33,13 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SWAP_COST, GAP_COST = 1.0, 0.5
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Within a word: single letters with gaps, look-alikes beside letters, one letter three times or more.
 DISGUISED = re.compile(
-    r"(?<![^\W_])(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?![^\W_])"  # single letters with gaps
-    r"|[^\W\d_]*(?:[0134578@$!|+9]{1,2}[^\W\d_]+)+"  # look-alikes followed by letters
-    r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # one letter three times or more
+    r"^\W*(?:[^\W_][.*_-]){3,}[^\W_]\W*$|[^\W\d_][0134578@$!|+9]+[^\W\d_]|^[0134578@$!|+9]{1,2}[^\W\d_]{2}"
+    r"|([^\W\d_])\1\1"
 )
+#: Four or more single characters, each after a space.
+SPACED = re.compile(r" (?:\S ){3,}\S(?!\S)")
 PREFIXES = range(3, 8)
 CACHE = 400_000
 
@@ -113,10 +115,19 @@ def letter_model(documents: DataFrame, text: str = "text") -> Letters:
     return Letters(dict(map(tuple, rows)))
 
 
-def restored_words(text: str | None, letters: Letters) -> list[str]:
-    """Lower-cased words of a text, disguised ones restored."""
-    plain = DISGUISED.sub(lambda m: f" {letters.restore(m[0])} ", text or "")
-    return WORD.findall(plain.lower())
+def _joined(text: str | None) -> list[str]:
+    """The text's words as written, with single spaced-out characters taken together."""
+    return SPACED.sub(lambda m: " " + m[0][1:].replace(" ", "."), f" {text or ''}").split()
+
+
+def _restored(written: str, letters: Letters) -> list[str]:
+    """The lower-cased words behind one written word."""
+    return WORD.findall(letters.restore(written) if DISGUISED.search(written) else written.lower())
+
+
+def restored_words(text: str | None, letters: Letters) -> set[str]:
+    """The distinct lower-cased words of a text, disguised ones restored."""
+    return {word for written in set(_joined(text)) for word in _restored(written, letters)}
 
 
 def _traits(word: str) -> list[str]:
@@ -124,52 +135,65 @@ def _traits(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
 
 
-class Lexicon:
-    """Log-odds of words, from the number of toxic and clean documents that hold each trait."""
+class Lexicon(dict):
+    """Telling weights of written words, worked out when first met and forgotten when too many.
+
+    ``counts`` holds how many toxic and clean documents have each trait. ``own`` is the
+    label of the documents measured if they are among those counted, so that each is
+    judged by the others only.
+    """
+
+    def __init__(self, letters: Letters, counts: dict[str, tuple[int, int]], toxic: int, clean: int,
+                 own: int | None = None):
+        super().__init__()
+        self.letters, self.counts, self.sizes, self.own = letters, counts, (toxic, clean), own
 
-    def __init__(self, counts: dict[str, tuple[int, int]], toxic: int, clean: int):
-        self.counts, self.sizes = counts, (toxic, clean)
-        self.known: dict[int | None, dict[str, float]] = {}
+    def __missing__(self, written: str) -> tuple[float, ...]:
+        if len(self) > CACHE:
+            self.clear()
+        weights = tuple(w for word in _restored(written, self.letters) if (w := self.weight(word)) > 2.0)
+        self[written] = weights
+        return weights
 
-    def weight(self, word: str, own: int | None) -> float:
-        """The largest log-odds of the word's traits; ``own`` leaves out one document of that label."""
+    def weight(self, word: str) -> float:
+        """The largest log-odds of the word's traits."""
         best = 0.0
         for trait in _traits(word):
-            toxic, clean = self.counts.get(trait, (0, 0))
-            toxic, clean = toxic - (own == 1), clean - (own == 0)
-            if toxic > 1:
-                odds = math.log((toxic + 0.5) / (self.sizes[0] + 1)) - math.log((max(clean, 0) + 0.5) / (self.sizes[1] + 1))
-                best = max(best, odds)
+            if trait in self.counts:
+                toxic, clean = self.counts[trait]
+                toxic, clean = toxic - (self.own == 1), max(0, clean - (self.own == 0))
+                if toxic > 1:
+                    best = max(best, math.log((toxic + 0.5) / (self.sizes[0] + 1))
+                               - math.log((clean + 0.5) / (self.sizes[1] + 1)))
         return best
 
-    def features(self, words: list[str], own: int | None = None) -> list[float]:
+    def features(self, text: str | None) -> list[float]:
         """The three most telling words' weights and the share of telling words, in logs."""
-        known = self.known.setdefault(own, {})
-        if len(known) > CACHE:
-            known.clear()
-        weights = []
-        for word in words:
-            weight = known.get(word)
-            if weight is None:
-                weight = known[word] = self.weight(word, own)
-            if weight > 2.0:
-                weights.append(weight)
-        top = sorted(weights, reverse=True)[:3]
+        written = _joined(text)
+        weights = sorted((w for found in map(self.__getitem__, written) if found for w in found), reverse=True)
         strong = sum(w > 3.5 for w in weights)
-        return top + [0.0] * (3 - len(top)) + [math.log1p(100 * strong / max(1, len(words)))]
+        return [*weights[:3], *[0.0] * (3 - len(weights)), math.log1p(100 * strong / max(1, len(written)))]
 
 
 class Model:
-    """A fitted scorer: ``score(text)`` is the estimated chance that a text is labelled toxic."""
+    """A fitted scorer: ``score(texts)`` gives the chance that each text is labelled toxic."""
+
+    def __init__(self, lexicon: Lexicon, coefficients: np.ndarray):
+        self.settings = lexicon.letters, lexicon.counts, *lexicon.sizes
+        self.lexicon, self.coefficients = lexicon, coefficients
 
-    def __init__(self, letters: Letters, lexicon: Lexicon, coefficients: np.ndarray):
-        self.letters, self.lexicon, self.coefficients = letters, lexicon, coefficients
+    def __reduce__(self):
+        return _model, (self.settings, self.coefficients)
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        found = [self.lexicon.features(restored_words(t, self.letters)) for t in texts]
+        found = [self.lexicon.features(t) for t in texts]
         return regression.predict(self.coefficients, np.array(found, float).reshape(-1, 4))
 
 
+def _model(settings: tuple, coefficients: np.ndarray) -> Model:
+    return Model(Lexicon(*settings), coefficients)
+
+
 def train(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
           label: str = "toxic", sample: int = 20_000) -> Model:
     """Fit the scorer on at most ``sample`` labelled documents, chosen by a hash of the id.
@@ -192,8 +216,7 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: s
         found = [Counter(), Counter()]
         for batch in batches:
             for value, toxic in zip(batch["text"], batch["label"]):
-                words = set(restored_words(value, letters))
-                found[toxic].update({trait for word in words for trait in _traits(word)})
+                found[toxic].update({trait for word in restored_words(value, letters) for trait in _traits(word)})
         yield pd.DataFrame([(k, found[1][k], found[0][k]) for k in found[0].keys() | found[1].keys()],
                            columns=["trait", "toxic", "clean"])
 
@@ -204,18 +227,19 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: s
         .groupBy("trait").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") > 2) & (F.col("toxic") * (clean + 1) > 4 * F.col("clean") * (toxic + 1))).collect()
     )
-    lexicon = Lexicon({t: (a, b) for t, a, b in counts}, toxic, clean)
+    known = letters, {t: (a, b) for t, a, b in counts}, toxic, clean
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        others = [Lexicon(*known, own) for own in (0, 1)]
         for batch in batches:
-            rows = [(y, lexicon.features(restored_words(t, letters), y)) for t, y in zip(batch["text"], batch["label"])]
+            rows = [(y, others[y].features(t)) for t, y in zip(batch["text"], batch["label"])]
             yield pd.DataFrame(rows, columns=["label", "features"])
 
     measured = texts.mapInPandas(measure, "label int, features array<double>").collect()
     if not toxic or not clean:
-        return Model(letters, lexicon, np.array([30.0 if toxic else -30.0, 0, 0, 0, 0]))
+        return Model(Lexicon(*known), np.array([30.0 if toxic else -30.0, 0, 0, 0, 0]))
     x, y = np.array([r[1] for r in measured]), np.array([r[0] for r in measured], float)
-    return Model(letters, Lexicon(lexicon.counts, toxic, clean), regression.fit(x, y))
+    return Model(Lexicon(*known), regression.fit(x, y))
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
