@@ -19,6 +19,7 @@ from loanlens.llm import regression
 from loanlens.llm.scratch import stored
 
 HASHED = 32
+WIDTHS = {"text": 12, "metadata": 2 + 2 * HASHED}
 
 
 def text_features(text: str | None) -> list[float]:
@@ -90,7 +91,7 @@ def score(documents: DataFrame, labels: DataFrame, rounds: int = 5, sample: int
     pool = views.join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(*order).limit(sample).toPandas()
 
     y = taught["quality"].to_numpy(float)
-    matrices = [[np.array(t[v].tolist(), float).reshape(len(t), -1) for v in ("text", "metadata")] for t in (taught, pool)]
+    matrices = [[np.array(t[v].tolist(), float).reshape(-1, n) for v, n in WIDTHS.items()] for t in (taught, pool)]
     if len(set(y)) < 2:
         base = F.lit(float(y.mean()) if len(y) else 0.5)
         return views.select("doc_id", base.alias("text_score"), base.alias("metadata_score"), base.alias("score"))
@@ -111,7 +112,8 @@ def score(documents: DataFrame, labels: DataFrame, rounds: int = 5, sample: int
 
     @F.pandas_udf("text_score double, metadata_score double, score double")
     def combined(text: pd.Series, metadata: pd.Series) -> pd.DataFrame:
-        found = [odds(m, np.array(x.tolist(), float).reshape(len(x), -1)) for m, x in zip(models, (text, metadata))]
+        found = [odds(m, np.array(x.tolist(), float).reshape(-1, n))
+                 for m, x, n in zip(models, (text, metadata), WIDTHS.values())]
         return pd.DataFrame({"text_score": regression.predict(calibrated[0], found[0]),
                              "metadata_score": regression.predict(calibrated[1], found[1]),
                              "score": regression.predict(both, np.hstack(found))})
