@@ -74,7 +74,7 @@ def run(spark: SparkSession, command: str, data_dir: str, as_of: str, database:
     if command == "stream":
         log = f"{root}/streams/loan_files/log"
         streams.run_loan_file_stream(
-            spark, data_dir, log, f"{root}/streams/loan_files/checkpoint", file_pattern="loan_file_lines.parquet"
+            spark, f"{data_dir}/loan_file_lines.parquet*", log, f"{root}/streams/loan_files/checkpoint"
         )
         return streams.delivery_counts(spark, log)
     raise ValueError(f"unknown command {command!r}")

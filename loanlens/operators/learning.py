@@ -2,9 +2,9 @@
 
 Training runs as distributed Spark jobs (logistic regression by L-BFGS over
 tree-aggregated gradients), so it scales with the cluster like any other
-aggregate. Rows are assigned to training or held-out evaluation by a seeded
-per-row draw, repeatable for the same input files. Every input row is
-scored; the split only decides which rows the model learns from.
+aggregate. Borrowers are assigned to training or held-out evaluation by a hash
+of their key, so no borrower is on both sides. Every input row is scored; the
+split only decides which rows the model learns from.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ NUMERIC = [
     "loan_amount", "interest_rate", "installment", "term_years", "annual_income_log",
     "emp_length", "delinq_2yrs", "pub_rec", "pub_rec_bankruptcies", "inq_last_6mths",
     "credit_limit_log", "income_missing", "credit_limit_missing",
-    "paid_ratio", "principal_ratio", "last_payment_ratio",
 ]
 
 
@@ -51,20 +50,13 @@ def outcome_label(status_col: str = "loan_status"):
 
 
 def held_out():
-    """True for the rows kept out of training: a seeded draw per row."""
-    return F.rand(SEED) < F.lit(HELD_OUT_FRACTION)
-
-
-def _ratio(numerator: str, denominator: str):
-    """numerator / denominator, 0 when either is missing or the denominator is not positive."""
-    n, d = F.col(numerator), F.col(denominator)
-    usable = n.isNotNull() & ~F.isnan(n) & d.isNotNull() & ~F.isnan(d) & (d > 0)
-    return F.when(usable, n / d).otherwise(F.lit(0.0))
+    """True for the borrowers kept out of training, chosen by a hash of their key."""
+    return F.pmod(F.xxhash64("member_id", F.lit(SEED)), F.lit(1000)) < int(1000 * HELD_OUT_FRACTION)
 
 
 def loan_features(keyed: DataFrame) -> DataFrame:
-    """One row per complete loan listing with borrower, loan, repayment and credit-history
-    features: the same families of columns the rule-based score reads."""
+    """One row per complete loan listing with borrower, loan and credit-history features,
+    all known when the loan was made; repayment columns would give the outcome away."""
     complete = keyed.where(has_values(keyed, LOAN_REQUIRED))
     income = money("annual_inc").cast("double")
     limit = money("tot_hi_cred_lim").cast("double")
@@ -90,9 +82,6 @@ def loan_features(keyed: DataFrame) -> DataFrame:
         F.coalesce(F.log1p(F.greatest(limit, F.lit(0.0))), F.lit(0.0)).alias("credit_limit_log"),
         income.isNull().cast("double").alias("income_missing"),
         limit.isNull().cast("double").alias("credit_limit_missing"),
-        _ratio("total_pymnt", "funded_amnt").alias("paid_ratio"),
-        _ratio("total_rec_prncp", "funded_amnt").alias("principal_ratio"),
-        _ratio("last_pymnt_amnt", "installment").alias("last_payment_ratio"),
     ).withColumn("held_out", held_out())
 
 
@@ -100,8 +89,7 @@ def default_risk_model(features: DataFrame) -> tuple[DataFrame, float]:
     """Fit a charge-off model on finished training loans; score every loan.
 
     Returns (per-loan probabilities, area under ROC on the held-out finished loans).
-    Repayment progress is among the inputs, as it is for the rule-based score,
-    so the model ranks loans as they stand rather than forecasting at origination.
+    An area near one half means that nothing known at origination tells the outcomes apart.
     """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
@@ -169,8 +157,8 @@ def fit_component_weights(sums: DataFrame, policies: tuple[ScorePolicy, ...] = (
     positive class) gives the direction that separates the outcomes; a good
     score grows away from charge-off, so the weights are the negated
     coefficients, clipped at zero and scaled to sum to one. The fitted and the
-    stored weights are compared by area under ROC of the resulting score for
-    predicting "fully paid". The financial-health component holds the
+    stored weights are compared, on borrowers the fit has not seen, by area under
+    ROC of the resulting score for predicting "fully paid". The financial-health component holds the
     loan-status points, which already reflect the outcome, so the fit leans on
     that component; it measures how weights rank finished loans.
     """
@@ -181,13 +169,15 @@ def fit_component_weights(sums: DataFrame, policies: tuple[ScorePolicy, ...] = (
     assembled = VectorAssembler(
         inputCols=["payment_sum", "default_sum", "financial_sum"], outputCol="features"
     ).transform(finished)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(assembled)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(
+        assembled.where(~held_out())
+    )
     raw = [max(-float(c), 0.0) for c in model.coefficients.toArray()]
     total = sum(raw) or 1.0
     fitted = tuple(round(c / total, 4) for c in raw)
     # Area under ROC for predicting "fully paid": flip the label so a higher score is better.
-    flipped = finished.withColumn("label", 1.0 - F.col("label"))
-    members = finished.count()
+    flipped = finished.where(held_out()).withColumn("label", 1.0 - F.col("label"))
+    members = flipped.count()
     rows = []
     for policy in policies:
         weights = (policy.weight_payment, policy.weight_default, policy.weight_financial)

@@ -45,35 +45,23 @@ def policy_grade_changes(inputs: DataFrame, before: ScorePolicy = CODED_POLICY,
     over the scoring inputs instead of a join of two scored tables.
     """
     graded = inputs.select(
-        scoring.grade_expression(before.terms()).alias("coded_grade"),
+        "member_id", scoring.grade_expression(before.terms()).alias("coded_grade"),
         scoring.grade_expression(after.terms()).alias("documented_grade"),
     )
-    return graded.groupBy("coded_grade", "documented_grade").agg(F.count(F.lit(1)).alias("members"))
+    return graded.groupBy("coded_grade", "documented_grade").agg(F.count_distinct("member_id").alias("members"))
 
 
-def exclusion_impact(tables: dict[str, DataFrame], excluded: DataFrame) -> DataFrame:
-    """Rows before and after removing listed borrowers, and borrowers removed, per table.
+def exclusion_impact_from_counts(per_key: DataFrame, excluded: DataFrame, tables: list[str]) -> DataFrame:
+    """Rows before and after removing listed borrowers, and borrowers removed, for each of ``tables``.
 
-    Rows are first counted per (table, key), which combines a hot key's rows
-    map-side; only those counts meet the list.
-    """
-    stacked = None
-    for name, table in tables.items():
-        part = table.select(F.lit(name).alias("table_name"), "member_id")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    per_key = stacked.groupBy("table_name", "member_id").agg(F.count(F.lit(1)).alias("rows"))
-    return exclusion_impact_from_counts(per_key, excluded)
-
-
-def exclusion_impact_from_counts(per_key: DataFrame, excluded: DataFrame) -> DataFrame:
-    """``exclusion_impact`` from rows already counted per (table_name, member_id).
-
-    The counts meet the list in one left join, and one aggregate gives every figure.
+    ``per_key`` holds rows already counted per (table_name, member_id), so a hot
+    key meets the list once. A table without rows is reported with zeros.
     """
     flags = excluded.where(F.col("member_id").isNotNull()).select("member_id").distinct().select(
         "member_id", F.lit(True).alias("listed")
     )
-    marked = per_key.where(F.col("rows") > 0).join(flags, on="member_id", how="left")
+    none = per_key.sparkSession.createDataFrame([(t, None, 0) for t in tables], "table_name string, member_id string, rows bigint")
+    marked = per_key.where(F.col("rows") > 0).unionByName(none).join(flags, on="member_id", how="left")
     listed = F.coalesce(F.col("listed"), F.lit(False))
     return marked.groupBy("table_name").agg(
         F.sum("rows").cast("bigint").alias("rows_before"),

@@ -32,8 +32,6 @@ from loanlens.functions import points as P
 from loanlens.functions.points import CODED_POLICY, PolicyTerms, ScorePolicy
 from loanlens.operators.exclusion import exclude
 
-MAX_POLICIES = 1000
-
 POINT_COLUMNS = [
     "last_payment_pts", "total_payment_pts", "delinq_pts", "public_records_pts",
     "public_bankruptcies_pts", "enq_pts", "loan_status_pts", "home_pts",
@@ -209,38 +207,16 @@ def score_component_table(inputs: DataFrame, policy: ScorePolicy = CODED_POLICY)
     return pts.select("member_id", *components(p))
 
 
-def policies_as_literal(policies: DataFrame):
-    """The stored policies as one array-of-structs literal.
+def score_every_policy(inputs: DataFrame, policies: DataFrame) -> DataFrame:
+    """(policy_name, member_id, loan_score, loan_final_grade) for every stored policy.
 
-    A policy table is configuration, so it is small by nature; its size is
-    checked before it is read into the plan, and the plan then pairs every
-    borrower with every policy by exploding that literal: a generator in the
-    same stage, no join and no shuffle.
+    The result pairs each borrower with each policy by definition, so the two are
+    joined without a key; Spark sends the smaller table to the other's partitions.
     """
-    rows = policies.limit(MAX_POLICIES + 1).collect()
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"more than {MAX_POLICIES} scoring policies")
-    structs = []
-    for row in rows:
-        policy = ScorePolicy.from_row(row)
-        fields = [F.lit(policy.policy_name).alias("policy_name")]
-        for name in P.LEVEL_NAMES + P.CUTOFF_NAMES:
-            fields.append(F.lit(getattr(policy, name)).cast("int").alias(name))
-        for name in P.WEIGHT_NAMES:
-            fields.append(F.lit(getattr(policy, name)).cast("decimal(5,2)").alias(name))
-        structs.append(F.struct(*fields))
-    return F.array(*structs) if structs else None
-
-
-def score_every_policy(inputs: DataFrame, policies: DataFrame) -> DataFrame:
-    """(policy_name, member_id, loan_score, loan_final_grade) for every stored policy."""
-    literal = policies_as_literal(policies)
-    if literal is None:
-        return inputs.sparkSession.createDataFrame(
-            [], "policy_name string, member_id string, loan_score decimal(17,4), loan_final_grade string"
-        )
+    terms = [F.col("policy_name"), *(F.col(n).cast("int").alias(n) for n in P.LEVEL_NAMES + P.CUTOFF_NAMES),
+             *(F.col(n).cast("decimal(5,2)").alias(n) for n in P.WEIGHT_NAMES)]
     p = PolicyTerms.from_struct("policy")
-    paired = inputs.select("*", F.explode(literal).alias("policy"))
+    paired = inputs.crossJoin(policies.select(F.struct(*terms).alias("policy")))
     pts = paired.select(
         F.col("policy.policy_name").alias("policy_name"), "member_id", "policy",
         *payment_points(p), *history_points(p), *health_points(p),

@@ -233,28 +233,19 @@ def create_consolidated_view(spark: SparkSession, database: str) -> DataFrame:
 def refresh_snapshot(spark: SparkSession, database: str, root: str, as_of: str) -> DataFrame:
     """Materialize the consolidated view as a snapshot table stamped with ``as_of``.
 
-    The snapshot for an ``as_of`` lives in its own folder. If the snapshot
-    table already points there, an earlier run with this ``as_of`` completed
-    and nothing is rewritten. Otherwise the folder is (re)written in full,
-    replacing anything a stopped run left, and only then is the table switched
-    to it, so readers keep the previous snapshot until the new one is whole.
+    Every run writes the view's present rows to a folder of its own and only
+    then switches the table to it. Readers keep the previous snapshot, whose
+    files stay untouched, until the new one is whole; running again with the
+    same ``as_of`` replaces the rows and never adds to them.
     """
     tag = "".join(ch for ch in as_of if ch.isalnum())
-    path = f"{root}/snapshots/{SNAPSHOT_TABLE}/as_of={tag}"
-    if current_location(spark, database, SNAPSHOT_TABLE) != _qualified(spark, path):
-        view = spark.table(f"{database}.{CONSOLIDATED_VIEW}")
-        stamped = view.withColumn("as_of", F.lit(as_of).cast("timestamp"))
-        write_parquet(stamped, path)
-        catalog.point_table_at(spark, database, SNAPSHOT_TABLE, path)
+    path = f"{root}/snapshots/{SNAPSHOT_TABLE}/{tag}/{catalog.new_version()}"
+    view = spark.table(f"{database}.{CONSOLIDATED_VIEW}")
+    write_parquet(view.withColumn("as_of", F.lit(as_of).cast("timestamp")), path)
+    catalog.point_table_at(spark, database, SNAPSHOT_TABLE, path)
     return spark.table(f"{database}.{SNAPSHOT_TABLE}")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path.rstrip("/")
-    return "file:" + path.rstrip("/")
-
-
 def current_location(spark: SparkSession, database: str, table: str) -> str | None:
     """Where a catalog table's data lives, or None if there is no such table."""
     if not spark.catalog.tableExists(f"{database}.{table}"):

@@ -359,7 +359,9 @@ def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     per_key = counted.select("table_name", "member_id", "rows").unionByName(customers)
     repeated = per_row_tables.where(F.col("record_details") > 1).select("member_id")
     excluded = exclusion.excluded_keys(repeated, data.member_exclusions)
-    return reports.exclusion_impact_from_counts(per_key, excluded)
+    return reports.exclusion_impact_from_counts(
+        per_key, excluded, ["customers", "loans", "delinquencies", "record_details"]
+    )
 
 
 def consolidated_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,12 +373,9 @@ def consolidated_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Materialize the consolidated view as a snapshot stamped with the run's as-of time."""
-    database = database_for(data_dir)
-    root = job_root(spark, data_dir)
-    if not spark.catalog.tableExists(f"{database}.{jobs.CONSOLIDATED_VIEW}"):
-        consolidated_view(spark, data_dir)
-    return jobs.refresh_snapshot(spark, database, root, DEFAULT_AS_OF)
+    """Publish the tables anew and materialize the consolidated view, stamped with the run's as-of time."""
+    consolidated_view(spark, data_dir)
+    return jobs.refresh_snapshot(spark, database_for(data_dir), job_root(spark, data_dir), DEFAULT_AS_OF)
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,18 +531,19 @@ def infer_loan_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     data_lines = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")).select("line")
     path = f"{root}/raw/loan_file_text"
     data_lines.write.mode("overwrite").text(path)
-    inferred = read_csv(spark, path, header=False)
+    inferred = read_csv(spark, path, header=False, multi_line=False)
     if header:
         names = header[0][0].split(",")
-        if len(names) == len(inferred.columns):
-            inferred = inferred.toDF(*names)
+        if len(names) != len(inferred.columns):
+            raise ValueError(f"the header names {len(names)} columns, the lines hold {len(inferred.columns)}")
+        inferred = inferred.toDF(*names)
     return inferred
 
 
 def _stream_loan_file_lines(spark: SparkSession, data_dir: str, root: str) -> None:
     streams.run_loan_file_stream(
-        spark, data_dir, f"{root}/streams/loan_files/log", f"{root}/streams/loan_files/checkpoint",
-        file_pattern="loan_file_lines.parquet",
+        spark, f"{data_dir}/loan_file_lines.parquet*", f"{root}/streams/loan_files/log",
+        f"{root}/streams/loan_files/checkpoint",
     )
 
 

@@ -40,11 +40,5 @@ clean_repayments AS (
     FROM repayments_nonzero
 )
 SELECT p.loan_id, p.last_payment_amount, l.monthly_installment,
-    CASE
-            WHEN p.last_payment_amount < l.monthly_installment * 0.5 THEN 100
-            WHEN p.last_payment_amount >= l.monthly_installment * 0.5 AND p.last_payment_amount < l.monthly_installment THEN 100
-            WHEN p.last_payment_amount = l.monthly_installment THEN 500
-            WHEN p.last_payment_amount > l.monthly_installment AND p.last_payment_amount <= l.monthly_installment * 1.5 THEN 650
-            WHEN p.last_payment_amount > l.monthly_installment * 1.5 THEN 800
-            ELSE 0 END AS last_payment_pts
+    {{last_payment_points|p.last_payment_amount|l.monthly_installment|800|650|500|100}} AS last_payment_pts
 FROM clean_repayments p JOIN clean_loans l ON l.loan_id = p.loan_id

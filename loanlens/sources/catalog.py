@@ -69,19 +69,6 @@ def switch_tables(spark: SparkSession, database: str, paths: dict[str, str]) ->
         point_table_at(spark, database, name, path)
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], database: str, root: str) -> dict[str, str]:
-    """Write every table to a new version folder, then switch the catalog to it.
-
-    All tables are written before any catalog entry changes, so a failed run
-    leaves every published table on its previous version.
-    """
-    version = new_version()
-    paths = {name: f"{root}/{name}/{version}" for name in tables}
-    write_concurrently(tables, paths)
-    switch_tables(spark, database, paths)
-    return paths
-
-
 def create_view(spark: SparkSession, database: str, view: str, sql_body: str) -> None:
     """Create or replace a permanent view over catalog tables."""
     spark.sql(f"CREATE OR REPLACE VIEW {quote_name(database)}.{quote_name(view)} AS {sql_body}")

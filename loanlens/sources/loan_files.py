@@ -19,7 +19,6 @@ code generation on the executors:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,20 +105,16 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_to(lines: DataFrame, rows_path: str, quarantine_path: str) -> DataFrame:
-    """Parse the latest deliveries once, write good rows and quarantined lines, return the rows.
+    """Parse the latest deliveries, write good rows and quarantined lines, return the rows.
 
-    Both outputs come from one parse: the parsed lines are persisted (memory,
-    spilling to disk; a lost partition is recomputed from its lineage) for the
-    two concurrent writes, then released.
+    Each output is one pass over the lines; nothing is kept on the executors,
+    so a lost one costs only its running tasks.
     """
-    parsed = parse_lines(latest_deliveries(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_concurrently([
-            lambda: write_parquet(typed_rows(parsed), rows_path),
-            lambda: write_parquet(malformed_rows(parsed), quarantine_path),
-        ])
-    finally:
-        parsed.unpersist()
+    parsed = parse_lines(latest_deliveries(lines))
+    run_concurrently([
+        lambda: write_parquet(typed_rows(parsed), rows_path),
+        lambda: write_parquet(malformed_rows(parsed), quarantine_path),
+    ])
     return lines.sparkSession.read.parquet(rows_path)
 
 

@@ -9,6 +9,7 @@ life: ``raw/``, ``cleaned/``, ``bad/``, ``processed/``, ``published/``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -42,9 +43,10 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def dataset_tag(data_dir: str) -> str:
-    """A folder- and identifier-safe name for an input folder."""
-    base = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return re.sub(r"[^A-Za-z0-9_]", "_", base)
+    """A folder- and identifier-safe name for an input folder, different for every path."""
+    path = data_dir.rstrip("/")
+    base = re.sub(r"[^A-Za-z0-9_]", "_", os.path.basename(path) or "data")
+    return f"{base}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
 def job_root(spark: SparkSession, data_dir: str) -> str:
@@ -63,9 +65,13 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     df.write.mode("overwrite").options(**options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True) -> DataFrame:
-    """Read CSV written with ``CSV_OPTIONS``: typed by position when a schema is given, else inferred."""
-    options = dict(CSV_OPTIONS, header="true" if header else "false")
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
+             multi_line: bool = True) -> DataFrame:
+    """Read CSV written with ``CSV_OPTIONS``: typed by position when a schema is given, else inferred.
+
+    Without ``multi_line`` every line is a row of its own, whatever its quotes, and large files are split.
+    """
+    options = dict(CSV_OPTIONS, header=str(header).lower(), multiLine=str(multi_line).lower())
     reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema)

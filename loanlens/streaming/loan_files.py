@@ -40,18 +40,16 @@ def write_micro_batch(log_path: str):
 
 
 def run_loan_file_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                         file_pattern: str | None = None,
                          max_files_per_trigger: int | None = None) -> None:
-    """Process every file available in the folder ``source`` and stop.
+    """Process every file available at ``source`` and stop.
 
-    ``file_pattern`` limits the stream to matching file names in the folder.
+    ``source`` is a path, or a pattern that matches the table whether it is one
+    file or a folder of part files.
     Progress is kept in ``checkpoint``: a rerun picks up only files it has not
     processed yet, and a micro-batch cut short is replayed into the same log
     folder.
     """
     reader = spark.readStream.schema(LOAN_FILE_LINES_DDL)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)

@@ -69,7 +69,8 @@ def test_publish_then_snapshot_is_idempotent(spark, tiny_dir, scratch_dir):
     location = jobs.current_location(spark, database, jobs.SNAPSHOT_TABLE)
     again = jobs.refresh_snapshot(spark, database, scratch_dir, "2019-12-31 00:00:00")
     assert rows_of(again) == first
-    assert jobs.current_location(spark, database, jobs.SNAPSHOT_TABLE) == location
+    assert jobs.current_location(spark, database, jobs.SNAPSHOT_TABLE) != location
+    assert rows_of(spark.read.parquet(location)) == first  # the old snapshot is untouched
     assert snap.where(F.col("as_of").isNull()).count() == 0
     # Republishing moves every table to a new version; the old one stays readable.
     old = jobs.current_location(spark, database, "loans")
@@ -88,3 +89,22 @@ def test_scoring_job_reads_published_tables(spark, tiny_dir, scratch_dir):
     assert rows_of(stored) == rows_of(LoanData.load(spark, tiny_dir).scores())
     view = jobs.create_consolidated_view(spark, database)
     assert view.count() == view.select("loan_id").distinct().count()
+
+
+def test_refresh_follows_the_tables_of_its_own_folder(spark, tiny_dir, scratch_dir):
+    from loanlens.plans import queries
+
+    def lay_out(folder, loans):
+        loans.write.mode("overwrite").parquet(f"{folder}/loan_records.parquet")
+        spark.read.parquet(f"{tiny_dir}/member_exclusions.parquet").write.mode("overwrite").parquet(
+            f"{folder}/member_exclusions.parquet")
+
+    records = spark.read.parquet(f"{tiny_dir}/loan_records.parquet")
+    one, two = f"{scratch_dir}/one/loans", f"{scratch_dir}/two/loans"
+    lay_out(one, records)
+    lay_out(two, records.where("grade = 'A'"))
+    whole = queries.refresh_snapshot(spark, one).count()
+    part = queries.refresh_snapshot(spark, two).count()
+    assert 0 < part < whole
+    lay_out(one, records.where("grade = 'A'"))
+    assert queries.refresh_snapshot(spark, one).count() == part

@@ -10,9 +10,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.plans import queries
+from loanlens.schemas import RAW_LOAN_COLUMNS
 from loanlens.sources import loan_files
 from loanlens.sources.tables import read_loan_file_lines
-from loanlens.schemas import RAW_LOAN_COLUMNS
 
 FIELDS = len(RAW_LOAN_COLUMNS)
 
@@ -132,4 +133,9 @@ def test_parser_stays_in_builtin_expressions(spark, small_dir):
     good, _ = loan_files.ingest(read_loan_file_lines(spark, small_dir))
     plan = good._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert good.where(F.col("id").isNull()).count() >= 0
+
+
+def test_first_read_names_columns_by_the_header(spark, tiny_dir):
+    inferred = queries.infer_loan_file_schema(spark, tiny_dir)
+    assert inferred.columns == [name for name, _ in RAW_LOAN_COLUMNS]
+    assert dict(inferred.dtypes)["last_pymnt_d"] == "string"

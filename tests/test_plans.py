@@ -7,7 +7,7 @@ import pytest
 from loanlens.plans import queries
 
 PLAN_CHECKED = [
-    "score_components", "score_custom_policy", "policy_grade_changes", "exclusion_impact",
+    "score_components", "policy_grade_changes", "exclusion_impact",
     "duplicate_loan_ids", "clean_customers", "cleaning_row_counts", "top_borrowers_by_funded",
     "consolidated_view", "funded_rollup_state_grade", "delinquent_members", "credit_limit_points",
 ]
@@ -28,7 +28,6 @@ def test_no_python_and_no_cartesian(spark, small_dir, name):
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     df = queries.delinquent_members(spark, small_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<" in plan or "ReadSchema" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "emp_title" in scan  # the key's attributes are read
     assert "desc" not in scan.split("ReadSchema")[1]  # the long free text is never read

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from loanlens.plans import queries
 from loanlens.sources import loan_files
 from loanlens.sources.tables import read_loan_file_lines
 from loanlens.streaming import loan_files as streams
@@ -65,3 +67,15 @@ def test_delivery_counts_follow_current_rows(spark, small_dir, scratch_dir):
     counts = streams.delivery_counts(spark, log).collect()
     assert sum(r.good_lines for r in counts) == streams.current_rows(spark, log).count()
     assert sum(r.files for r in counts) == lines.select("file_name").distinct().count()
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_reads_the_whole_table(spark, small_dir, scratch_dir, files):
+    folder = os.path.join(scratch_dir, f"parts{files}")
+    lines = read_loan_file_lines(spark, small_dir)
+    lines.repartition(files).write.parquet(f"{folder}/loan_file_lines.parquet")
+    streamed = queries.stream_loan_files(spark, folder)
+    expected = queries.ingest_loan_files(spark, folder).select("id", "loan_amnt", "loan_status")
+    assert streamed.count() > 0
+    assert rows_of(streamed.select("id", "loan_amnt", "loan_status")) == rows_of(expected)
+    assert sum(r.good_lines for r in queries.stream_delivery_counts(spark, folder).collect()) == streamed.count()
