@@ -14,6 +14,7 @@ from loanlens.llm import (
     packing,
     personal_data,
     quality,
+    repeats,
     sharding,
     simhash,
     toxicity,
@@ -106,3 +107,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     found = quality.score(read(spark, data_dir, "documents"), labels)
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "text_score", "metadata_score", "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without strings of 200 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(read(spark, data_dir, "documents"), length=200)
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
