@@ -133,7 +133,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` without the contaminated rows; see ``contamination`` for the rule."""
+    """``documents`` without the contaminated rows; see ``contamination`` for the rule.
+
+    A column named ``_row`` is replaced and left out.
+    """
     numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     judged = contamination(numbered, benchmark, window, percent, "_row", text)
     rejected = judged.where("contaminated").select(F.col("doc_id").alias("_row"))

@@ -149,7 +149,7 @@ def keep_one(documents: DataFrame, shingle: int = 4, max_bits: int = 4, doc_id:
 
     Only fingerprints and row numbers are exchanged; the chosen rows are then picked
     from the documents by number. Documents with null ids are kept if their group has
-    no other.
+    no other. A column named ``_row`` is replaced and left out.
     """
     numbered = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     rows = numbered.select(F.struct(F.col(doc_id).isNull().alias("n"), F.col(doc_id).alias("i"), "_row").alias("k"), text)
