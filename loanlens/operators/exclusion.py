@@ -36,15 +36,6 @@ def repeated_members(*tables: DataFrame) -> DataFrame:
     return counts.where(most > 1).select("member_id")
 
 
-# A key with more rows than this is split off and removed by a broadcast anti
-# join before any shuffle by borrower key, so no task receives a hot key.
-HEAVY_ROWS = 100_000
-# At most this many of the heaviest keys are broadcast (64-character keys:
-# well under a megabyte). Keys beyond the cap still go through the regular
-# anti join, so the result is the same either way.
-MAX_HEAVY_KEYS = 10_000
-
-
 def key_counts(table: DataFrame) -> DataFrame:
     """Rows per borrower key, counted with map-side partial aggregation."""
     return table.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
@@ -52,26 +43,16 @@ def key_counts(table: DataFrame) -> DataFrame:
     )
 
 
-def heavy_keys(counts: DataFrame, min_rows: int = HEAVY_ROWS, limit: int = MAX_HEAVY_KEYS) -> DataFrame:
-    """The keys holding more than ``min_rows`` rows, heaviest first, at most ``limit``.
-
-    At most (all rows / ``min_rows``) keys can qualify, and the ordered limit
-    caps the list, so its size has a fixed bound and it can be broadcast.
-    """
-    return (
-        counts.where(F.col("rows") > min_rows)
-        .orderBy(F.col("rows").desc(), F.col("member_id"))
-        .limit(limit)
-        .select("member_id")
-    )
-
-
-def drop_heavy(table: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Remove rows of heavy keys with a broadcast anti join (no shuffle of ``table``).
+def single_rows(table: DataFrame) -> DataFrame:
+    """The rows whose borrower key occurs once in ``table``, which has a key on every row.
 
-    The list is bounded by ``heavy_keys``, which is what makes the broadcast safe.
+    One aggregate counts the rows of a key and carries its values. It is combined
+    before the shuffle, so a key holding a third of all rows moves one row per task.
     """
-    return table.join(F.broadcast(heavy), on="member_id", how="left_anti")
+    others = [name for name in table.columns if name != "member_id"]
+    counted = table.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("_rows"), *(F.any_value(F.col(name)).alias(name) for name in others))
+    return counted.where(F.col("_rows") == 1).select(*table.columns)
 
 
 def listed_members(member_exclusions: DataFrame) -> DataFrame:
@@ -103,11 +84,11 @@ def exclude(table: DataFrame, excluded: DataFrame) -> DataFrame:
 
 def dedupe_members(customers: DataFrame, delinquencies: DataFrame, details: DataFrame,
                    excluded: DataFrame) -> dict[str, DataFrame]:
-    """The one-row-per-borrower tables: each input without excluded keys."""
+    """The one-row-per-borrower tables: each input without repeated and excluded keys."""
     return {
-        "customers_new": exclude(customers, excluded),
-        "delinquencies_new": exclude(delinquencies, excluded),
-        "record_details_new": exclude(details, excluded),
+        "customers_new": exclude(single_rows(customers), excluded),
+        "delinquencies_new": exclude(single_rows(delinquencies), excluded),
+        "record_details_new": exclude(single_rows(details), excluded),
     }
 
 

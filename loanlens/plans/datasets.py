@@ -31,17 +31,14 @@ class LoanData:
     """Every table derived from a raw extract and a caller's exclusion list."""
 
     def __init__(self, raw: DataFrame, member_exclusions: DataFrame | None = None,
-                 as_of=DEFAULT_AS_OF, heavy_rows: int = exclusion.HEAVY_ROWS):
+                 as_of=DEFAULT_AS_OF):
         self.raw = raw
         self._member_exclusions = member_exclusions
         self.as_of = as_of
-        self.heavy_rows = heavy_rows
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-             heavy_rows: int = exclusion.HEAVY_ROWS) -> LoanData:
-        return cls(read_loan_records(spark, data_dir), read_member_exclusions(spark, data_dir), as_of,
-                   heavy_rows)
+    def load(cls, spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> LoanData:
+        return cls(read_loan_records(spark, data_dir), read_member_exclusions(spark, data_dir), as_of)
 
     @property
     def spark(self) -> SparkSession:
@@ -105,16 +102,6 @@ class LoanData:
         """Raw rows per borrower key (record details hold one row per raw row)."""
         return exclusion.key_counts(self.details)
 
-    @cached_property
-    def heavy(self) -> DataFrame:
-        """The hottest borrower keys. Each has many raw rows, so each is repeated
-        and excluded; removing their rows early changes no result."""
-        return exclusion.heavy_keys(self.key_counts, self.heavy_rows)
-
-    def light(self, table: DataFrame) -> DataFrame:
-        """``table`` without the rows of the hottest keys, before any shuffle by key."""
-        return exclusion.drop_heavy(table, self.heavy)
-
     @cached_property
     def repeated(self) -> DataFrame:
         """Keys on more than one row of cleaned customers, delinquencies or record details.
@@ -138,9 +125,9 @@ class LoanData:
 
     @cached_property
     def kept_rows(self) -> DataFrame:
-        """The raw row of every borrower that survives the exclusion list (see
-        ``kept_listings``: each such borrower has exactly one raw row)."""
-        return exclusion.exclude(self.light(self.keyed), self.excluded_keys)
+        """The raw row of every borrower that survives the exclusion list: keys on one
+        raw row only, without those the caller lists."""
+        return exclusion.exclude(exclusion.single_rows(self.keyed), exclusion.listed_members(self.member_exclusions))
 
     @cached_property
     def deduped(self) -> dict[str, DataFrame]:
@@ -166,8 +153,7 @@ class LoanData:
     def joined_deduped(self) -> dict[str, DataFrame]:
         """The same tables made by anti joins of the cleaned tables with the list."""
         return exclusion.dedupe_members(
-            self.light(self.customers), self.light(self.delinquencies), self.light(self.details),
-            self.excluded_keys,
+            self.customers, self.delinquencies, self.details, self.excluded_keys,
         )
 
     # --- scoring -------------------------------------------------------------
@@ -182,8 +168,7 @@ class LoanData:
         ``member_id`` that would match them reduce to row filters here. Only
         complete loans are kept, as loan cleaning keeps only those.
         """
-        complete = cleaning.loans_complete(self.keyed)
-        return exclusion.exclude(self.light(complete), self.excluded_keys)
+        return cleaning.loans_complete(self.kept_rows)
 
     def _listing_inputs(self, listings: DataFrame, with_customer: bool) -> DataFrame:
         columns = [
@@ -260,8 +245,8 @@ class LoanData:
         """The same inputs assembled by joining the cleaned tables on the borrower key,
         as ``scoring.scoring_inputs`` does for tables of any origin."""
         return scoring.scoring_inputs(
-            self.light(self.loans), self.repayments, self.light(self.delinquencies),
-            self.light(self.details), self.light(self.customers), self.excluded_keys,
+            exclusion.single_rows(self.loans), self.repayments, self.delinquencies,
+            self.details, self.customers, self.excluded_keys,
         )
 
     def scores(self, policy: ScorePolicy = CODED_POLICY) -> DataFrame:

@@ -39,7 +39,6 @@ PUBLISHED_TABLES = [
     "loans_defaulters_detail_rec_enq_new",
 ]
 EXCLUSION_TABLE = "excluded_members"
-HEAVY_TABLE = "heavy_members"
 CONSOLIDATED_VIEW = "consolidated_loans"
 SNAPSHOT_TABLE = "consolidated_loans_snapshot"
 
@@ -121,7 +120,7 @@ def dedupe_members(data: LoanData, root: str) -> DataFrame:
     write_parquet(data.excluded, list_path)
     excluded = spark.read.parquet(list_path)
     frames = exclusion.dedupe_members(
-        data.light(data.customers), data.light(data.delinquencies), data.light(data.details), excluded
+        data.customers, data.delinquencies, data.details, excluded
     )
     paths = {name: f"{root}/cleaned/{name}" for name in frames}
     write_tables(frames, paths)
@@ -154,19 +153,18 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     permanent catalog tables; report the row count of each of the eight tables.
 
     The work runs in two waves of concurrent writes. The first writes the five
-    cleaned tables, the exclusion list and the hottest keys (a bounded list,
-    see ``exclusion.heavy_keys``), each computed once from the raw extract.
-    The second makes the three one-row-per-borrower tables from the stored
-    tables and lists, so no step recomputes another's plan and a failure
-    repeats only the wave it hit. Only when both waves are written does the
-    catalog switch to the new versions.
+    cleaned tables and the exclusion list, each computed once from the raw
+    extract. The second makes the three one-row-per-borrower tables from the
+    stored tables and list, so no step recomputes another's plan and a failure
+    repeats only the wave it hit. Only when both waves are written do all
+    names switch to the new run, together.
     """
     spark = data.spark
     version = catalog.new_version()
     base = f"{root}/published"
 
     def path(name: str) -> str:
-        return f"{base}/{name}/{version}"
+        return f"{base}/{name}/run={version}"
 
     first = {
         "customers": data.customers,
@@ -175,35 +173,31 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
         "loans_defaulters_delinq": data.delinquencies,
         "loans_defaulters_detail_rec_enq": data.details,
         EXCLUSION_TABLE: data.excluded,
-        HEAVY_TABLE: data.heavy,
     }
     catalog.write_concurrently(first, {name: path(name) for name in first})
     stored = {name: spark.read.schema(df.schema).parquet(path(name)) for name, df in first.items()}
-    excluded = stored[EXCLUSION_TABLE]
-    heavy = stored[HEAVY_TABLE]
-    details = stored["loans_defaulters_detail_rec_enq"]
-
-    def kept(table: DataFrame) -> DataFrame:
-        return exclusion.exclude(exclusion.drop_heavy(table, heavy), excluded)
-
+    deduped = exclusion.dedupe_members(
+        stored["customers"], stored["loans_defaulters_delinq"], stored["loans_defaulters_detail_rec_enq"],
+        stored[EXCLUSION_TABLE],
+    )
     second = {
-        "customers_new": kept(stored["customers"]),
-        "loans_defaulters_delinq_new": kept(stored["loans_defaulters_delinq"]),
-        "loans_defaulters_detail_rec_enq_new": kept(details),
+        "customers_new": deduped["customers_new"],
+        "loans_defaulters_delinq_new": deduped["delinquencies_new"],
+        "loans_defaulters_detail_rec_enq_new": deduped["record_details_new"],
     }
     catalog.write_concurrently(second, {name: path(name) for name in second})
 
     names = [*first, *second]
-    catalog.switch_tables(spark, database, {name: path(name) for name in names})
-    return catalog.table_row_counts(spark, database, PUBLISHED_TABLES)
+    catalog.switch_run(spark, database, base, version, {name: path(name) for name in names})
+    return catalog.table_row_counts(spark, database, PUBLISHED_TABLES, version)
 
 
 def consolidated_view_sql(database: str) -> str:
     """The consolidated view over published tables: one row per kept cleaned loan.
 
-    Loans of the hottest keys go first, through a broadcast anti join with the
-    bounded heavy-key table, so the anti join with the full exclusion list and
-    the joins by borrower key see no hot key.
+    A kept borrower has one loan. Grouping loans by borrower first, and keeping
+    groups of one, combines a hot key before the shuffle, so the joins by
+    borrower key see none.
     """
     db = catalog.quote_name(database)
     return f"""
@@ -212,9 +206,11 @@ def consolidated_view_sql(database: str) -> str:
                c.annual_income, c.address_state, c.grade, c.sub_grade,
                d.delinq_2yrs, e.pub_rec, e.inq_last_6mths
         FROM (
-            SELECT /*+ BROADCAST(h) */ loans.*
-            FROM {db}.loans loans
-            LEFT ANTI JOIN {db}.{HEAVY_TABLE} h ON loans.member_id = h.member_id
+            SELECT member_id, any_value(loan_id) AS loan_id, any_value(funded_amount) AS funded_amount,
+                   any_value(loan_status) AS loan_status, any_value(loan_purpose) AS loan_purpose
+            FROM {db}.loans
+            GROUP BY member_id
+            HAVING count(*) = 1
         ) l
         LEFT ANTI JOIN {db}.{EXCLUSION_TABLE} x ON l.member_id = x.member_id
         LEFT JOIN {db}.loans_repayments r ON l.loan_id = r.loan_id
@@ -259,17 +255,19 @@ def current_location(spark: SparkSession, database: str, table: str) -> str | No
 def score_loans(spark: SparkSession, database: str, root: str, policy: ScorePolicy | None = None) -> DataFrame:
     """Score borrowers from the published tables and write the processed scores.
 
-    Reads the published cleaned tables and the published exclusion list, so
-    the scoring job depends only on what the cleaning jobs stored.
+    Reads the published cleaned tables and the published exclusion list, all of
+    one run, so the scoring job depends only on what the cleaning jobs stored.
     """
     policy = policy or CODED_POLICY
-    db = database
-    loans = exclusion.drop_heavy(spark.table(f"{db}.loans"), spark.table(f"{db}.{HEAVY_TABLE}"))
+    run = catalog.current_run(spark, database)
+
+    def published(name: str) -> DataFrame:
+        return catalog.table_of_run(spark, database, name, run)
+
     inputs = scoring_inputs(
-        loans, spark.table(f"{db}.loans_repayments"),
-        spark.table(f"{db}.loans_defaulters_delinq_new"),
-        spark.table(f"{db}.loans_defaulters_detail_rec_enq_new"),
-        spark.table(f"{db}.customers_new"), spark.table(f"{db}.{EXCLUSION_TABLE}"),
+        exclusion.single_rows(published("loans")), published("loans_repayments"),
+        published("loans_defaulters_delinq_new"), published("loans_defaulters_detail_rec_enq_new"),
+        published("customers_new"), published(EXCLUSION_TABLE),
     )
     scores = score_members(inputs, policy)
     path = f"{root}/processed/loan_score_{policy.policy_name}"

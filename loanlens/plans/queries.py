@@ -175,7 +175,7 @@ def dedupe_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment points per repayment joined to a kept borrower's loan."""
     data = _data(spark, data_dir)
-    return scoring.join_payment_history(data.repayments, data.light(data.loans), data.excluded_keys)
+    return scoring.join_payment_history(data.repayments, exclusion.single_rows(data.loans), data.excluded_keys)
 
 
 def join_default_history(spark: SparkSession, data_dir: str) -> DataFrame:

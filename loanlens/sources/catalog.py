@@ -1,10 +1,11 @@
 """Publishing tables and views in the session catalog.
 
-Published data is never rewritten in place. Every publish writes each table
-to a new version folder and only then points the catalog entry at it, so a
-reader sees either the previous complete version or the new complete one,
-never a mix. Earlier version folders are left for readers still using them;
-removing old versions is a retention task outside these jobs.
+Published data is never rewritten in place. Each published name is a view on a
+table partitioned by run, and shows the run that the one-row table
+``current_run`` names. A publish writes all its tables as partitions of a new run
+and then moves ``current_run``, one change that switches every name together:
+readers see the previous run or the new one, never a mix. Earlier runs are left
+for readers still using them; removing them is a retention task outside these jobs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CURRENT_RUN = "current_run"
+RUNS = "_runs"
 
 
 def quote_name(name: str) -> str:
@@ -62,11 +67,38 @@ def write_concurrently(frames: dict[str, DataFrame], paths: dict[str, str], mode
             future.result()
 
 
-def switch_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> None:
-    """Point every named catalog table at its new folder."""
+def switch_run(spark: SparkSession, database: str, root: str, run: str, paths: dict[str, str]) -> None:
+    """Publish the tables stored at ``paths`` under their names, all at once, as ``run``.
+
+    Until ``current_run`` moves, every name shows the previous run. The views are
+    made after the first move, so that no name ever shows an empty table.
+    """
     ensure_database(spark, database)
+    db = quote_name(database)
+    columns = {name: spark.read.parquet(path).schema for name, path in paths.items()}
     for name, path in paths.items():
-        point_table_at(spark, database, name, path)
+        runs = f"{db}.{quote_name(name + RUNS)}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} ({columns[name].toDDL()}, run STRING) "
+                  f"USING parquet PARTITIONED BY (run) LOCATION '{root}/{name}'")
+        spark.sql(f"ALTER TABLE {runs} ADD PARTITION (run = '{run}') LOCATION '{path}'")
+    marker = f"{root}/{CURRENT_RUN}/{run}"
+    spark.range(1).select(F.lit(run).alias("run")).write.parquet(marker)
+    point_table_at(spark, database, CURRENT_RUN, marker)
+    for name in paths:
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            shown = ", ".join(f"`{column}`" for column in columns[name].names)
+            create_view(spark, database, name, f"SELECT {shown} FROM {db}.{quote_name(name + RUNS)} "
+                                               f"WHERE run = (SELECT max(run) FROM {db}.{CURRENT_RUN})")
+
+
+def current_run(spark: SparkSession, database: str) -> str:
+    """The run that the published names show."""
+    return spark.table(f"{database}.{CURRENT_RUN}").first()["run"]
+
+
+def table_of_run(spark: SparkSession, database: str, name: str, run: str) -> DataFrame:
+    """A published table as of ``run``, for jobs that read several tables one after another."""
+    return spark.table(f"{database}.{name}{RUNS}").where(F.col("run") == run).drop("run")
 
 
 def create_view(spark: SparkSession, database: str, view: str, sql_body: str) -> None:
@@ -74,13 +106,11 @@ def create_view(spark: SparkSession, database: str, view: str, sql_body: str) ->
     spark.sql(f"CREATE OR REPLACE VIEW {quote_name(database)}.{quote_name(view)} AS {sql_body}")
 
 
-def table_row_counts(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
-    """(table_name, row_count) of published tables, read back from the catalog."""
+def table_row_counts(spark: SparkSession, database: str, names: list[str], run: str) -> DataFrame:
+    """(table_name, row_count) of the tables published as ``run``, read back from the catalog."""
     result = None
     for name in names:
-        part = spark.sql(
-            f"SELECT '{name}' AS table_name, count(*) AS row_count "
-            f"FROM {quote_name(database)}.{quote_name(name)}"
-        )
+        part = table_of_run(spark, database, name, run).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
         result = part if result is None else result.unionByName(part)
     return result

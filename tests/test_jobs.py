@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import entities
 from loanlens.plans import jobs
 from loanlens.plans.datasets import LoanData
+from loanlens.sources import catalog
 from loanlens.sources.storage import read_csv, write_single_csv
 from tests.helpers import rows_of
 
@@ -72,19 +74,54 @@ def test_publish_then_snapshot_is_idempotent(spark, tiny_dir, scratch_dir):
     assert jobs.current_location(spark, database, jobs.SNAPSHOT_TABLE) != location
     assert rows_of(spark.read.parquet(location)) == first  # the old snapshot is untouched
     assert snap.where(F.col("as_of").isNull()).count() == 0
-    # Republishing moves every table to a new version; the old one stays readable.
-    old = jobs.current_location(spark, database, "loans")
+    # Republishing moves every table to a new run; the old one stays readable.
+    old = catalog.current_run(spark, database)
     jobs.publish_tables(data, database, scratch_dir)
-    assert jobs.current_location(spark, database, "loans") != old
-    assert spark.read.parquet(old).count() == counts["loans"]
+    assert catalog.current_run(spark, database) != old
+    assert catalog.table_of_run(spark, database, "loans", old).count() == counts["loans"]
+
+
+def test_published_names_switch_together(spark, tiny_dir, scratch_dir, monkeypatch):
+    database = "loans_switch_test"
+    names = [*jobs.PUBLISHED_TABLES, jobs.EXCLUSION_TABLE]
+    whole = LoanData.load(spark, tiny_dir)
+    part = LoanData(whole.raw.where("grade = 'A'"), whole.member_exclusions)
+
+    def shown():
+        return {name: spark.table(f"{database}.{name}").count() for name in names}
+
+    jobs.publish_tables(whole, database, scratch_dir)
+    before = shown()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(catalog, "point_table_at", stop)
+        with pytest.raises(InterruptedError):
+            jobs.publish_tables(part, database, scratch_dir)
+    assert shown() == before
+    reported = {r.table_name: r.row_count for r in jobs.publish_tables(part, database, scratch_dir).collect()}
+    after = shown()
+    assert 0 < after["loans"] < before["loans"]
+    assert {name: after[name] for name in reported} == reported
+
+
+def test_published_names_read_only_the_current_run(spark, tiny_dir, scratch_dir):
+    database = "loans_pruning_test"
+    data = LoanData.load(spark, tiny_dir)
+    for _ in range(2):
+        jobs.publish_tables(data, database, scratch_dir)
+    files = spark.table(f"{database}.loans").select(F.input_file_name().alias("file")).distinct().collect()
+    assert files and all(catalog.current_run(spark, database) in row.file for row in files)
+    plan = spark.table(f"{database}.loans")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run" in plan
 
 
 def test_scoring_job_reads_published_tables(spark, tiny_dir, scratch_dir):
-    # A low threshold makes the hot-key table non-empty on the small sample.
-    data = LoanData.load(spark, tiny_dir, heavy_rows=5)
+    data = LoanData.load(spark, tiny_dir)
     database = "loans_scoring_test"
     jobs.publish_tables(data, database, scratch_dir)
-    assert spark.table(f"{database}.{jobs.HEAVY_TABLE}").count() > 0
     stored = jobs.score_loans(spark, database, scratch_dir)
     assert rows_of(stored) == rows_of(LoanData.load(spark, tiny_dir).scores())
     view = jobs.create_consolidated_view(spark, database)

@@ -33,18 +33,15 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "desc" not in scan.split("ReadSchema")[1]  # the long free text is never read
 
 
-def test_hot_keys_are_split_off_without_changing_results(spark, small_dir):
-    from loanlens.plans.datasets import LoanData
-    from tests.helpers import rows_of
-
-    plain = LoanData.load(spark, small_dir)
-    split = LoanData.load(spark, small_dir, heavy_rows=20)
-    assert split.heavy.count() > 0
-    assert rows_of(split.scores()) == rows_of(plain.scores())
-    for name in ("customers_new", "delinquencies_new", "record_details_new"):
-        assert rows_of(split.deduped[name]) == rows_of(plain.deduped[name])
-    plan = executed_plan(split.scores())
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+def test_rows_of_repeated_keys_are_combined_before_the_shuffle(spark):
+    from loanlens.operators.exclusion import single_rows
+
+    table = spark.range(0, 1000, 1, 4).selectExpr("if(id < 990, 'hot', concat('k', id)) AS member_id", "id", "null AS none")
+    kept = single_rows(table)
+    assert kept.columns == table.columns
+    assert sorted((r.member_id, r.id) for r in kept.collect()) == [(f"k{i}", i) for i in range(990, 1000)]
+    plan = executed_plan(kept)
+    assert "partial_count" in plan and plan.count("Exchange") >= 1
 
 
 @pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
