@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.points import CODED_POLICY, DOCUMENTED_POLICY, ScorePolicy
-from loanlens.functions.values import is_charged_off, issue_year
-from loanlens.operators import scoring
+from loanlens.functions.values import has_values, is_charged_off, issue_year, money
+from loanlens.operators import cleaning, scoring
 from loanlens.operators.exclusion import exclude
 from loanlens.schemas import RAW_LOAN_NAMES, TOTAL
 
@@ -51,6 +51,77 @@ def policy_grade_changes(inputs: DataFrame, before: ScorePolicy = CODED_POLICY,
     return graded.groupBy("coded_grade", "documented_grade").agg(F.count_distinct("member_id").alias("members"))
 
 
+def lowest_scores(scores: DataFrame) -> DataFrame:
+    """One row per borrower: the lowest known score with its grade."""
+    lowest = F.min(F.struct(F.col("loan_score").isNull(), "loan_score", "loan_final_grade"))
+    return scores.groupBy("member_id").agg(lowest.alias("lowest")).select(
+        "member_id", "lowest.loan_score", "lowest.loan_final_grade")
+
+
+def score_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How each borrower's grade moved between two score runs.
+
+    ``change`` is entered or left when only one run has the borrower, unknown
+    when a grade is NULL, else same, better (nearer to A) or worse.
+    """
+    def side(scores: DataFrame, name: str) -> DataFrame:
+        return lowest_scores(scores).select(
+            "member_id", F.col("loan_score").alias(f"{name}_score"),
+            F.col("loan_final_grade").alias(f"{name}_grade"), F.lit(True).alias(f"in_{name}"))
+
+    before, after = F.col("earlier_grade"), F.col("later_grade")
+    change = (
+        F.when(F.col("in_earlier").isNull(), "entered").when(F.col("in_later").isNull(), "left")
+        .when(before.isNull() | after.isNull(), "unknown").when(before == after, "same")
+        .when(after < before, "better").otherwise("worse")
+    )
+    return side(earlier, "earlier").join(side(later, "later"), on="member_id", how="full").select(
+        "member_id", "earlier_score", "later_score", "earlier_grade", "later_grade", change.alias("change"))
+
+
+def score_backtest(scored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per final grade, borrowers whose loan was open when scored and how many were charged off in the end.
+
+    ``scored`` has each borrower's loan ``id`` and its status then; ``latest``
+    the latest update of each loan. A loan without an update kept its status.
+    """
+    status = F.coalesce(F.lower("loan_status"), F.lit(""))
+    still_open = scored.where(~status.contains("fully paid") & ~status.contains("charged off"))
+    final = latest.select(F.col("loan_id").alias("id"), F.col("loan_status").alias("final_status"),
+                          F.lit(True).alias("updated"))
+    outcome = F.when(F.col("updated"), is_charged_off("final_status")).otherwise(is_charged_off("loan_status"))
+    per_member = still_open.join(final, on="id", how="left").groupBy("loan_final_grade", "member_id").agg(
+        F.bool_or(outcome).alias("charged_off"))
+    return per_member.groupBy("loan_final_grade").agg(
+        F.count(F.lit(1)).alias("members"), F.count_if("charged_off").alias("charged_off"),
+    ).withColumn("charge_off_rate", (F.col("charged_off") / F.col("members")).cast("double"))
+
+
+def unscored_members(keyed: DataFrame, repayments: DataFrame, listed: DataFrame) -> DataFrame:
+    """Borrowers without a score and the first reason why.
+
+    A borrower on one raw row has a row in a cleaned table exactly when that raw
+    row passes the table's filter, so one aggregate per borrower answers all but
+    two reasons: the caller's list and the payments, which are looked up.
+    """
+    per_member = keyed.select(
+        "member_id", "id", money("annual_inc").isNotNull().alias("has_income"),
+        has_values(keyed, cleaning.LOAN_REQUIRED).alias("complete"), cleaning.is_delinquent().alias("delinquent"),
+    ).groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *(F.any_value(name).alias(name) for name in ("id", "has_income", "complete", "delinquent")),
+    )
+    on_list = listed.select("member_id").distinct().withColumn("listed", F.lit(True))
+    paid = repayments.select(F.col("loan_id").alias("id")).distinct().withColumn("paid", F.lit(True))
+    reason = (
+        F.when(F.col("listed"), "listed").when(F.col("rows") > 1, "repeated")
+        .when(~F.col("has_income"), "no_income").when(~F.col("complete"), "incomplete_loan")
+        .when(F.col("paid").isNull(), "no_payment").when(~F.col("delinquent"), "no_delinquency")
+    )
+    found = per_member.join(on_list, on="member_id", how="left").join(paid, on="id", how="left")
+    return found.select("member_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def exclusion_impact_from_counts(per_key: DataFrame, excluded: DataFrame, tables: list[str]) -> DataFrame:
     """Rows before and after removing listed borrowers, and borrowers removed, for each of ``tables``.
 

@@ -192,17 +192,21 @@ class LoanData:
         payments = self.repayments.select(
             F.col("loan_id").alias("id"), "last_payment_amount", "total_payment_received"
         )
-        return rows.join(payments, on="id", how="inner").drop("id")
+        return rows.join(payments, on="id", how="inner")
 
     @cached_property
     def history_inputs(self) -> DataFrame:
         """Payment and credit-history rule inputs: kept borrowers with a delinquency record."""
-        return self._listing_inputs(self.kept_listings, with_customer=False)
+        return self._listing_inputs(self.kept_listings, with_customer=False).drop("id")
 
     @cached_property
     def scoring_inputs(self) -> DataFrame:
         """Every value the ten rules read: kept borrowers with a delinquency record and
         a cleaned customer row (one with a stated income)."""
+        return self._scored_inputs.drop("id")
+
+    @cached_property
+    def _scored_inputs(self) -> DataFrame:
         with_income = self.kept_listings.where(money("annual_inc").isNotNull())
         return self._listing_inputs(with_income, with_customer=True)
 
@@ -252,6 +256,10 @@ class LoanData:
     def scores(self, policy: ScorePolicy = CODED_POLICY) -> DataFrame:
         return scoring.score_members(self.scoring_inputs, policy)
 
+    def scored_listings(self, policy: ScorePolicy = CODED_POLICY) -> DataFrame:
+        """The scores with the ``id`` and ``loan_status`` of each borrower's one raw row."""
+        return scoring.score_members(self._scored_inputs, policy, keep=("member_id", "id", "loan_status"))
+
     def tables(self) -> dict[str, DataFrame]:
         """Every derived table by the name SQL users know it under."""
         deduped = self.deduped

@@ -1,7 +1,8 @@
 """Ready-to-run queries over a folder of input tables.
 
 Each function takes a session and the folder holding ``loan_records``,
-``loan_file_lines``, ``member_exclusions`` and ``score_policies`` (Parquet),
+``loan_file_lines``, ``loan_updates``, ``member_exclusions`` and
+``score_policies`` (Parquet),
 and returns a DataFrame. Queries that are whole jobs write their outputs
 under the session's job root (see ``loanlens.sources.storage``) before
 returning what they stored.
@@ -24,17 +25,20 @@ from loanlens.operators import (
     profiling,
     reports,
     scoring,
+    servicing,
 )
-from loanlens.plans import jobs
+from loanlens.plans import jobs, refresh
 from loanlens.plans.datasets import DEFAULT_AS_OF, LoanData
 from loanlens.sources import loan_files
 from loanlens.sources.storage import dataset_tag, job_root, read_csv
 from loanlens.sources.tables import (
     read_loan_file_lines,
     read_loan_records,
+    read_loan_updates,
     read_score_policies,
 )
 from loanlens.streaming import loan_files as streams
+from loanlens.streaming import loan_updates as update_streams
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
@@ -562,6 +566,51 @@ def stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.delivery_counts(spark, f"{root}/streams/loan_files/log")
 
 
+# --- daily refresh --------------------------------------------------------------
+
+def refresh_scores(spark: SparkSession, data_dir: str, as_of: str = "2020-02-01 00:00:00") -> DataFrame:
+    """Whole daily run: bring the extract up to date, rescore every borrower, keep the scores per as-of time."""
+    return refresh.refresh_scores(
+        refresh.Arrivals.load(spark, data_dir), database_for(data_dir), job_root(spark, data_dir), as_of)
+
+
+def score_drift(spark: SparkSession, data_dir: str, earlier: str = "2019-04-01 00:00:00",
+                later: str = "2019-10-01 00:00:00") -> DataFrame:
+    """Grade moves per borrower between the score runs of two as-of times."""
+    return reports.score_drift(refresh_scores(spark, data_dir, earlier), refresh_scores(spark, data_dir, later))
+
+
+def score_backtest(spark: SparkSession, data_dir: str, as_of: str = "2019-01-01 00:00:00") -> DataFrame:
+    """Open loans per final grade at scoring time, and the share charged off since."""
+    return refresh.score_backtest(refresh.Arrivals.load(spark, data_dir), job_root(spark, data_dir), as_of)
+
+
+def late_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of late and re-delivered files, with their borrower's grade with and without those files."""
+    return refresh.late_delivery_impact(refresh.Arrivals.load(spark, data_dir), job_root(spark, data_dir))
+
+
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans that move from each status to each other between month ends."""
+    return servicing.status_roll_rates(read_loan_updates(spark, data_dir))
+
+
+def stream_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the servicing updates through a checkpointed job; return every loan's current state."""
+    folder = f"{job_root(spark, data_dir)}/streams/loan_updates"
+    update_streams.run_loan_update_stream(
+        spark, f"{data_dir}/loan_updates.parquet*", f"{folder}/log", f"{folder}/checkpoint")
+    return update_streams.current_states(spark, f"{folder}/log").select(
+        "loan_id", "update_id", "updated_at", "loan_status", "total_pymnt", "total_rec_prncp", "total_rec_int",
+        "total_rec_late_fee", "last_pymnt_d", "last_pymnt_amnt", "next_pymnt_d")
+
+
+def unscored_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers who get no score, each with the first reason why."""
+    data = _data(spark, data_dir)
+    return reports.unscored_members(data.keyed, data.repayments, exclusion.listed_members(data.member_exclusions))
+
+
 # --- learned models -------------------------------------------------------------
 
 def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,11 @@ LOAN_FILE_LINES_DDL = (
 MEMBER_EXCLUSIONS_DDL = (
     "entry_id bigint, member_id string, reason string, listed_at timestamp_ntz"
 )
+LOAN_UPDATES_DDL = (
+    "update_id bigint, loan_id string, updated_at timestamp_ntz, loan_status string, "
+    "total_pymnt double, total_rec_prncp double, total_rec_int double, "
+    "total_rec_late_fee double, last_pymnt_d string, last_pymnt_amnt double, next_pymnt_d string"
+)
 SCORE_POLICIES_DDL = (
     "policy_name string, unacceptable int, very_bad int, bad int, good int, "
     "very_good int, excellent int, weight_payment decimal(5,2), "

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schemas import (
     LOAN_FILE_LINES_DDL,
+    LOAN_UPDATES_DDL,
     MEMBER_EXCLUSIONS_DDL,
     RAW_LOAN_DDL,
     SCORE_POLICIES_DDL,
@@ -29,6 +30,11 @@ def read_loan_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LOAN_FILE_LINES_DDL).parquet(table_path(data_dir, "loan_file_lines"))
 
 
+def read_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servicing updates: what became of open loans, one row per loan and moment."""
+    return spark.read.schema(LOAN_UPDATES_DDL).parquet(table_path(data_dir, "loan_updates"))
+
+
 def read_member_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caller's list of borrower keys to leave out of scoring."""
     return spark.read.schema(MEMBER_EXCLUSIONS_DDL).parquet(table_path(data_dir, "member_exclusions"))

@@ -32,7 +32,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the input tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for table in ("loan_records", "loan_file_lines", "member_exclusions", "score_policies"):
+    for table in ("loan_records", "loan_file_lines", "loan_updates", "member_exclusions", "score_policies"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     return con
 
