@@ -9,6 +9,7 @@ question is settled by sorted suffixes, in three steps that keep the exchange sm
    surroundings occur again is settled for all its starts.
 2. What remains are the surroundings of anchors at the edges of repeated passages. They
    are exchanged whole, which holds all their suffixes in a fraction of the bytes.
+   Only where very many differ around one passage, each string is exchanged by itself.
 3. Each of them is a run of sorted, front-coded suffixes. A loser tree merges the runs
    and never compares a prefix again that is known to be shared; two neighbours in the
    merged order that share ``length`` bytes are a repeat.
@@ -22,13 +23,14 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.scratch import stored
 
 SPREAD = 64
 GRAM = 8
+SPREAD_OUT, COPY, AGAIN = 1, 2, 4
 
 
 def anchored(data: bytes, length: int) -> list[tuple[int, int, int, int]]:
@@ -142,52 +144,131 @@ def _spans(starts: list[tuple[int, int]], length: int) -> list[list[int]]:
     return spans
 
 
-def repeated_ranges(numbered: DataFrame, length: int) -> DataFrame:
-    """(row, first, last): starts of repeated strings in the texts of ``numbered`` (row, text)."""
+def _grouped(found: np.ndarray) -> pd.DataFrame:
+    """Anchors (core, whole, first, last, row) of a batch of texts, keyed so that no group grows with a common passage.
+
+    ``key`` brings anchors together that must be compared: those of one core. Only two
+    different surroundings per core and batch go there, enough to show that they differ.
+    Any more are spread by their whole surroundings, and a copy of surroundings the batch
+    already has is known to be repeated and needs no company. ``place`` packs the first
+    start, how many follow it, and three flags: SPREAD_OUT, COPY and AGAIN.
+    """
+    order = np.lexsort((found[:, 1], found[:, 0]))
+    core, whole, first, last, row = found[order].T
+    new_core = np.r_[True, core[1:] != core[:-1]][: len(core)]
+    new = new_core | np.r_[True, whole[1:] != whole[:-1]][: len(core)]
+    turn = np.cumsum(new)
+    spread = new & (turn - np.maximum.accumulate(np.where(new_core, turn, 0)) >= 2)
+    again = ~new | ~np.r_[new[1:], True][: len(core)]
+    keyed = np.empty((len(core), 4), np.int64)
+    keyed[order] = np.c_[
+        np.where(new, np.where(spread, core ^ whole, core), row), np.where(new, whole, 0), row,
+        first * 1024 + (last - first) * 8 + spread * SPREAD_OUT + ~new * COPY + again * AGAIN]
+    return pd.DataFrame(keyed, columns=["key", "whole", "row", "place"])
+
+
+def _anchors(numbered: DataFrame, length: int) -> DataFrame:
+    """Anchors whose core occurs more than once: core, row, first, last and whether they are ``settled``.
+
+    The starts of settled anchors are all repeated. Those with a ``core`` stand for
+    surroundings that differ from others of that core; some of their strings may be repeated.
+    """
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            parts = [np.empty((0, 5), np.int64)]
             for part in np.array_split(np.arange(len(batch)), max(1, len(batch) // 500)):
                 rows = [(*found, row) for row, text in zip(batch["row"].iloc[part], batch["text"].iloc[part])
                         for found in anchored((text or "").encode(), length)]
-                yield pd.DataFrame(rows, columns=["core", "whole", "first", "last", "row"])
+                parts.append(np.array(rows, np.int64).reshape(-1, 5))
+            yield _grouped(np.concatenate(parts))
+
+    def flag(bit: int) -> Column:
+        return F.col("place").bitwiseAND(F.lit(bit)) != 0
+
+    key, whole = Window.partitionBy("key"), Window.partitionBy("key", "whole")
+    first = F.shiftright("place", 10)
+    edge = ~flag(COPY) & (F.col("turn") == 1) & (flag(SPREAD_OUT) | (F.col("n_key") > F.col("n_whole")))
+    core = F.when(flag(SPREAD_OUT), F.col("key").bitwiseXOR(F.col("whole"))).otherwise(F.col("key"))
+    return (
+        numbered.select("row", "text").mapInPandas(anchors, "key bigint, whole bigint, row bigint, place bigint")
+        .withColumn("n_key", F.count("*").over(key)).where((F.col("n_key") > 1) | flag(SPREAD_OUT | AGAIN))
+        .withColumn("n_whole", F.count("*").over(whole))
+        .withColumn("turn", F.row_number().over(whole.orderBy("row", "place")))
+        .select(F.when(edge, core).alias("core"), "row", first.cast("int").alias("first"),
+                (first + F.shiftright("place", 3).bitwiseAND(F.lit(127))).cast("int").alias("last"),
+                (flag(AGAIN) | (F.col("n_whole") > 1)).alias("settled"))
+        .where(F.col("core").isNotNull() | F.col("settled"))
+    )
+
+
+def _exchanged(numbered: DataFrame, anchors: DataFrame, length: int, crowd: int) -> DataFrame:
+    """What has to meet by ``key`` to find the repeated strings at the edges: key, row, first, data.
+
+    The surroundings of a core meet whole. Where there are more than ``crowd`` of them,
+    each of their strings goes its own way instead, as a digest and once per stretch of
+    texts; strings that the stretch has twice are repeated and come without data.
+    """
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, seen = [], {}
             for row, text, ranges in zip(batch["row"], batch["text"], batch["ranges"]):
                 data = text.encode()
-                rows += [(r["core"], row, r["first"], data[r["first"] : r["last"] + length]) for r in ranges]
-            yield pd.DataFrame(rows, columns=["core", "row", "first", "data"])
+                for r in ranges:
+                    if not r["crowded"]:
+                        rows.append((r["core"], row, r["first"], data[r["first"] : r["last"] + length]))
+                        continue
+                    for start in range(r["first"], r["last"] + 1):
+                        digest = xxhash.xxh3_128_digest(data[start : start + length])
+                        before = seen.setdefault(digest, (row, start))
+                        if before is None:
+                            rows.append((row, row, start, b""))
+                        elif before != (row, start):
+                            rows += [(before[0], *before, b""), (row, row, start, b"")]
+                            seen[digest] = None
+                        else:
+                            rows.append((int.from_bytes(digest[:8], "little", signed=True), row, start, digest[8:]))
+                if len(rows) > 50_000:
+                    yield pd.DataFrame(rows, columns=["key", "row", "first", "data"])
+                    rows = []
+                if len(seen) > 200_000:
+                    seen = {}
+            yield pd.DataFrame(rows, columns=["key", "row", "first", "data"])
+
+    edges = anchors.where(F.col("core").isNotNull())
+    # At most one core for every ``crowd`` edges.
+    crowded = F.broadcast(edges.groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+                          .select("core", F.lit(True).alias("crowded")))
+    ranges = edges.join(crowded, "core", "left").groupBy("row").agg(
+        F.collect_list(F.struct("core", "first", "last", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("ranges"))
+    # All columns, as where the texts are cut: so both joins share one shuffle of the texts.
+    return numbered.join(ranges, "row").mapInPandas(
+        surroundings, "key bigint, row bigint, first int, data binary")
+
+
+def repeated_ranges(numbered: DataFrame, length: int, crowd: int = 1000) -> DataFrame:
+    """(row, first, last): starts of repeated strings in the texts of ``numbered`` (row, text)."""
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (r for batch in batches for r in batch.itertuples(index=False))
         found = []
-        for _, group in groupby(rows, key=lambda r: r.core):
+        for (_, size), group in groupby(rows, key=lambda r: (r.key, min(len(r.data), length))):
             group = list(group)
-            for r, starts in zip(group, repeated_starts([r.data for r in group], length)):
-                found += [(r.row, r.first + start, r.first + start) for start in sorted(starts)]
+            if not size:
+                found += [(r.row, r.first, r.first) for r in group]
+            elif len(group) > 1:
+                for r, starts in zip(group, repeated_starts([r.data for r in group], size)):
+                    found += [(r.row, r.first + start, r.first + start) for start in sorted(starts)]
             if len(found) > 50_000:
                 yield pd.DataFrame(found, columns=["row", "first", "last"])
                 found = []
         yield pd.DataFrame(found, columns=["row", "first", "last"])
 
-    core, whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
-    counted = (
-        numbered.select("row", "text")
-        .mapInPandas(anchors, "core bigint, whole bigint, first int, last int, row bigint")
-        .withColumn("n_core", F.count("*").over(core)).where(F.col("n_core") > 1)
-        .withColumn("n_whole", F.count("*").over(whole))
-        .withColumn("turn", F.row_number().over(whole.orderBy("row", "first")))
-    )
-    counted = stored(counted.drop("whole"), "anchors")
-    edges = counted.where((F.col("turn") == 1) & (F.col("n_core") > F.col("n_whole"))).groupBy("row").agg(
-        F.collect_list(F.struct("core", "first", "last")).alias("ranges"))
-    exchanged = numbered.join(edges, "row").select("row", "text", "ranges").mapInPandas(
-        surroundings, "core bigint, row bigint, first int, data binary")
-    settled = exchanged.repartition("core").sortWithinPartitions("core").mapInPandas(
-        settle, "row bigint, first int, last int")
-    return settled.union(counted.where(F.col("n_whole") > 1).select("row", "first", "last"))
+    anchors = stored(_anchors(numbered, length), "anchors")
+    settled = _exchanged(numbered, anchors, length, crowd).repartition("key").sortWithinPartitions(
+        "key", F.octet_length("data")).mapInPandas(settle, "row bigint, first int, last int")
+    return settled.union(anchors.where("settled").select("row", "first", "last"))
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,7 +281,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, doc_id: str = "doc_i
     if length < 2 * SPREAD:
         raise ValueError(f"strings must have {2 * SPREAD} bytes at least")
     numbered = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
-                                       F.coalesce(F.col(text), F.lit("")).alias("text")), "numbered")
+                                       F.coalesce(F.col(text), F.lit("")).alias("text")), "numbered").where(F.col("row").isNotNull())
     ranges = repeated_ranges(numbered, length).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("ranges"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from loanlens.llm import repeats
@@ -43,3 +44,25 @@ def test_removal_equals_brute_force(spark, alphabet):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(rows).collect()}
     assert found == dict(enumerate(brute_force(texts, 200)))
+
+
+def test_common_passage_with_different_surroundings_is_spread(spark):
+    draw = random.Random(4)
+    make = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    passage = make(330)
+    texts = [make(draw.randint(0, 90)) + passage + make(draw.randint(0, 90)) for _ in range(300)]
+    texts += [texts[0], texts[1] + make(5), make(80) + passage[:230], passage[120:] + make(80)]
+    numbered = spark.createDataFrame(list(enumerate(texts)), "row bigint, text string").repartition(4).cache()
+    anchors = repeats._anchors(numbered, 200).cache()
+    assert anchors.where("core is not null").groupBy("core").count().agg({"count": "max"}).first()[0] > 100
+    exchanged = repeats._exchanged(numbered, anchors, 200, crowd=20)
+    assert exchanged.where("octet_length(data) > 0").groupBy("key").count().agg({"count": "max"}).first()[0] <= 20
+    starts = {(r.row, i) for r in repeats.repeated_ranges(numbered, 200, crowd=20).collect() for i in range(r.first, r.last + 1)}
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    assert starts == {(n, i) for n, t in enumerate(texts) for i in range(len(t) - 199) if seen[t[i : i + 200]] > 1}
+
+
+def test_batch_sends_two_surroundings_of_a_core_to_one_group():
+    found = repeats._grouped(np.array([(7, whole, 0, 9, row) for row, whole in enumerate([1, 2, 3, 4, 4, 5] * 50)]))
+    assert found[found["place"] & repeats.COPY == 0].groupby("key").size().to_dict() == {7: 2, 7 ^ 3: 1, 7 ^ 4: 1, 7 ^ 5: 1}
+    assert (found["place"] & repeats.AGAIN != 0).all()
