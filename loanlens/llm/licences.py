@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.scratch import stored
 
-#: Short notices by which files state their licence.
+GPL_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Notices and standard headers by which files state their licence, and the titles of the licence texts.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                "GNU General Public License Version 3, 29 June 2007", GPL_HEADER.format("General Public License", 3)],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                "GNU General Public License Version 2, June 1991", GPL_HEADER.format("General Public License", 2)],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3",
+                 "GNU Lesser General Public License Version 3, 29 June 2007", GPL_HEADER.format("Lesser General Public License", 3)],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
                      "Released under the BSD License"],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0"],
@@ -30,7 +37,10 @@ NOTICES = {
 }
 MENTION = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
+INLINE = r"(?i)</?(a|abbr|b|bdi|cite|code|em|font|i|mark|q|s|small|span|strong|sub|sup|u)(\s[^>]*)?>"
 BREAKS = r"\n|<[^>]*>"
+#: Numbers of neighbouring lines that are compared together.
+LINES = (1, 2, 4, 6)
 
 
 def _terms(text: Column) -> Column:
@@ -70,6 +80,26 @@ def match_passages(passages: DataFrame, notices: DataFrame, least: float) -> Dat
     )
 
 
+def _passages(files: DataFrame, notices: DataFrame, text: Column) -> DataFrame:
+    """``files`` with ``passages``: lines and groups of neighbouring lines that speak of licences.
+
+    Tags within a line are taken out, others end it. Groups in which fewer than a third
+    of the words occur in any notice are left out, as the rest outweighs the notice.
+    """
+    known = notices.select(F.explode(_terms(F.col("notice"))).alias("term")).agg(F.collect_set("term").alias("known"))
+    lines = F.filter(F.transform(F.split(F.regexp_replace(text, INLINE, ""), BREAKS), lambda p: F.trim(p)), lambda p: p != "")
+
+    def groups(n: int) -> Column:
+        joined = F.transform("lines", lambda _, i: F.array_join(F.slice("lines", i + 1, F.lit(n)), " "))
+        told = F.filter(joined, lambda p: p.rlike(MENTION))
+        return told if n == 1 else F.filter(told, lambda p: 3 * F.size(
+            F.filter(_terms(p), lambda w: F.array_contains("known", w))) >= F.size(_terms(p)))
+
+    # ``known`` is a single row.
+    return files.withColumn("lines", lines).crossJoin(F.broadcast(known)).withColumn(
+        "passages", F.array_distinct(F.concat(*(groups(n) for n in LINES)))).drop("lines", "known")
+
+
 def url_path(url: str | Column) -> Column:
     """Host and path of a URL, without scheme, query, fragment or a closing slash."""
     return F.regexp_replace(F.regexp_replace(url, r"^[a-zA-Z]+://|[?#].*$", ""), "/+$", "")
@@ -85,9 +115,9 @@ def scan(files: DataFrame, notices: DataFrame, least: float = 0.6, file_id: str
     null texts state nothing. Repeated rows stay.
     """
     rows = files.select(F.monotonically_increasing_id().alias("row"), F.col(file_id).alias("file_id"),
-                        F.col(path).alias("path"), F.filter(F.split(text, BREAKS), lambda p: p.rlike(MENTION)).alias("passages"))
-    rows = stored(rows, "mentions")
-    stated = rows.select("row", "path", F.explode(F.array_distinct("passages")).alias("passage"))
+                        F.col(path).alias("path"), F.col(text).alias("text"))
+    rows = stored(_passages(rows, notices, F.col("text")).drop("text"), "mentions")
+    stated = rows.select("row", "path", F.explode("passages").alias("passage"))
     matches = match_passages(stated.select("passage").distinct(), notices, least)
     own = stored(stated.join(matches, "passage").groupBy("row", "path").agg(
         F.min(F.struct(-F.col("similarity"), F.col("licence"))).alias("best")

@@ -56,3 +56,20 @@ def test_licences_are_stated_or_inherited(spark):
     found = {r.file_id: (r.licence, r.origin) for r in licences.scan(files, licences.notice_table(spark)).collect()}
     assert found == {1: ("MIT", "lib/LICENSE"), 2: ("Apache-2.0", "lib/a"), 3: ("Apache-2.0", "lib/a/own.py"),
                      4: (None, None), 5: (None, None), 6: ("MIT", "lib")}
+
+
+def test_licences_in_links_headers_and_licence_texts(spark):
+    header = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version."""
+    title = "            GNU GENERAL PUBLIC LICENSE\n              Version {}\n\n Everyone is permitted to copy\n"
+    texts = {
+        "CC-BY-4.0": ['<p>Welcome</p><p>Licensed under <a rel="license" href="/by">CC BY 4.0</a></p><p>More</p>'],
+        "GPL-3.0": ["import os\n" + header.format(":", ",", 3) + "\nx = 1", title.format("3, 29 June 2007")],
+        "GPL-2.0": [header.format(";", ";", 2) + "\n\nx = 1", title.format("2, June 1991")],
+    }
+    rows = [(f"{licence} {i}", f"{licence}{i}/x", t) for licence, ts in texts.items() for i, t in enumerate(ts)]
+    files = spark.createDataFrame(rows, "file_id string, path string, text string")
+    found = {r.file_id: r.licence for r in licences.scan(files, licences.notice_table(spark)).collect()}
+    assert found == {name: name.split()[0] for name, _, _ in rows}
