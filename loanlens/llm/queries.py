@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanlens.llm import (
     decontamination,
     embeddings,
+    languages,
     licences,
     packing,
     personal_data,
@@ -115,3 +116,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document's text; a fixed quarter of the ids is held out of training."""
+    documents = read(spark, data_dir, "documents")
+    model = languages.fit(documents.where(~held_out("doc_id")))
+    return languages.predict(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
