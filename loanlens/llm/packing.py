@@ -24,6 +24,8 @@ from loanlens.llm.scratch import stored
 
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 END_OF_TEXT = "<|endoftext|>"
+# Rows leave a task once they hold so many ids, so its memory follows the longest document, not the row count.
+BATCH_IDS = 1 << 20
 
 TOKENS = "doc_id {0}, task bigint, task_start bigint, n_tokens bigint, ids binary"
 PIECES = (
@@ -56,9 +58,9 @@ def tokenize(documents: DataFrame, ranks_path: str, end_id: int = 1, doc_id: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, task, start = _encoding(ranks_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            starts, counts, ids = [], [], []
-            for value in batch.column(1).to_pylist():
-                value = value or ""
+            rows, starts, counts, ids = 0, [], [], []
+            for row, value in enumerate(batch.column(1), 1):
+                value = value.as_py() or ""
                 found = encoding.encode(value, allowed_special="all") if END_OF_TEXT in value else (
                     encoding.encode_ordinary(value))
                 found.append(end_id)
@@ -66,17 +68,29 @@ def tokenize(documents: DataFrame, ranks_path: str, end_id: int = 1, doc_id: str
                 counts.append(len(found))
                 ids.append(np.array(found, dtype="<u4").tobytes())
                 start += len(found)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([task] * len(ids), pa.int64()), pa.array(starts, pa.int64()),
-                 pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
-                names=["doc_id", "task", "task_start", "n_tokens", "ids"],
-            )
+                if row == batch.num_rows or start - starts[0] >= BATCH_IDS:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[rows:row], pa.array([task] * len(ids), pa.int64()), pa.array(starts, pa.int64()),
+                         pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
+                        names=["doc_id", "task", "task_start", "n_tokens", "ids"],
+                    )
+                    rows, starts, counts, ids = row, [], [], []
 
     kind = documents.schema[doc_id].dataType.simpleString()
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return stored(rows.mapInArrow(encode, TOKENS.format(kind)), "tokens")
 
 
+def _placed(tokens: DataFrame) -> DataFrame:
+    """Each document's place in the whole run of ids: doc_id, place, n_tokens and ids, in storage order."""
+    totals = tokens.groupBy("task").agg(F.max(F.col("task_start") + F.col("n_tokens")).alias("total"))
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    places = totals.select("task", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("place"))
+    # One row per task that wrote tokens: small at any size of corpus.
+    return tokens.join(F.broadcast(places), "task").select(
+        "doc_id", (F.col("place") + F.col("task_start")).alias("place"), "n_tokens", "ids")
+
+
 def cut(tokens: DataFrame, length: int = 2048) -> DataFrame:
     """The pieces of every document when the whole run of ids is cut each ``length`` ids.
 
@@ -84,12 +98,6 @@ def cut(tokens: DataFrame, length: int = 2048) -> DataFrame:
     doc_tokens, sequence_id, offset (place in the sequence) and ids. Every id is
     in one piece, and all sequences but the last are full, so nothing is padded.
     """
-    totals = tokens.groupBy("task").agg(F.max(F.col("task_start") + F.col("n_tokens")).alias("total"))
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    places = totals.select("task", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("place"))
-    # One row per task that wrote tokens: small at any size of corpus.
-    placed = tokens.join(F.broadcast(places), "task").select(
-        "doc_id", (F.col("place") + F.col("task_start")).alias("place"), "n_tokens", "ids")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,45 +119,61 @@ def cut(tokens: DataFrame, length: int = 2048) -> DataFrame:
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-    return placed.mapInArrow(pieces, PIECES.format(tokens.schema["doc_id"].dataType.simpleString()))
+    return _placed(tokens).mapInArrow(pieces, PIECES.format(tokens.schema["doc_id"].dataType.simpleString()))
 
 
-def sequences(pieces: DataFrame, length: int = 2048) -> DataFrame:
-    """The training sequences of pieces cut at ``length``: sequence_id, length, doc_ids in order, ids.
+def sequences(tokens: DataFrame, length: int = 2048) -> DataFrame:
+    """The training sequences when the whole run of ids is cut each ``length`` ids.
 
-    Pieces that follow each other in storage are joined where they lie; only
-    sequences that straddle two tasks travel, as one boundary record per side.
+    Columns: sequence_id, length, doc_ids in order and ids. Documents that follow each
+    other in storage are joined where they lie; only sequences that straddle two tasks
+    travel, as one boundary record per side.
     """
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run: list = []
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The run being read: where it began and has got to since the last cut, its documents and their ids.
+        start, end, docs, parts, done = 0, 0, [], [], []
+
+        def close() -> None:
+            if parts:
+                done.append((start // length, start % length, end - start, docs, b"".join(parts)))
+
         for batch in batches:
-            done = []
-            for doc, _, size, _, sequence, offset, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                if run and run[0] == sequence and run[1] + run[2] == offset:
-                    run[2] += size
-                    run[3].append(doc)
-                    run[4].append(ids)
-                else:
-                    done += [run] if run else []
-                    run = [sequence, offset, size, [doc], [ids]]
-            if done:
-                yield as_batch(done)
-        if run:
-            yield as_batch([run])
+            for doc, place, count, ids in zip(*batch.columns):
+                doc, place, ids = doc.as_py(), place.as_py(), memoryview(ids.as_buffer())
+                if place != end:
+                    close()
+                    start, end, docs, parts = place, place, [], []
+                last = place + count.as_py()
+                while end < last:
+                    size = min(length - end % length, last - end)
+                    docs.append(doc)
+                    parts.append(ids[4 * (end - place) : 4 * (end - place + size)])
+                    end += size
+                    if end % length == 0:
+                        close()
+                        start, docs, parts = end, [], []
+                    if len(done) * length >= BATCH_IDS:
+                        yield as_batch(done)
+                        done.clear()
+            # What is left of a sequence outlives its batch.
+            parts = [bytes(part) for part in parts]
+        close()
+        if done:
+            yield as_batch(done)
 
     def as_batch(done: list) -> pa.RecordBatch:
         a, b, c, docs, ids = zip(*done)
         return pa.RecordBatch.from_arrays(
             [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(c, pa.int64()),
-             pa.array(docs, pa.list_(doc_type)), pa.array([b"".join(x) for x in ids], pa.binary())],
+             pa.array(docs, pa.list_(doc_type)), pa.array(ids, pa.binary())],
             names=["sequence_id", "offset", "length", "doc_ids", "ids"],
         )
 
-    kind = pieces.schema["doc_id"].dataType
+    kind = tokens.schema["doc_id"].dataType
     doc_type = to_arrow_type(kind)
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_ids", "ids")))
-    found = pieces.mapInArrow(runs, RUNS.format(kind.simpleString()))
+    found = stored(_placed(tokens).mapInArrow(join, RUNS.format(kind.simpleString())), "sequences")
     full = F.col("length") == length
     return found.where(full).select("sequence_id", "length", "doc_ids", "ids").union(
         found.where(~full).groupBy("sequence_id").agg(parts.alias("parts"))

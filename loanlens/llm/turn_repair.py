@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.llm.scratch import stored
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 COSTS = {KEEP: 0, REROLE: 2, DELETE: 3, INSERT: 2}
@@ -29,7 +31,7 @@ REMOVABLE = "x"
 
 def examine(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
             text: str = "text") -> DataFrame:
-    """Every turn with its place in the conversation and its fault.
+    """Every turn with its place in the conversation and its fault, stored for the steps that follow.
 
     Columns: conv_id, position (1 and on by turn, null first; equal turns by role and
     text), turn, role, text, fault and letter. The first that applies is the fault:
@@ -48,10 +50,10 @@ def examine(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role
         F.when(visible == "", "blank").when(F.row_number().over(same) > 1, "duplicate")
         .when(~F.right(visible, F.lit(1)).isin(".", "!", "?"), "truncated"))
     known = F.when(initial.isin("s", "u", "a"), initial).otherwise("o")
-    return rows.withColumn("position", F.row_number().over(in_order)).withColumn("fault", faulty).select(
+    return stored(rows.withColumn("position", F.row_number().over(in_order)).withColumn("fault", faulty).select(
         "conv_id", "position", "turn", "role", "text", "fault",
         F.when(F.col("fault").isin("blank", "duplicate"), REMOVABLE)
-        .when(F.col("fault") == "truncated", F.upper(known)).otherwise(known).alias("letter"))
+        .when(F.col("fault") == "truncated", F.upper(known)).otherwise(known).alias("letter")), "turns")
 
 
 @cache

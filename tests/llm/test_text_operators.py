@@ -42,7 +42,7 @@ def test_packed_ids_round_trip(spark, texts):
         found.setdefault(p.doc_id, {})[p.start] = np.frombuffer(p.ids, "<u4").tolist()
     assert {d: sum((ids for _, ids in sorted(x.items())), []) for d, x in found.items()} == expected
     assert sorted(ends.values())[1:] == [64] * (len(ends) - 1)
-    whole = packing.sequences(pieces, 64).collect()
+    whole = packing.sequences(tokens, 64).collect()
     assert {s.sequence_id: len(s.ids) // 4 for s in whole} == ends
 
 
@@ -118,7 +118,7 @@ def test_every_operator_takes_an_empty_table(spark):
     none = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
     tokens = packing.tokenize(none, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
-    assert packing.sequences(packing.cut(tokens)).count() == 0
+    assert packing.cut(tokens).count() == packing.sequences(tokens).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert decontamination.contamination(none, items).count() == 0
     assert personal_data.personal_data(none).count() == 0
