@@ -39,7 +39,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of 2048 token ids."""
     tokens = packing.tokenize(docs, vocabulary_path())
-    return packing.sequences(packing.cut(tokens, SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+    return packing.sequences(tokens, SEQUENCE_LENGTH)
 
 
 STAGES = [
