@@ -162,33 +162,32 @@ def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:
     spark = data.spark
     version = catalog.new_version()
     base = f"{root}/published"
+    schemas = {}
 
-    def path(name: str) -> str:
-        return f"{base}/{name}/run={version}"
+    def store(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        paths = {name: f"{base}/{name}/run={version}" for name in frames}
+        write_tables(frames, paths)
+        schemas.update((name, df.schema) for name, df in frames.items())
+        return {name: spark.read.schema(schemas[name]).parquet(path) for name, path in paths.items()}
 
-    first = {
+    stored = store({
         "customers": data.customers,
         "loans": data.loans,
         "loans_repayments": data.repayments,
         "loans_defaulters_delinq": data.delinquencies,
         "loans_defaulters_detail_rec_enq": data.details,
         EXCLUSION_TABLE: data.excluded,
-    }
-    catalog.write_concurrently(first, {name: path(name) for name in first})
-    stored = {name: spark.read.schema(df.schema).parquet(path(name)) for name, df in first.items()}
+    })
     deduped = exclusion.dedupe_members(
         stored["customers"], stored["loans_defaulters_delinq"], stored["loans_defaulters_detail_rec_enq"],
         stored[EXCLUSION_TABLE],
     )
-    second = {
+    store({
         "customers_new": deduped["customers_new"],
         "loans_defaulters_delinq_new": deduped["delinquencies_new"],
         "loans_defaulters_detail_rec_enq_new": deduped["record_details_new"],
-    }
-    catalog.write_concurrently(second, {name: path(name) for name in second})
-
-    names = [*first, *second]
-    catalog.switch_run(spark, database, base, version, {name: path(name) for name in names})
+    })
+    catalog.switch_run(spark, database, base, version, schemas)
     return catalog.table_row_counts(spark, database, PUBLISHED_TABLES, version)
 
 

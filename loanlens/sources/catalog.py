@@ -4,22 +4,26 @@ Published data is never rewritten in place. Each published name is a view on a
 table partitioned by run, and shows the run that the one-row table
 ``current_run`` names. A publish writes all its tables as partitions of a new run
 and then moves ``current_run``, one change that switches every name together:
-readers see the previous run or the new one, never a mix. Earlier runs are left
-for readers still using them; removing them is a retention task outside these jobs.
+readers see the previous run or the new one, never a mix. The latest ``KEPT_RUNS``
+runs stay listed for readers still using them; the catalog forgets older ones, whose
+files the storage's own retention can then remove.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from loanlens.sources.storage import run_concurrently
 
 CURRENT_RUN = "current_run"
 RUNS = "_runs"
+KEPT_RUNS = 7
 
 
 def quote_name(name: str) -> str:
@@ -50,45 +54,37 @@ def point_table_at(spark: SparkSession, database: str, table: str, path: str) ->
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
 
 
-def write_concurrently(frames: dict[str, DataFrame], paths: dict[str, str], mode: str = "errorifexists") -> None:
-    """Write independent tables as concurrent Spark jobs.
-
-    Each write is its own job; submitting them together lets the scheduler
-    fill the cluster with the tasks of all of them instead of waiting on the
-    slowest tasks of one write before starting the next.
-    """
-    if len(frames) == 1:
-        name, df = next(iter(frames.items()))
-        df.write.mode(mode).parquet(paths[name])
-        return
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        futures = [pool.submit(df.write.mode(mode).parquet, paths[name]) for name, df in frames.items()]
-        for future in futures:
-            future.result()
-
-
-def switch_run(spark: SparkSession, database: str, root: str, run: str, paths: dict[str, str]) -> None:
-    """Publish the tables stored at ``paths`` under their names, all at once, as ``run``.
+def switch_run(spark: SparkSession, database: str, root: str, run: str, schemas: dict[str, StructType]) -> None:
+    """Publish the tables stored in ``root/<name>/run=<run>`` under their names, all at once.
 
     Until ``current_run`` moves, every name shows the previous run. The views are
     made after the first move, so that no name ever shows an empty table.
     """
     ensure_database(spark, database)
     db = quote_name(database)
-    columns = {name: spark.read.parquet(path).schema for name, path in paths.items()}
-    for name, path in paths.items():
+
+    def add_run(name: str) -> None:
         runs = f"{db}.{quote_name(name + RUNS)}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} ({columns[name].toDDL()}, run STRING) "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {runs} ({schemas[name].toDDL()}, run STRING) "
                   f"USING parquet PARTITIONED BY (run) LOCATION '{root}/{name}'")
-        spark.sql(f"ALTER TABLE {runs} ADD PARTITION (run = '{run}') LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {runs} ADD PARTITION (run = '{run}') LOCATION '{root}/{name}/run={run}'")
+
+    def show(name: str) -> None:
+        runs = f"{db}.{quote_name(name + RUNS)}"
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            shown = ", ".join(f"`{column}`" for column in schemas[name].names)
+            create_view(spark, database, name, f"SELECT {shown} FROM {runs} "
+                                               f"WHERE run = (SELECT max(run) FROM {db}.{CURRENT_RUN})")
+        listed = sorted(row[0].removeprefix("run=") for row in spark.sql(f"SHOW PARTITIONS {runs}").collect())
+        old = [f"PARTITION (run = '{other}')" for other in listed[:-KEPT_RUNS] if other != run]
+        if old:
+            spark.sql(f"ALTER TABLE {runs} DROP IF EXISTS {', '.join(old)}")
+
+    run_concurrently([lambda name=name: add_run(name) for name in schemas])
     marker = f"{root}/{CURRENT_RUN}/{run}"
     spark.range(1).select(F.lit(run).alias("run")).write.parquet(marker)
     point_table_at(spark, database, CURRENT_RUN, marker)
-    for name in paths:
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            shown = ", ".join(f"`{column}`" for column in columns[name].names)
-            create_view(spark, database, name, f"SELECT {shown} FROM {db}.{quote_name(name + RUNS)} "
-                                               f"WHERE run = (SELECT max(run) FROM {db}.{CURRENT_RUN})")
+    run_concurrently([lambda name=name: show(name) for name in schemas])
 
 
 def current_run(spark: SparkSession, database: str) -> str:

@@ -81,6 +81,19 @@ def test_publish_then_snapshot_is_idempotent(spark, tiny_dir, scratch_dir):
     assert catalog.table_of_run(spark, database, "loans", old).count() == counts["loans"]
 
 
+def test_the_catalog_forgets_old_runs_but_never_the_current_one(spark, tiny_dir, scratch_dir, monkeypatch):
+    database = "loans_retention_test"
+    monkeypatch.setattr(catalog, "KEPT_RUNS", 2)
+    runs = []
+    for _ in range(3):
+        jobs.publish_tables(LoanData.load(spark, tiny_dir), database, scratch_dir)
+        runs.append(catalog.current_run(spark, database))
+    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {database}.loans_runs").collect()}
+    assert listed == {f"run={run}" for run in sorted(runs)[-2:]} | {f"run={runs[-1]}"}
+    assert spark.table(f"{database}.loans").count() > 0
+    assert spark.read.parquet(f"{scratch_dir}/published/loans/run={runs[0]}").count() > 0
+
+
 def test_published_names_switch_together(spark, tiny_dir, scratch_dir, monkeypatch):
     database = "loans_switch_test"
     names = [*jobs.PUBLISHED_TABLES, jobs.EXCLUSION_TABLE]
