@@ -102,10 +102,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
     words, ``items`` lists the ids (as sorted strings) of the items that occur, and a
     document is contaminated if at least ``percent`` of its words are hit. Null and
     empty texts have no words and are never contaminated; a benchmark text without
-    words, or an item with a null id, matches nothing. Repeated items and repeated
-    documents are treated row by row.
+    words matches nothing. An item with a null id counts like any other but is not
+    listed. Repeated items and repeated documents are treated row by row.
     """
-    passages = benchmark.where(F.col(item_id).isNotNull()).select(
+    passages = benchmark.select(
         F.monotonically_increasing_id().alias("item"), F.col(item_id).cast("string").alias("item_id"),
         words(item_text).alias("words"),
     ).select("item", "item_id", F.posexplode("words").alias("j", "word"))

@@ -25,6 +25,11 @@ from loanlens.llm.components import connected_components
 from loanlens.llm.scratch import stored
 
 
+#: Shorter vectors are filled up with zeros, which changes no cosine: only in so many dimensions are
+#: the caps small and the two halves of a vector alike.
+LEAST_SIZE = 64
+
+
 @cache
 def product_code(size: int, directions: int, seed: int) -> list[np.ndarray]:
     """Directions of length sqrt(1/2) in two random half-spaces that are at right angles."""
@@ -60,6 +65,7 @@ def cap_table(classes: DataFrame, directions: int, expected: float, codes: int)
         for batch in batches:
             for size, group in batch.groupby(batch["vector"].map(len)):
                 x = np.stack(group["vector"]).astype(float)
+                x = np.pad(x, ((0, 0), (0, max(0, LEAST_SIZE - size))))
                 row, cap = caps(x / np.linalg.norm(x, axis=1, keepdims=True), directions, expected, codes)
                 yield pd.DataFrame({"class": group["class"].to_numpy()[row], "size": size, "cap": cap})
 

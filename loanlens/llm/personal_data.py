@@ -41,6 +41,8 @@ LOOSE_AT = r"[\[(] ?at ?[\])]"
 TRIGGER = re.compile(r"[0-9@]|" + LOOSE_AT)
 CONTEXT = 40
 TOKEN = re.compile(r"\S+")
+#: Tokens longer than LONG, such as addresses with parameters or text without spaces, are read in these parts.
+LONG, PART = 40, re.compile(r"[^\s,;:<>\"'=|/{}&?]+")
 ROUNDS, STEP, PENALTY = 120, 0.2, 0.02
 
 
@@ -91,7 +93,7 @@ def examples(copies: int = 12, seed: int = 7) -> pd.DataFrame:
 
 def _shape(token: str) -> str:
     """The token with letters as A or a and digits as 9; runs longer than four are shortened."""
-    plain = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token[:40])
+    plain = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token)
     return re.sub(r"(.)\1{4,}", r"\1\1\1\1+", plain)
 
 
@@ -200,6 +202,15 @@ def _windows(text: str) -> Iterable[tuple[int, int]]:
         yield start, end
 
 
+def _tokens(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where the tokens of a window begin and end."""
+    found = []
+    for m in TOKEN.finditer(text, start, end):
+        parts = PART.finditer(text, *m.span()) if m.end() - m.start() > LONG else [m]
+        found += [part.span() for part in parts]
+    return found
+
+
 def _plausible(kind: int, text: str) -> bool:
     digits = len(_digits(text))
     if kind == 0:
@@ -213,8 +224,7 @@ def find(texts: Iterable[str | None], field: Field) -> list[tuple[list[Span], li
     """Per text the base spans, and all spans: those and what the field adds beside them."""
     texts = [t or "" for t in texts]
     bases = [base_spans(t) for t in texts]
-    places = [(i, [(m.start(), m.end()) for m in TOKEN.finditer(t, a, b)])
-              for i, t in enumerate(texts) for a, b in _windows(t)]
+    places = [(i, tokens) for i, t in enumerate(texts) for a, b in _windows(t) if (tokens := _tokens(t, a, b))]
     found = [list(b) for b in bases]
     for (i, tokens), labels in zip(places, field.decode([[texts[i][a:b] for a, b in p] for i, p in places])):
         ends = [*np.flatnonzero(np.diff(labels)) + 1, len(labels)]
@@ -246,8 +256,8 @@ def personal_data(documents: DataFrame, table: pd.DataFrame | None = None, text:
                  for both in find(texts, shared.value)]
         return pd.DataFrame(found, columns=["base", "spans"])
 
-    return documents.withColumn("found", of(F.col(text))).withColumns(
-        {"base": F.col("found.base"), "spans": F.col("found.spans")}).drop("found")
+    return documents.withColumn("spans", of(F.col(text))).withColumns(
+        {"base": F.col("spans.base"), "spans": F.col("spans.spans")})
 
 
 def redact(documents: DataFrame, table: pd.DataFrame | None = None, text: str = "text") -> DataFrame:

@@ -27,6 +27,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[i].kept for i in range(61, 66))
 
 
+def test_links_are_found_at_any_length(spark):
+    draw, rows, expected = np.random.default_rng(6), [], {}
+    for size in (2, 8, 16, 24, 32, 64):
+        base = draw.standard_normal((60, size))
+        close = base + 0.4 * np.linalg.norm(base, axis=1, keepdims=True) * draw.standard_normal((60, size)) / size**0.5
+        x = np.float32(np.r_[base, close])
+        unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+        expected[size] = int((unit @ unit.T >= 0.9).sum()) - len(x)
+        rows += [(1000 * size + i, v) for i, v in enumerate(x.tolist())]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    links = dict(found.selectExpr("vec_id div 1000 AS size", "n_links").groupBy("size").sum("n_links").collect())
+    assert all(0.9 * n <= links[size] <= n and n >= 20 for size, n in expected.items()), (links, expected)
+
+
 def test_few_documents_move_when_a_shard_leaves():
     shards = [f"s{i}" for i in range(20)]
     before, after = sharding.lookup_table(shards, 5003), sharding.lookup_table(shards[:-1], 5003)

@@ -64,6 +64,8 @@ def test_benchmark_passages_are_found_word_for_word(spark, texts):
     items = spark.createDataFrame([(1, passage), (2, "tiny item"), (3, None), (3, "..."), (None, passage)], "item_id bigint, text string")
     found = {r.doc_id: (r.n_hit, r["items"], r.contaminated) for r in decontamination.contamination(docs, items).collect()}
     none = (0, [], False)
+    only_unnamed = decontamination.contamination(docs, items.where("item_id is null")).where("n_hit > 0").collect()
+    assert [(r.doc_id, r["items"]) for r in only_unnamed if r.contaminated] == [(2, [])] and len(only_unnamed) == 2
     assert found == {0: none, 1: none, 2: (14, ["1"], True), 3: (14, ["1"], False), 4: none, 5: (2, ["2"], True), 6: none}
 
 
@@ -85,6 +87,13 @@ def test_personal_data_in_strict_and_loose_forms():
     assert set(written(spans)) - set(written(base)) == {("phone", "(555) 010-1234")}
 
 
+def test_loose_address_late_in_a_long_token():
+    # A made-up address behind a long made-up link.
+    link = "https://www.example.org/" + "path/" * 30 + "?from=joe.lee(at)example.com&page=2"
+    (base, spans), = personal_data.find([f"see {link} for more"], personal_data.Field(personal_data.examples()))
+    assert base == [] and [f"see {link}"[a:b] for a, _, b in spans] == ["joe.lee(at)example.com"]
+
+
 def test_redaction_keeps_rows_and_nulls(spark):
     # A made-up address.
     rows = personal_data.redact(table(spark, ["to a@b.cc now", None])).orderBy("doc_id").collect()
@@ -114,6 +123,26 @@ def test_quality_on_held_out_documents(spark, small_dir):
     assert quality.score(docs.limit(0), labels).count() == 0
 
 
+def test_every_unlabelled_document_takes_part_in_co_training(spark):
+    draw = np.random.default_rng(4)
+    sizes = list(quality.WIDTHS.values())
+
+    def views(good: np.ndarray) -> list[np.ndarray]:
+        return [np.c_[good + draw.normal(0, 0.8, len(good)), draw.random((len(good), n - 1))] for n in sizes]
+
+    labels = np.arange(40) % 2.0
+    few, many = views(labels), views(np.arange(21_000) % 2.0)
+    # Only documents beyond the first 20,000 carry the second sign of quality.
+    many[0][:, 1] = np.where(np.arange(21_000) >= 20_000, np.arange(21_000) % 2, 0.5)
+    pool = spark.createDataFrame(list(zip(*(m.tolist() for m in many))), "text array<double>, metadata array<double>")
+    alone = quality.co_train(few, labels, pool.limit(0))
+    taught = quality.co_train(few, labels, pool)
+    assert taught[0][2] > alone[0][2] + 0.05
+    test = views(np.arange(2_000) % 2.0)
+    right = [np.mean((quality._odds(m[0], test[0]) > 0) == np.arange(2_000) % 2) for m in (taught, alone)]
+    assert right[0] >= right[1] - 0.02
+
+
 def test_every_operator_takes_an_empty_table(spark):
     none = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id bigint, text string")
