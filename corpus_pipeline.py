@@ -15,7 +15,10 @@ from loanlens.llm.scratch import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the threshold."""
+    """Documents whose toxicity score stays below the threshold.
+
+    A column named ``toxicity_score`` is replaced and left out.
+    """
     model = fitted_toxicity(docs, read(spark, data_dir, "labels"))
     return toxicity.score(docs, model, into="toxicity_score").where(
         F.col("toxicity_score") < TOXIC_SCORE).drop("toxicity_score")
