@@ -105,8 +105,7 @@ def last_payment_points(payment, installment, p: PolicyTerms) -> Column:
     """Last payment against the monthly installment; NULL input gives unacceptable."""
     pay, inst = col(payment), col(installment)
     return (
-        F.when(pay < inst * F.lit(Decimal("0.5")), p.very_bad)
-        .when(pay < inst, p.very_bad)
+        F.when(pay < inst, p.very_bad)
         .when(pay == inst, p.good)
         .when(pay <= inst * F.lit(Decimal("1.5")), p.very_good)
         .when(pay > inst * F.lit(Decimal("1.5")), p.excellent)
@@ -154,7 +153,6 @@ def loan_status_points(loan_status, p: PolicyTerms) -> Column:
         .when(s.contains("current"), p.good)
         .when(s.contains("in grace period"), p.bad)
         .when(s.contains("late (16-30 days)") | s.contains("late (31-120 days)"), p.very_bad)
-        .when(s.contains("charged off"), p.unacceptable)
         .otherwise(p.unacceptable)
     )
 

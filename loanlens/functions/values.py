@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from loanlens.schemas import MONEY_TEXT
 
 
+MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+
+
 def col(c: str | Column) -> Column:
     """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
@@ -78,6 +81,19 @@ def is_charged_off(status: str | Column) -> Column:
     return F.coalesce(F.lower(col(status)).contains("charged off"), F.lit(False))
 
 
+def is_fully_paid(status: str | Column) -> Column:
+    """Whether a loan status says the loan was fully paid, in any case."""
+    return F.coalesce(F.lower(col(status)).contains("fully paid"), F.lit(False))
+
+
+def month_number(c: str | Column) -> Column:
+    """Months since year 0 of a text of exactly the form 'Jan-2019'; any other text gives NULL."""
+    text = col(c)
+    place = F.array_position(F.array(*map(F.lit, MONTHS)), F.left(text, F.lit(3))).cast("int")
+    return F.when(text.rlike(r"^[A-Z][a-z]{2}-[0-9]{4}\z") & (place > 0),
+                  F.right(text, F.lit(4)).try_cast("int") * 12 + place - 1)
+
+
 def issue_year(issue_date: str | Column) -> Column:
     """The year of a 'Mon-YYYY' issue month as int; other text gives NULL."""
     text = col(issue_date)

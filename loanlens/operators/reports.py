@@ -278,3 +278,30 @@ def business_date_of(file_name) -> Column:
     name = F.col(file_name) if isinstance(file_name, str) else file_name
     digits = F.regexp_extract(name, r"^accepted_(\d{8})_", 1)
     return F.to_date(F.when(digits != "", digits), "yyyyMMdd")
+
+
+def score_shift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The largest gap between the distributions of ``loan_score`` in two runs, and the lowest score where it lies.
+
+    ``gap`` is the later run's share of scores up to there less the earlier run's. Scores are
+    counted first: there are few different ones, since points are few, so the running sums
+    are short however many borrowers are scored. Shares are compared as exact fractions.
+    """
+    runs = earlier.select("loan_score", F.lit(1).alias("before"), F.lit(0).alias("after")).union(
+        later.select("loan_score", F.lit(0), F.lit(1)))
+    counts = runs.where(F.col("loan_score").isNotNull()).groupBy("loan_score").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after"))
+    every = Window.partitionBy()
+    upto = Window.orderBy("loan_score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = counts.select(
+        "loan_score", F.sum("before").over(every).alias("n"), F.sum("after").over(every).alias("m"),
+        F.sum("before").over(upto).cast("decimal(19,0)").alias("i"), F.sum("after").over(upto).cast("decimal(19,0)").alias("j"))
+    apart = F.col("j") * F.col("n").cast("decimal(19,0)") - F.col("i") * F.col("m").cast("decimal(19,0)")
+    widest = shares.agg(
+        F.max("n").alias("n"), F.max("m").alias("m"),
+        F.min(F.struct((-F.abs(apart)).alias("width"), "loan_score", apart.alias("apart"))).alias("widest"))
+    both = (F.col("n") > 0) & (F.col("m") > 0)
+    return widest.select(
+        F.coalesce("n", F.lit(0)).alias("earlier_scores"), F.coalesce("m", F.lit(0)).alias("later_scores"),
+        F.when(both, F.col("widest.loan_score")).alias("at_score"),
+        F.when(both, F.col("widest.apart").cast("double") / F.col("n") / F.col("m")).alias("gap"))

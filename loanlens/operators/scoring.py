@@ -200,6 +200,29 @@ def score_members(inputs: DataFrame, policy: ScorePolicy = CODED_POLICY, keep=("
     return apply_score(pts, p, keep)
 
 
+def score_reasons(inputs: DataFrame, kept: int = 4, policy: ScorePolicy = CODED_POLICY) -> DataFrame:
+    """The rules that cost each scored borrower most, costliest first, and what all rules cost together.
+
+    A rule costs its weight times what it could give more than it gave. Unknown points count
+    as none given.
+    """
+    p = policy.terms()
+    weights = [p.weight_payment] * 2 + [p.weight_default] * 4 + [p.weight_financial] * 4
+    points = inputs.select("member_id", *payment_points(p), *history_points(p), *health_points(p))
+    # Only the total received can't reach the best level.
+    most = {name: p.very_good if name == "total_payment_pts" else p.excellent for name in POINT_COLUMNS}
+    costs = F.array(*(
+        F.struct((-weight * (most[name] - F.coalesce(name, F.lit(0)))).cast("decimal(17,4)").alias("gain"),
+                 F.lit(place).alias("place"), F.lit(name).alias("rule"))
+        for place, (name, weight) in enumerate(zip(POINT_COLUMNS, weights))))
+    scored = apply_score(points.withColumn("costs", costs), p, keep=("member_id", "costs"))
+    costly = F.array_sort(F.filter("costs", lambda c: c["gain"] < 0))
+    lost = F.aggregate("costs", F.lit(0).cast("decimal(17,4)"), lambda s, c: (s - c["gain"]).cast("decimal(17,4)"))
+    return scored.select(
+        "member_id", "loan_score", "loan_final_grade",
+        F.slice(F.transform(costly, lambda c: c["rule"]), 1, kept).alias("reasons"), lost.alias("points_lost"))
+
+
 def score_component_table(inputs: DataFrame, policy: ScorePolicy = CODED_POLICY) -> DataFrame:
     """The three weighted components per scored borrower."""
     p = policy.terms()

@@ -1,9 +1,8 @@
 """Ready-to-run queries over a folder of input tables.
 
 Each function takes a session and the folder holding ``loan_records``,
-``loan_file_lines``, ``loan_updates``, ``member_exclusions`` and
-``score_policies`` (Parquet),
-and returns a DataFrame. Queries that are whole jobs write their outputs
+``loan_file_lines``, ``loan_updates``, ``credit_reports``, ``member_exclusions``
+and ``score_policies`` (Parquet), and returns a DataFrame. Queries that are whole jobs write their outputs
 under the session's job root (see ``loanlens.sources.storage``) before
 returning what they stored.
 """
@@ -18,20 +17,23 @@ from loanlens.functions.points import CODED_POLICY, DOCUMENTED_POLICY, ScorePoli
 from loanlens.functions.values import has_values
 from loanlens.operators import (
     approximate,
+    borrowers,
     cleaning,
     entities,
     exclusion,
     learning,
     profiling,
     reports,
+    risk,
     scoring,
     servicing,
 )
 from loanlens.plans import jobs, refresh
 from loanlens.plans.datasets import DEFAULT_AS_OF, LoanData
-from loanlens.sources import loan_files
+from loanlens.sources import catalog, loan_files
 from loanlens.sources.storage import dataset_tag, job_root, read_csv
 from loanlens.sources.tables import (
+    read_credit_reports,
     read_loan_file_lines,
     read_loan_records,
     read_loan_updates,
@@ -611,6 +613,80 @@ def unscored_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unscored_members(data.keyed, data.repayments, exclusion.listed_members(data.member_exclusions))
 
 
+def score_reasons(spark: SparkSession, data_dir: str, reasons_kept: int = 4) -> DataFrame:
+    """The rules that cost every scored borrower most."""
+    return scoring.score_reasons(_data(spark, data_dir).scoring_inputs, reasons_kept)
+
+
+def score_shift(spark: SparkSession, data_dir: str, earlier: str = "2019-04-01 00:00:00",
+                later: str = "2019-10-01 00:00:00") -> DataFrame:
+    """The largest gap between the score distributions of two as-of times, and where it lies."""
+    return reports.score_shift(refresh_scores(spark, data_dir, earlier), refresh_scores(spark, data_dir, later))
+
+
+def refresh_scores_changed(spark: SparkSession, data_dir: str, previous: str = "2019-10-01 00:00:00",
+                           as_of: str = "2019-10-02 00:00:00") -> DataFrame:
+    """The daily run from the previous run's scores, rescoring only borrowers touched since."""
+    arrivals, database, root = refresh.Arrivals.load(spark, data_dir), database_for(data_dir), job_root(spark, data_dir)
+    refresh.refresh_scores(arrivals, database, root, previous)
+    return refresh.refresh_scores_changed(arrivals, database, root, previous, as_of)
+
+
+# --- loans over time --------------------------------------------------------------
+
+def report_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands of each credit-report measure whose charge-off rate only rises with risk."""
+    return risk.risk_bands(read_credit_reports(spark, data_dir), read_loan_records(spark, data_dir))
+
+
+def charge_off_survival(spark: SparkSession, data_dir: str, as_of: str = "2020-02-01 00:00:00") -> DataFrame:
+    """Share of loans per grade not yet charged off at each age in months."""
+    arrivals = refresh.Arrivals.load(spark, data_dir).by(as_of)
+    return risk.charge_off_survival(refresh.current_rows(arrivals)[0], as_of)
+
+
+def loan_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly return of every ended loan, from what was paid out and what came back when."""
+    return risk.loan_yield(_data(spark, data_dir).keyed)
+
+
+def loan_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each state of every loan with servicing updates was valid, kept as table ``loan_states``."""
+    return catalog.replace_table(
+        servicing.state_history(read_loan_updates(spark, data_dir)), database_for(data_dir), "loan_states",
+        f"{job_root(spark, data_dir)}/processed/loan_states")
+
+
+def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal, interest and late fees received per month."""
+    return servicing.monthly_collections(read_loan_updates(spark, data_dir), read_loan_records(spark, data_dir))
+
+
+def loan_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the servicing updates; return loans that got worse twice in a row or fell silent."""
+    folder = f"{job_root(spark, data_dir)}/streams/loan_alerts"
+    update_streams.run_loan_update_stream(
+        spark, f"{data_dir}/loan_updates.parquet*", f"{folder}/log", f"{folder}/checkpoint",
+        reduce=servicing.status_entries)
+    return update_streams.current_alerts(spark, f"{folder}/log")
+
+
+# --- borrowers --------------------------------------------------------------------
+
+def linked_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower keys grouped by who may be the same person."""
+    return borrowers.linked_borrowers(
+        _data(spark, data_dir).keyed, f"{job_root(spark, data_dir)}/processed/linked_borrowers")
+
+
+def members_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated borrowers per issue month, trailing year and to date; keeps the sketches as ``borrowers_by_month``."""
+    sketches = catalog.replace_table(
+        borrowers.monthly_sketches(_data(spark, data_dir).keyed), database_for(data_dir), "borrowers_by_month",
+        f"{job_root(spark, data_dir)}/processed/borrowers_by_month")
+    return borrowers.members_by_period(sketches)
+
+
 # --- learned models -------------------------------------------------------------
 
 def default_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,13 +51,18 @@ class Arrivals:
         )
 
 
+def current_rows(arrivals: Arrivals) -> tuple[DataFrame, DataFrame]:
+    """The raw rows with those of delivered files and the loans' latest states, and the malformed lines."""
+    delivered, malformed = loan_files.ingest(arrivals.lines)
+    rows = arrivals.records.select(*RAW_LOAN_NAMES).unionByName(delivered.select(*RAW_LOAN_NAMES))
+    return servicing.apply_updates(rows, servicing.latest_updates(arrivals.updates)), malformed
+
+
 def store_extract(arrivals: Arrivals, root: str, as_of: str = DEFAULT_AS_OF) -> LoanData:
     """Write the up-to-date extract and the malformed lines, each to a new folder; return its tables."""
     run = catalog.new_version()
     path = f"{root}/raw/current_loans/{run}"
-    delivered, malformed = loan_files.ingest(arrivals.lines)
-    rows = arrivals.records.select(*RAW_LOAN_NAMES).unionByName(delivered.select(*RAW_LOAN_NAMES))
-    current = servicing.apply_updates(rows, servicing.latest_updates(arrivals.updates))
+    current, malformed = current_rows(arrivals)
     run_concurrently([
         lambda: write_parquet(current, path),
         lambda: write_parquet(malformed, f"{root}/bad/current_loans_quarantine/{run}"),
@@ -72,14 +77,67 @@ def refresh_scores(arrivals: Arrivals, database: str, root: str, as_of: str) ->
     Scores of other times stay. A rerun writes to a new folder and then moves the
     table to it, so readers see the earlier run until the new one is whole.
     """
-    spark = arrivals.records.sparkSession
     scores = store_extract(arrivals.by(as_of), root, as_of).scores()
-    tag = datetime.fromisoformat(as_of).strftime("%Y%m%d%H%M%S")
-    path = f"{root}/processed/score_runs/{tag}/{catalog.new_version()}"
-    write_parquet(scores.withColumn("as_of", F.lit(as_of).cast("timestamp")), path)
-    catalog.ensure_database(spark, database)
-    catalog.point_table_at(spark, database, f"loan_scores_{tag}", path)
-    return spark.table(f"{database}.loan_scores_{tag}")
+    return _keep_run(scores.withColumn("as_of", F.lit(as_of).cast("timestamp")), database, root, as_of)
+
+
+def _run_table(as_of: str) -> str:
+    return f"loan_scores_{datetime.fromisoformat(as_of):%Y%m%d%H%M%S}"
+
+
+def _keep_run(scores: DataFrame, database: str, root: str, as_of: str) -> DataFrame:
+    table = _run_table(as_of)
+    return catalog.replace_table(scores, database, table, f"{root}/processed/score_runs/{table}")
+
+
+def refresh_scores_changed(arrivals: Arrivals, database: str, root: str, previous: str, as_of: str) -> DataFrame:
+    """The scores as of a time, made from the previous run by rescoring only the borrowers touched since.
+
+    Touched are borrowers with a row in a file delivered since, before or after that delivery,
+    with a loan id of such a row or of an update, and those listed for exclusion. All else
+    that scoring reads of a borrower is as it was, so the other rows are taken over. Only the
+    touched borrowers' rows, and rows that share their loan ids, are scored. ``rescored`` tells
+    which rows are new. The result is kept as the run of ``as_of``; a missing previous run is
+    made first.
+    """
+    spark = arrivals.records.sparkSession
+    if not spark.catalog.tableExists(f"{database}.{_run_table(previous)}"):
+        refresh_scores(arrivals, database, root, previous)
+    earlier = spark.table(f"{database}.{_run_table(previous)}")
+    if datetime.fromisoformat(previous) == datetime.fromisoformat(as_of):
+        return earlier.withColumn("rescored", F.lit(False))
+
+    now, since = arrivals.by(as_of), F.lit(previous).cast("timestamp_ntz")
+    files = now.lines.where(F.col("delivered_at") > since).select("file_name").distinct()
+
+    def delivered(lines: DataFrame) -> DataFrame:
+        return loan_files.ingest(lines)[0].select(*RAW_LOAN_NAMES)
+
+    redelivered = [delivered(a.lines.join(files, "file_name", "left_semi")) for a in (arrivals.by(previous), now)]
+    moved = entities.with_member_key(redelivered[0].union(redelivered[1])).select("id", "member_id")
+    updated = now.updates.where(F.col("updated_at") > since).select(F.col("loan_id").alias("id"))
+    rows = entities.with_member_key(now.records.select(*RAW_LOAN_NAMES).union(delivered(now.lines)))
+    folder = f"{root}/processed/touched/{catalog.new_version()}"
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        write_parquet(df, f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    ids = kept(moved.select("id").union(updated).distinct(), "ids")
+    listed = now.exclusions.where(F.col("listed_at") > since).select("member_id")
+    members = kept(moved.select("member_id").union(listed).union(
+        rows.join(ids, "id", "left_semi").select("member_id")).where("member_id is not null").distinct(), "members")
+    # Payments are joined by loan id, so rows of others that share one are needed too.
+    shared = rows.join(members, "member_id", "left_semi").select("id").distinct()
+    needed = rows.join(shared, "id", "left_semi").select(*RAW_LOAN_NAMES)
+    current = kept(servicing.apply_updates(needed, servicing.latest_updates(now.updates)), "rows")
+    rescored = LoanData(current, now.exclusions, as_of).scores().join(members, "member_id", "left_semi")
+    scores = rescored.withColumn("rescored", F.lit(True)).unionByName(
+        earlier.drop("as_of").join(members, "member_id", "left_anti").withColumn("rescored", F.lit(False)))
+    stamped = kept(
+        scores.select(*earlier.columns[:-1], F.lit(as_of).cast("timestamp").alias("as_of"), "rescored"), "scores")
+    _keep_run(stamped.drop("rescored"), database, root, as_of)
+    return stamped
 
 
 def score_backtest(arrivals: Arrivals, root: str, as_of: str) -> DataFrame:

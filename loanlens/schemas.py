@@ -74,6 +74,10 @@ LOAN_UPDATES_DDL = (
     "total_pymnt double, total_rec_prncp double, total_rec_int double, "
     "total_rec_late_fee double, last_pymnt_d string, last_pymnt_amnt double, next_pymnt_d string"
 )
+CREDIT_REPORTS_DDL = (
+    "report_id bigint, loan_id string, credit_score double, debt_to_income double, "
+    "revolving_utilization double, open_accounts int, oldest_account string"
+)
 SCORE_POLICIES_DDL = (
     "policy_name string, unacceptable int, very_bad int, bad int, good int, "
     "very_good int, excellent int, weight_payment decimal(5,2), "

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlens.sources.storage import run_concurrently
+from loanlens.sources.storage import run_concurrently, write_parquet
 
 CURRENT_RUN = "current_run"
 RUNS = "_runs"
@@ -54,6 +54,16 @@ def point_table_at(spark: SparkSession, database: str, table: str, path: str) ->
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
 
 
+def replace_table(df: DataFrame, database: str, table: str, folder: str) -> DataFrame:
+    """Write ``df`` to a new folder within ``folder`` and move the catalog table to it once it is whole."""
+    spark = df.sparkSession
+    path = f"{folder}/{new_version()}"
+    write_parquet(df, path)
+    ensure_database(spark, database)
+    point_table_at(spark, database, table, path)
+    return spark.table(f"{database}.{table}")
+
+
 def switch_run(spark: SparkSession, database: str, root: str, run: str, schemas: dict[str, StructType]) -> None:
     """Publish the tables stored in ``root/<name>/run=<run>`` under their names, all at once.
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.schemas import (
+    CREDIT_REPORTS_DDL,
     LOAN_FILE_LINES_DDL,
     LOAN_UPDATES_DDL,
     MEMBER_EXCLUSIONS_DDL,
@@ -35,6 +36,11 @@ def read_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LOAN_UPDATES_DDL).parquet(table_path(data_dir, "loan_updates"))
 
 
+def read_credit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit reports from the time of application."""
+    return spark.read.schema(CREDIT_REPORTS_DDL).parquet(table_path(data_dir, "credit_reports"))
+
+
 def read_member_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caller's list of borrower keys to leave out of scoring."""
     return spark.read.schema(MEMBER_EXCLUSIONS_DDL).parquet(table_path(data_dir, "member_exclusions"))
