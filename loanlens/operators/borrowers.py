@@ -18,7 +18,14 @@ HOUSEHOLD = ["zip_code", "addr_state", "home_ownership"]
 SKETCH_SIZE = 15
 
 
-def similar_borrowers(keyed: DataFrame) -> DataFrame:
+def _kept(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to a new folder within ``folder`` and read back, so that later steps don't repeat it."""
+    path = f"{folder}/{new_version()}"
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def similar_borrowers(keyed: DataFrame, folder: str) -> DataFrame:
     """Links (a, b) between borrower keys, enough to connect all that agree.
 
     Keys agree if household columns are equal, incomes within ten percent and job titles at
@@ -31,7 +38,7 @@ def similar_borrowers(keyed: DataFrame) -> DataFrame:
     rows = keyed.select("member_id", *HOUSEHOLD, money("annual_inc").alias("income"), title.alias("title")).dropna().where(
         (F.col("income") > 0) & (F.col("title") != "")).distinct()
     alike = [*HOUSEHOLD, "income", "title"]
-    people = rows.withColumn("person", F.min("member_id").over(Window.partitionBy(*alike)))
+    people = _kept(rows.withColumn("person", F.min("member_id").over(Window.partitionBy(*alike))), folder)
     same = people.where(F.col("member_id") != F.col("person")).select(F.col("person").alias("a"), F.col("member_id").alias("b"))
 
     length = F.char_length("title")
@@ -42,9 +49,15 @@ def similar_borrowers(keyed: DataFrame) -> DataFrame:
 
     forms = F.concat(F.transform(F.sequence(F.lit(0), length), lambda i: form(i, 0)),
                      F.transform(F.sequence(F.lit(0), length - 1), lambda i: form(i, 1)))
-    band = F.floor(F.log(F.col("income").cast("double")) / -math.log(INCOME_AGREEMENT / 100))
-    filed = people.where(F.col("member_id") == F.col("person")).select(
-        F.explode(forms).alias("form"), band.alias("band"), F.struct("income", "person").alias("who"))
+    # A little wider than the largest agreeable gap, so that rounding never puts a whole band between two such incomes.
+    band = F.floor(F.log(F.col("income").cast("double")) / (-1.001 * math.log(INCOME_AGREEMENT / 100)))
+    first = people.where(F.col("member_id") == F.col("person")).withColumn("band", band)
+    # Only people with another one of their household and about their income are filed.
+    about = Window.partitionBy(*HOUSEHOLD).orderBy("band").rangeBetween(-1, 1)
+    crowded = first.groupBy(*HOUSEHOLD, "band").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(about)).where(
+        F.col("n") > 1)
+    filed = _kept(first.join(crowded, [*HOUSEHOLD, "band"], "left_semi").select(
+        F.explode(forms).alias("form"), "band", F.struct("income", "person").alias("who")), folder)
 
     in_band = Window.partitionBy("form", "band").orderBy("who")
     neighbours = filed.select(F.lag("who").over(in_band).alias("low"), F.col("who").alias("high"))
@@ -63,29 +76,23 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
     so shrink by a factor each round. Every round is written to ``folder``, so a lost executor
     repeats one round at most.
     """
-
-    def kept(df: DataFrame) -> DataFrame:
-        path = f"{folder}/{new_version()}"
-        write_parquet(df, path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-
-    links = kept(links)
+    links = _kept(links, folder)
     labels = links.select(F.explode(F.array("a", "b")).alias("key")).distinct().withColumn("label", F.col("key"))
     while True:
         ends = [labels.select(F.col("key").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab"]
-        uneven = kept(links.join(ends[0], "a").join(ends[1], "b").where("label_a != label_b"))
+        uneven = _kept(links.join(ends[0], "a").join(ends[1], "b").where("label_a != label_b"), folder)
         if uneven.isEmpty():
             return labels.select(F.col("key").alias("member_id"), F.col("label").alias("group_id"))
         lowered = uneven.select(F.explode(F.array("a", "b", "label_a", "label_b")).alias("key"),
                                 F.least("label_a", "label_b").alias("label"))
         labels = labels.union(lowered).groupBy("key").agg(F.min("label").alias("label"))
         named = labels.select(F.col("key").alias("label"), F.col("label").alias("next"))
-        labels = kept(labels.join(named, "label").select("key", F.col("next").alias("label")))
+        labels = _kept(labels.join(named, "label").select("key", F.col("next").alias("label")), folder)
 
 
 def linked_borrowers(keyed: DataFrame, folder: str) -> DataFrame:
     """Every borrower key with the group of keys it is linked to, directly or through others, and the group's size."""
-    groups = connected_groups(similar_borrowers(keyed), folder)
+    groups = connected_groups(similar_borrowers(keyed, folder), folder)
     members = keyed.select("member_id").distinct().join(groups, "member_id", "left").select(
         "member_id", F.coalesce("group_id", "member_id").alias("group_id"))
     return members.join(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("members")), "group_id").select(

@@ -123,12 +123,13 @@ def refresh_scores_changed(arrivals: Arrivals, database: str, root: str, previou
         write_parquet(df, f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    ids = kept(moved.select("id").union(updated).distinct(), "ids")
+    keys = kept(rows.select("id", "member_id"), "keys")
+    ids = moved.select("id").union(updated)
     listed = now.exclusions.where(F.col("listed_at") > since).select("member_id")
     members = kept(moved.select("member_id").union(listed).union(
-        rows.join(ids, "id", "left_semi").select("member_id")).where("member_id is not null").distinct(), "members")
+        keys.join(ids, "id", "left_semi").select("member_id")).where("member_id is not null").distinct(), "members")
     # Payments are joined by loan id, so rows of others that share one are needed too.
-    shared = rows.join(members, "member_id", "left_semi").select("id").distinct()
+    shared = keys.join(members, "member_id", "left_semi").select("id")
     needed = rows.join(shared, "id", "left_semi").select(*RAW_LOAN_NAMES)
     current = kept(servicing.apply_updates(needed, servicing.latest_updates(now.updates)), "rows")
     rescored = LoanData(current, now.exclusions, as_of).scores().join(members, "member_id", "left_semi")
