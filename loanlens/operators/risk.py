@@ -141,9 +141,8 @@ def _yearly_return(funded: Column, total: Column, last: Column, months: Column)
 
     def halve(span: Column, _: Column) -> Column:
         middle = (span["low"] + span["high"]) / 2
-        low = worth(middle) < funded
-        return F.struct(F.when(low, middle).otherwise(span["low"]).alias("low"),
-                        F.when(low, span["high"]).otherwise(middle).alias("high"))
+        return F.when(worth(middle) < funded, F.struct(middle.alias("low"), span["high"].alias("high"))).otherwise(
+            F.struct(span["low"].alias("low"), middle.alias("high")))
 
     # Amounts of up to 18 digits need discounts within e^-50 and e^50.
     found = F.aggregate(F.sequence(F.lit(1), F.lit(64)), F.struct(F.lit(-50.0).alias("low"), F.lit(50.0).alias("high")), halve)
