@@ -3,7 +3,8 @@
 Disguised words (``m0r0n``, ``i d i o t``, ``looooser``) are restored first, as a noisy
 channel: every written character could stand for several letters, a run of one letter
 for one or two, and a gap for a word end or for nothing. The Viterbi path through that
-lattice under a character language model of the whole corpus is the restored text.
+lattice under a character language model of the whole corpus is the restored text. Words
+that look disguised are always decoded, any other word with several readings if it is rare.
 
 The restored words are scored by how much more often they, or words that begin like
 them, occur in toxic than in clean labelled documents; a logistic regression over a
@@ -29,38 +30,52 @@ from loanlens.llm.scratch import stored
 #: Letters that a disguising character may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "l", "+": "t"}
-#: Natural-log cost of reading a character as the letter it resembles, and of dropping a gap.
+#: Natural-log cost of reading a run of characters as the letter they resemble, and of dropping a gap.
 SWAP_COST, GAP_COST = 1.0, 0.5
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Within a word: single letters with gaps, look-alikes beside letters, one letter three times or more.
+#: Within a word: single characters with gaps, look-alikes beside letters, one letter three times or more.
 DISGUISED = re.compile(
-    r"^\W*(?:[^\W_][.*_-]){3,}[^\W_]\W*$|[^\W\d_][0134578@$!|+9]+[^\W\d_]|^[0134578@$!|+9]{1,2}[^\W\d_]{2}"
+    r"^\W*(?:[^\s.*_-][.*_-]){3,}[^\s.*_-]\W*$|[^\W\d_][0134578@$!|+9]+[^\W\d_]|^[0134578@$!|+9]{1,2}[^\W\d_]{2}"
     r"|([^\W\d_])\1\1"
 )
 #: Four or more single characters, each after a space.
 SPACED = re.compile(r" (?:\S ){3,}\S(?!\S)")
+#: A letter that is written twice, or a look-alike anywhere beside a letter: there are other readings.
+AMBIGUOUS = re.compile(r"([^\W\d_])\1|[^\W\d_][0134578@$!|+9]|[0134578@$!|+9][^\W\d_]")
+TWICE = re.compile(r"(\S)\1")
+#: A word is common if it is one in this many words, so there are no more common words than that.
+COMMON_SHARE = 200_000
+#: Letter triples rarer than one in this many letters count as unseen.
+TRIGRAM_SHARE = 1_000_000
 PREFIXES = range(3, 8)
 CACHE = 400_000
 
 
 class Letters:
-    """A character trigram model with words marked off by spaces."""
+    """A character trigram model with words marked off by spaces, and the words too common to be disguises."""
 
-    def __init__(self, trigrams: dict[str, int]):
-        self.trigrams, self.bigrams, self.letters = trigrams, Counter(), len({k[2] for k in trigrams}) + 1
+    def __init__(self, trigrams: dict[str, int], common: frozenset[str] = frozenset()):
+        self.common = common
+        letters, bigrams = len({k[2] for k in trigrams}) + 1, Counter()
         for key, n in trigrams.items():
-            self.bigrams[key[:2]] += n
+            bigrams[key[:2]] += n
+        self.costs = {key: -math.log((n + 0.1) / (bigrams[key[:2]] + 0.1 * letters)) for key, n in trigrams.items()}
+        self.unseen = {key: -math.log(0.1 / (n + 0.1 * letters)) for key, n in bigrams.items()}
+        self.unknown = math.log(letters)
 
     def cost(self, before: str, letter: str) -> float:
-        seen = self.trigrams.get(before + letter, 0) + 0.1
-        return -math.log(seen / (self.bigrams.get(before, 0) + 0.1 * self.letters))
+        found = self.costs.get(before + letter)
+        return self.unseen.get(before, self.unknown) if found is None else found
 
-    def restore(self, written: str) -> str:
-        """The likeliest plain text behind ``written``: the Viterbi path through its lattice."""
+    def restore(self, written: str, pairs: bool = False) -> str:
+        """The likeliest plain text behind ``written``: the Viterbi path through its lattice.
+
+        With ``pairs``, what is written twice stays double; otherwise it may stand for one letter.
+        """
         paths = {"  ": (0.0, "")}
         for char, run in groupby(written.lower()):
-            options = self._readings(char, len(list(run)))
+            options = self._readings(char, len(list(run)), pairs)
             reached: dict[str, tuple[float, str]] = {}
             for before, (cost, text) in paths.items():
                 for letters, extra in options:
@@ -74,19 +89,21 @@ class Letters:
         return min((cost + self.cost(state, " "), text) for state, (cost, text) in paths.items())[1]
 
     @staticmethod
-    def _readings(char: str, count: int) -> list[tuple[str, float]]:
-        if char in LOOKALIKES:
-            return [(x * n, SWAP_COST * n) for x in LOOKALIKES[char] for n in ((1, 2) if count > 1 else (1,))]
-        if not char.isalpha():
+    def _readings(char: str, count: int, pairs: bool) -> list[tuple[str, float]]:
+        if not char.isalpha() and char not in LOOKALIKES:
             return [("", GAP_COST), (" ", 0.0)]
-        return [(char, 0.0)] if count == 1 else [(char, 0.0), (char * 2, 0.0)]
+        cost = SWAP_COST if char in LOOKALIKES else 0.0
+        sizes = (1,) if count == 1 else (2,) if count == 2 and pairs else (1, 2)
+        readings = [(x * n, cost) for x in LOOKALIKES.get(char, char) for n in sizes]
+        return [*readings, (" ", 0.0)] if char == "!" else readings
 
 
 def letter_model(documents: DataFrame, text: str = "text") -> Letters:
-    """Character trigram counts over all words of all documents.
+    """Character trigram counts over all words of all documents, and the common words.
 
-    Tasks hand over word counts, so what is gathered grows with the vocabulary;
-    only the trigram counts, bounded by the alphabet, reach the driver.
+    Tasks hand over word counts, so what is gathered grows with the vocabulary. Only
+    trigrams and words above a fixed share of the corpus reach the driver, so their
+    number is bounded whatever the size or the scripts of the corpus.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,9 +127,14 @@ def letter_model(documents: DataFrame, text: str = "text") -> Letters:
         yield pd.DataFrame(found.items(), columns=["letters", "n"])
 
     words = documents.select(F.col(text).alias("text")).mapInPandas(count, "word string, n bigint")
-    words = words.groupBy("word").agg(F.sum("n").alias("n"))
-    rows = words.mapInPandas(trigrams, "letters string, n bigint").groupBy("letters").agg(F.sum("n")).collect()
-    return Letters(dict(map(tuple, rows)))
+    words = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    count_words, count_letters = words.agg(F.sum("n"), F.sum(F.col("n") * F.length("word"))).first()
+    rows = (
+        words.mapInPandas(trigrams, "letters string, n bigint").groupBy("letters").agg(F.sum("n").alias("n"))
+        .where(F.col("n") * TRIGRAM_SHARE >= (count_letters or 0)).collect()
+    )
+    common = words.where(F.col("n") * COMMON_SHARE >= (count_words or 0)).where(F.col("word").rlike(AMBIGUOUS.pattern))
+    return Letters(dict(map(tuple, rows)), frozenset(row["word"] for row in common.collect()))
 
 
 def _joined(text: str | None) -> list[str]:
@@ -120,14 +142,17 @@ def _joined(text: str | None) -> list[str]:
     return SPACED.sub(lambda m: " " + m[0][1:].replace(" ", "."), f" {text or ''}").split()
 
 
-def _restored(written: str, letters: Letters) -> list[str]:
-    """The lower-cased words behind one written word."""
-    return WORD.findall(letters.restore(written) if DISGUISED.search(written) else written.lower())
+def _restored(written: str, letters: Letters) -> list[list[str]]:
+    """The lower-cased words behind one written word, for each way to read what is written twice."""
+    plain = written.lower()
+    if not DISGUISED.search(written) and (plain in letters.common or not AMBIGUOUS.search(plain)):
+        return [WORD.findall(plain)]
+    return [WORD.findall(letters.restore(written, pairs)) for pairs in ((False, True) if TWICE.search(plain) else (False,))]
 
 
 def restored_words(text: str | None, letters: Letters) -> set[str]:
     """The distinct lower-cased words of a text, disguised ones restored."""
-    return {word for written in set(_joined(text)) for word in _restored(written, letters)}
+    return {word for written in set(_joined(text)) for words in _restored(written, letters) for word in words}
 
 
 def _traits(word: str) -> list[str]:
@@ -151,7 +176,9 @@ class Lexicon(dict):
     def __missing__(self, written: str) -> tuple[float, ...]:
         if len(self) > CACHE:
             self.clear()
-        weights = tuple(w for word in _restored(written, self.letters) if (w := self.weight(word)) > 2.0)
+        readings = [tuple(w for word in words if (w := self.weight(word)) > 2.0)
+                    for words in _restored(written, self.letters)]
+        weights = max(readings, key=sum)
         self[written] = weights
         return weights
 
@@ -198,8 +225,8 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: s
           label: str = "toxic", sample: int = 20_000) -> Model:
     """Fit the scorer on at most ``sample`` labelled documents, chosen by a hash of the id.
 
-    Rows with a null id or label are left out, and an id with several labels counts
-    as toxic if any says so. If one class is missing, every text gets the same score.
+    Rows with a null id or label are left out, an id with several labels counts as toxic
+    if any says so, and of several texts of an id the last in order is read. If one class is missing, every text gets the same score.
     """
     chosen = (
         labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
@@ -209,7 +236,8 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: s
     letters = letter_model(documents, text)
     # At most ``sample`` small rows.
     texts = documents.select(F.col(doc_id).alias("key"), F.col(text).alias("text"))
-    texts = stored(texts.join(F.broadcast(chosen), "key").select("text", "label"), "labelled").repartition(
+    texts = stored(texts.join(F.broadcast(chosen), "key").groupBy("key").agg(
+        F.max("text").alias("text"), F.max("label").alias("label")).drop("key"), "labelled").repartition(
         documents.sparkSession.sparkContext.defaultParallelism)
 
     def traits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

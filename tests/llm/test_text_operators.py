@@ -107,13 +107,40 @@ def test_disguised_insults_are_scored_like_plain_ones(spark, texts):
     docs = table(spark, plain + bad)
     labels = spark.createDataFrame([(i, int(i >= len(plain))) for i in range(2 * len(plain))] + [(None, 1)], "doc_id bigint, toxic int")
     model = toxicity.train(docs, labels)
-    tests = table(spark, ["such a m0r0n he is", "what a m o r o n", "moooron here", "the calm sea", None, ""])
+    disguised = ["such a m0r0n he is", "what a m o r o n", "moooron here", "a morron", "m o r 0 n !"]
+    tests = table(spark, [*disguised, "the calm sea", None, ""])
     scores = [r.score for r in toxicity.score(tests, model).orderBy("doc_id").collect()]
-    assert min(scores[:3]) > 0.5 > max(scores[3:])
+    assert min(scores[:5]) > 0.5 > max(scores[5:])
     untaught = toxicity.train(docs, labels.where("toxic = 0"))
     assert toxicity.score(tests, untaught).where("score > 0.01").count() == 0
 
 
+def test_every_way_to_read_a_disguise():
+    # A made-up language model in which all the plain words are equally common.
+    trigrams = {}
+    for word in ["ass", "as", "stupid", "moron", "hall", "end"]:
+        padded = f"  {word} "
+        for i in range(len(word) + 1):
+            trigrams[padded[i : i + 3]] = trigrams.get(padded[i : i + 3], 0) + 50
+    letters = toxicity.Letters(trigrams, frozenset(["hall"]))
+    for written, plain in [("a$$", "ass"), ("s t u p ! d", "stupid"), ("morron", "moron"), ("stupid!", "stupid"), ("hall", "hall")]:
+        assert plain in toxicity.restored_words(written, letters)
+    assert toxicity.restored_words("hall end", letters) == {"hall", "end"}
+
+
+def test_toxicity_on_held_out_documents(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
+    apart = labels["doc_id"] % 4 == 0
+    model = toxicity.train(docs, labels.where(~apart))
+    scored = toxicity.score(docs, model).join(labels.where(apart & labels["toxic"].isNotNull()), "doc_id").collect()
+    found = [r.toxic for r in scored if r.score >= 0.3]
+    assert sum(found) >= 0.8 * sum(r.toxic for r in scored) and sum(found) >= 0.8 * len(found) > 0
+    # An id repeated on many rows counts once, and no documents give no scores.
+    again = toxicity.train(docs.union(docs.where("doc_id < 3")), labels.where(~apart))
+    assert np.allclose(again.coefficients, model.coefficients, atol=0.5)
+    assert toxicity.score(docs.limit(0), toxicity.train(docs.limit(0), labels)).count() == 0
+
+
 def test_quality_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     apart = labels["doc_id"] % 4 == 0
