@@ -27,15 +27,28 @@ NOTICES = {
                 "GNU General Public License Version 2, June 1991", GPL_HEADER.format("General Public License", 2)],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3",
                  "GNU Lesser General Public License Version 3, 29 June 2007", GPL_HEADER.format("Lesser General Public License", 3)],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1",
+                 "GNU Lesser General Public License Version 2.1, February 1999", GPL_HEADER.format("Lesser General Public License", 2.1)],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3",
+                 "GNU Affero General Public License Version 3, 19 November 2007", GPL_HEADER.format("Affero General Public License", 3)],
+    # The sentence that both BSD licences share stands for the longer one; the shorter is told by its title.
+    "BSD-2-Clause": ["BSD 2-Clause License", "Released under the BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted",
                      "Released under the BSD License"],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "ISC": ["Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any "
+            "purpose with or without fee is hereby granted"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0-1.0": ["Released under CC0 1.0", "dedicated to the public domain under CC0 1.0"],
 }
-MENTION = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
+MENTION = r"(?i)licen[cs]e|permission is hereby|hereby granted|redistribution and use|public domain"
+#: The first words of what ``MENTION`` looks for: a group of lines with a mention has a line with one of them.
+MENTION_START = r"(?i)licen[cs]e|permission|hereby|redistribution|public"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 INLINE = r"(?i)</?(a|abbr|b|bdi|cite|code|em|font|i|mark|q|s|small|span|strong|sub|sup|u)(\s[^>]*)?>"
 BREAKS = r"\n|<[^>]*>"
@@ -88,16 +101,18 @@ def _passages(files: DataFrame, notices: DataFrame, text: Column) -> DataFrame:
     """
     known = notices.select(F.explode(_terms(F.col("notice"))).alias("term")).agg(F.collect_set("term").alias("known"))
     lines = F.filter(F.transform(F.split(F.regexp_replace(text, INLINE, ""), BREAKS), lambda p: F.trim(p)), lambda p: p != "")
+    marked = F.filter(F.transform("lines", lambda p, i: F.when(p.rlike(MENTION_START), i)), lambda i: i.isNotNull())
 
     def groups(n: int) -> Column:
-        joined = F.transform("lines", lambda _, i: F.array_join(F.slice("lines", i + 1, F.lit(n)), " "))
+        starts = F.array_distinct(F.flatten(F.transform("marked", lambda i: F.sequence(F.greatest(i - n + 1, F.lit(0)), i))))
+        joined = F.transform(starts, lambda i: F.array_join(F.slice("lines", i + 1, F.lit(n)), " "))
         told = F.filter(joined, lambda p: p.rlike(MENTION))
-        return told if n == 1 else F.filter(told, lambda p: 3 * F.size(
-            F.filter(_terms(p), lambda w: F.array_contains("known", w))) >= F.size(_terms(p)))
+        return told if n == 1 else F.filter(told, lambda p: F.aggregate(
+            _terms(p), F.lit(0), lambda lead, w: lead + F.when(F.array_contains("known", w), 2).otherwise(-1)) >= 0)
 
     # ``known`` is a single row.
-    return files.withColumn("lines", lines).crossJoin(F.broadcast(known)).withColumn(
-        "passages", F.array_distinct(F.concat(*(groups(n) for n in LINES)))).drop("lines", "known")
+    return files.withColumn("lines", lines).withColumn("marked", marked).crossJoin(F.broadcast(known)).withColumn(
+        "passages", F.array_distinct(F.concat(*(groups(n) for n in LINES)))).drop("lines", "marked", "known")
 
 
 def url_path(url: str | Column) -> Column:

@@ -79,6 +79,17 @@ def test_licences_in_links_headers_and_licence_texts(spark):
 # (at your option) any later version."""
     title = "            GNU GENERAL PUBLIC LICENSE\n              Version {}\n\n Everyone is permitted to copy\n"
     texts = {
+        "AGPL-3.0": ["# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero "
+                     "General Public License as published\n# by the Free Software Foundation, either version 3 of the License, or\n"
+                     "# (at your option) any later version.\nimport os"],
+        "LGPL-2.1": ["GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n\nCopyright (C) 1991, 1999"],
+        "BSD-2-Clause": ["BSD 2-Clause License\n\nCopyright (c) 2020, A. Person\n\nRedistribution and use in source and binary forms, "
+                         "with or without\nmodification, are permitted provided that the following conditions are met:"],
+        "EPL-2.0": ["/*\nThis program and the accompanying materials are made\navailable under the terms of the Eclipse Public "
+                    "License 2.0\nwhich is available at the address below\n*/"],
+        "ISC": ["Copyright (c) 2020 A. Person\n\nPermission to use, copy, modify, and/or distribute this software for any\n"
+                "purpose with or without fee is hereby granted, provided that the above\ncopyright notice appears in all copies."],
+        "Unlicense": ["This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."],
         "CC-BY-4.0": ['<p>Welcome</p><p>Licensed under <a rel="license" href="/by">CC BY 4.0</a></p><p>More</p>'],
         "GPL-3.0": ["import os\n" + header.format(":", ",", 3) + "\nx = 1", title.format("3, 29 June 2007")],
         "GPL-2.0": [header.format(";", ";", 2) + "\n\nx = 1", title.format("2, June 1991")],
