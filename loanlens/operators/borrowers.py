@@ -25,51 +25,63 @@ def _kept(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def similar_borrowers(keyed: DataFrame, folder: str) -> DataFrame:
-    """Links (a, b) between borrower keys, enough to connect all that agree.
-
-    Keys agree if household columns are equal, incomes within ten percent and job titles at
-    most one character apart. Titles are so if they are equal once each gave up at most one
-    character at the same place, so every title is filed under all those forms. Of the keys
-    filed under one form, each only needs a link to the next higher income. A form that very
-    many keys share is split into bands of income, and only the ends of bands meet.
-    """
-    title = F.trim(F.lower("emp_title"))
-    rows = keyed.select("member_id", *HOUSEHOLD, money("annual_inc").alias("income"), title.alias("title")).dropna().where(
-        (F.col("income") > 0) & (F.col("title") != "")).distinct()
-    alike = [*HOUSEHOLD, "income", "title"]
-    people = _kept(rows.withColumn("person", F.min("member_id").over(Window.partitionBy(*alike))), folder)
-    same = people.where(F.col("member_id") != F.col("person")).select(F.col("person").alias("a"), F.col("member_id").alias("b"))
+def similar_titles(titles: DataFrame) -> DataFrame:
+    """(title, forms): what each distinct title has in common with titles one character apart.
 
+    Two titles are at most one character apart if they are equal once each gave up at most one
+    character at the same place. Only such forms that several titles have are returned, and
+    titles and forms are named by their hashes.
+    """
     length = F.char_length("title")
 
     def form(place, dropped: int):
-        return F.xxhash64(*HOUSEHOLD, F.substring("title", F.lit(1), place),
-                          F.substring("title", place + 1 + dropped, length))
-
-    forms = F.concat(F.transform(F.sequence(F.lit(0), length), lambda i: form(i, 0)),
-                     F.transform(F.sequence(F.lit(0), length - 1), lambda i: form(i, 1)))
-    # A little wider than the largest agreeable gap, so that rounding never puts a whole band between two such incomes.
-    band = F.floor(F.log(F.col("income").cast("double")) / (-1.001 * math.log(INCOME_AGREEMENT / 100)))
-    first = people.where(F.col("member_id") == F.col("person")).withColumn("band", band)
-    # Only people with another one of their household and about their income are filed.
-    about = Window.partitionBy(*HOUSEHOLD).orderBy("band").rangeBetween(-1, 1)
-    crowded = first.groupBy(*HOUSEHOLD, "band").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(about)).where(
-        F.col("n") > 1)
-    filed = _kept(first.join(crowded, [*HOUSEHOLD, "band"], "left_semi").select(
-        F.explode(forms).alias("form"), "band", F.struct("income", "person").alias("who")), folder)
-
-    in_band = Window.partitionBy("form", "band").orderBy("who")
-    neighbours = filed.select(F.lag("who").over(in_band).alias("low"), F.col("who").alias("high"))
-    ends = filed.groupBy("form", "band").agg(F.min("who").alias("first"), F.max("who").alias("last"))
-    across = ends.select(F.lag("last").over(Window.partitionBy("form").orderBy("band")).alias("low"), F.col("first").alias("high"))
-    close = F.col("low.income") * 100 >= F.col("high.income") * INCOME_AGREEMENT
-    return neighbours.union(across).where(close).select(F.col("low.person").alias("a"), F.col("high.person").alias("b")).union(
-        same).distinct()
+        return F.xxhash64(F.substring("title", F.lit(1), place), F.substring("title", place + 1 + dropped, length))
+
+    forms = F.array_distinct(F.concat(F.transform(F.sequence(F.lit(0), length), lambda i: form(i, 0)),
+                                      F.transform(F.sequence(F.lit(0), length - 1), lambda i: form(i, 1))))
+    filed = titles.select("title").distinct().select(F.xxhash64("title").alias("hash"), F.explode(forms).alias("form"))
+    shared = filed.groupBy("form").agg(F.collect_list("hash").alias("titles")).where(F.size("titles") > 1)
+    return shared.select("form", F.explode("titles").alias("title")).groupBy("title").agg(F.collect_list("form").alias("forms"))
+
+
+def borrower_rows(keyed: DataFrame) -> DataFrame:
+    """Every raw row's borrower key and, if it can link borrowers, its ``cell``, household, title and income.
+
+    A cell holds the rows of one household and title in a band of incomes so narrow that all of them agree.
+    """
+    title, income = F.trim(F.lower("emp_title")), money("annual_inc")
+    known = (income > 0) & (title != "")
+    for name in HOUSEHOLD:
+        known = known & F.col(name).isNotNull()
+    # A little narrower than the largest agreeable gap, so that rounding never puts too distant incomes in one band.
+    band = F.floor(F.log(income.cast("double")) / (-0.999 * math.log(INCOME_AGREEMENT / 100)))
+    return keyed.select("member_id", F.when(known, F.xxhash64(*HOUSEHOLD, title, band)).alias("cell"),
+                        F.xxhash64(*HOUSEHOLD).alias("household"), title.alias("title"), income.alias("income"))
+
+
+def similar_cells(rows: DataFrame, folder: str) -> DataFrame:
+    """Links (a, b) between cells, enough to connect all that hold agreeing rows.
+
+    Of the cells of one household that share a form of their titles, each only needs a link to
+    the one that reaches the highest income of those that begin lower. There are few such cells,
+    however many borrowers they hold.
+    """
+    rows = rows.where(F.col("cell").isNotNull())
+    cells = _kept(rows.groupBy("cell").agg(
+        F.any_value("household").alias("household"), F.any_value(F.xxhash64("title")).alias("title"),
+        F.min("income").alias("low"), F.max("income").alias("high")), folder)
+    forms = F.concat(F.array("title"), F.coalesce("forms", F.array().cast("array<bigint>")))
+    filed = cells.join(similar_titles(rows), "title", "left").select(
+        "cell", "low", "high", "household", F.explode(forms).alias("form")).select(
+        F.xxhash64("household", "form").alias("place"), "low", F.struct("high", "cell").alias("reach"))
+    lower = Window.partitionBy("place").orderBy("low", "reach").rowsBetween(Window.unboundedPreceding, -1)
+    met = filed.withColumn("widest", F.max("reach").over(lower)).where(
+        F.col("widest.high") * 100 >= F.col("low") * INCOME_AGREEMENT)
+    return met.select(F.col("widest.cell").alias("a"), F.col("reach.cell").alias("b")).distinct()
 
 
 def connected_groups(links: DataFrame, folder: str) -> DataFrame:
-    """(member_id, group_id) of every linked key: the smallest key it reaches over links (a, b).
+    """(key, label) of every linked key: the smallest key it reaches over links (a, b).
 
     Each round lowers the label of both ends of a link, and of the keys that these labels
     name, to the lower of the two labels; then every key takes the label of its label. Paths
@@ -82,7 +94,7 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
         ends = [labels.select(F.col("key").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab"]
         uneven = _kept(links.join(ends[0], "a").join(ends[1], "b").where("label_a != label_b"), folder)
         if uneven.isEmpty():
-            return labels.select(F.col("key").alias("member_id"), F.col("label").alias("group_id"))
+            return labels
         lowered = uneven.select(F.explode(F.array("a", "b", "label_a", "label_b")).alias("key"),
                                 F.least("label_a", "label_b").alias("label"))
         labels = labels.union(lowered).groupBy("key").agg(F.min("label").alias("label"))
@@ -91,12 +103,26 @@ def connected_groups(links: DataFrame, folder: str) -> DataFrame:
 
 
 def linked_borrowers(keyed: DataFrame, folder: str) -> DataFrame:
-    """Every borrower key with the group of keys it is linked to, directly or through others, and the group's size."""
-    groups = connected_groups(similar_borrowers(keyed, folder), folder)
-    members = keyed.select("member_id").distinct().join(groups, "member_id", "left").select(
-        "member_id", F.coalesce("group_id", "member_id").alias("group_id"))
-    return members.join(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("members")), "group_id").select(
-        "member_id", "group_id", "members")
+    """Every borrower key with the group of keys it is linked to, directly or through others, and the group's size.
+
+    Borrowers are linked if a row of each agree: household columns are equal, incomes within ten
+    percent and job titles at most one character apart. Rows are taken together in cells, and
+    groups are found among the cells.
+    """
+    rows = borrower_rows(keyed)
+    members = _kept(rows.groupBy("member_id").agg(F.sort_array(F.collect_set("cell")).alias("cells")).select(
+        "member_id", F.try_element_at("cells", F.lit(1)).alias("cell"), "cells"), folder)
+    # A key may stand for several different rows; it connects their cells.
+    same = members.where(F.size("cells") > 1).select(F.col("cell").alias("a"), F.explode("cells").alias("b")).where("a != b")
+    labels = connected_groups(similar_cells(rows, folder).union(same), folder)
+    known = members.where(F.col("cell").isNotNull())
+    cells = known.groupBy("cell").agg(F.min("member_id").alias("first"), F.count(F.lit(1)).alias("n")).join(
+        labels.withColumnRenamed("key", "cell"), "cell", "left").withColumn("label", F.coalesce("label", "cell"))
+    cells = _kept(cells, folder)
+    groups = cells.groupBy("label").agg(F.min("first").alias("group_id"), F.sum("n").alias("members"))
+    found = known.select("member_id", "cell").join(cells.select("cell", "label").join(groups, "label"), "cell")
+    alone = members.where(F.col("cell").isNull()).select("member_id", F.col("member_id").alias("group_id"), F.lit(1).cast("bigint").alias("members"))
+    return found.select("member_id", "group_id", "members").union(alone)
 
 
 def monthly_sketches(keyed: DataFrame) -> DataFrame:

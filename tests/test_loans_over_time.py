@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,6 +175,18 @@ def test_a_person_with_a_new_title_and_income_is_linked(spark, scratch_dir):
     assert found == {"k1": ("k1", 3), "k2": ("k1", 3), "k3": ("k1", 3), "k4": ("k4", 1), "k5": ("k5", 1)}
 
 
+def test_linking_a_crowded_household_stores_few_rows(spark, scratch_dir):
+    # Made-up borrowers of one household; their titles are alike or differ in one letter.
+    people = spark.range(3000).select(
+        F.format_string("k%05d", "id").alias("member_id"), F.lit("100xx").alias("zip_code"), F.lit("NY").alias("addr_state"),
+        F.lit("RENT").alias("home_ownership"), (40000.0 + F.col("id") * 10).alias("annual_inc"),
+        F.concat(F.lit("senior registered nurse, night shift "), F.chr(65 + F.col("id") % 5)).alias("emp_title"))
+    found = borrowers.linked_borrowers(people, scratch_dir).groupBy("group_id", "members").count().collect()
+    assert [tuple(row) for row in found] == [("k00000", 3000, 3000)]
+    stored = sum(spark.read.parquet(str(folder)).count() for folder in Path(scratch_dir).iterdir())
+    assert stored < 2 * 3000
+
+
 def test_sketches_answer_any_period_within_three_percent(spark, small_dir):
     keyed = LoanData.load(spark, small_dir).keyed
     months = defaultdict(set)
