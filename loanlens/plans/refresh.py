@@ -2,8 +2,8 @@
 
 A run at an ``as_of`` time sees what had arrived by then: the raw extract, the
 delivered loan files, the servicing updates and the caller's exclusion entries.
-The up-to-date extract is stored first, so that scoring reads only the columns it
-needs and repeats no parsing.
+The up-to-date extract is stored first, as rows and the latest states of their loans,
+so that scoring looks up states for only the columns it needs and repeats no parsing.
 """
 
 from __future__ import annotations
@@ -51,24 +51,35 @@ class Arrivals:
         )
 
 
+def listed_rows(arrivals: Arrivals) -> tuple[DataFrame, DataFrame]:
+    """The raw rows with those of delivered files, and the malformed lines."""
+    delivered, malformed = loan_files.ingest(arrivals.lines)
+    return arrivals.records.select(*RAW_LOAN_NAMES).unionByName(delivered.select(*RAW_LOAN_NAMES)), malformed
+
+
 def current_rows(arrivals: Arrivals) -> tuple[DataFrame, DataFrame]:
     """The raw rows with those of delivered files and the loans' latest states, and the malformed lines."""
-    delivered, malformed = loan_files.ingest(arrivals.lines)
-    rows = arrivals.records.select(*RAW_LOAN_NAMES).unionByName(delivered.select(*RAW_LOAN_NAMES))
+    rows, malformed = listed_rows(arrivals)
     return servicing.apply_updates(rows, servicing.latest_updates(arrivals.updates)), malformed
 
 
 def store_extract(arrivals: Arrivals, root: str, as_of: str = DEFAULT_AS_OF) -> LoanData:
-    """Write the up-to-date extract and the malformed lines, each to a new folder; return its tables."""
+    """Write the up-to-date extract and the malformed lines, each to a new folder; return its tables.
+
+    Whole rows are stored as they came, beside the latest state of every loan, so they need not be moved to meet.
+    """
     run = catalog.new_version()
-    path = f"{root}/raw/current_loans/{run}"
-    current, malformed = current_rows(arrivals)
+    path, states_path = f"{root}/raw/current_loans/{run}", f"{root}/raw/current_states/{run}"
+    rows, malformed = listed_rows(arrivals)
+    states = servicing.latest_updates(arrivals.updates).select("loan_id", *servicing.UPDATED_COLUMNS)
     run_concurrently([
-        lambda: write_parquet(current, path),
+        lambda: write_parquet(rows, path),
+        lambda: write_parquet(states, states_path),
         lambda: write_parquet(malformed, f"{root}/bad/current_loans_quarantine/{run}"),
     ])
-    stored = current.sparkSession.read.schema(RAW_LOAN_DDL).parquet(path)
-    return LoanData(stored, arrivals.exclusions, as_of)
+    spark = rows.sparkSession
+    return LoanData(spark.read.schema(RAW_LOAN_DDL).parquet(path), arrivals.exclusions, as_of,
+                    spark.read.schema(states.schema).parquet(states_path))
 
 
 def refresh_scores(arrivals: Arrivals, database: str, root: str, as_of: str) -> DataFrame:

@@ -32,16 +32,22 @@ FIELD_COUNT = len(RAW_LOAN_COLUMNS)
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of each file's latest delivery, copies removed.
+LINE_KEY = ["file_name", "line_no", "delivered_at"]
+
+
+def current_lines(lines: DataFrame) -> DataFrame:
+    """Lines of each file's latest delivery, copies included.
 
     The latest delivery per file is a small aggregate (one row per file) that
-    adaptive execution broadcasts into the semi join, so the lines themselves
-    are shuffled only once, to drop copies.
+    adaptive execution broadcasts into the semi join, so the lines are not shuffled.
     """
     latest = lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    current = lines.join(latest, on=["file_name", "delivered_at"], how="left_semi")
-    return current.dropDuplicates(["file_name", "line_no", "delivered_at"])
+    return lines.join(latest, on=["file_name", "delivered_at"], how="left_semi")
+
+
+def latest_deliveries(lines: DataFrame) -> DataFrame:
+    """Lines of each file's latest delivery, copies removed."""
+    return current_lines(lines).dropDuplicates(LINE_KEY)
 
 
 def csv_tokens(line: Column) -> Column:
@@ -100,8 +106,8 @@ def malformed_rows(parsed: DataFrame) -> DataFrame:
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines) of the latest delivery of every file."""
-    parsed = parse_lines(latest_deliveries(lines))
-    return typed_rows(parsed), malformed_rows(parsed)
+    malformed = malformed_rows(parse_lines(current_lines(lines)))
+    return typed_rows(parse_lines(latest_deliveries(lines))), malformed.dropDuplicates(LINE_KEY)
 
 
 def ingest_to(lines: DataFrame, rows_path: str, quarantine_path: str) -> DataFrame:

@@ -54,6 +54,17 @@ def test_latest_update_replaces_the_state_with_its_nulls(spark, tiny_dir):
     assert {r.id: r.loan_status for r in servicing.apply_updates(raw, latest).collect()} == {"a": None, "b": "Default"}
 
 
+def test_updates_are_stored_beside_whole_rows(spark, tiny_dir, scratch_dir):
+    arrivals = refresh.Arrivals.load(spark, tiny_dir)
+    data = refresh.store_extract(arrivals, scratch_dir)
+    current = refresh.current_rows(arrivals)[0]
+    assert rows_of(data.raw) == rows_of(current)
+    assert rows_of(data.scores()) == rows_of(LoanData(current, arrivals.exclusions).scores())
+    # Whole rows stay where they were read: the extract's own are stored without a shuffle.
+    stored = rows_of(spark.read.schema(data.raw.schema).parquet(f"{scratch_dir}/raw/current_loans/*"))
+    assert not rows_of(arrivals.records.select(data.raw.columns)) - stored
+
+
 def test_drift_names_every_change(spark):
     schema = "member_id string, loan_score decimal(17,4), loan_final_grade string"
     frame = "SELECT member_id, CAST(s AS DECIMAL(17,4)) AS loan_score, g AS loan_final_grade FROM VALUES {} AS t(member_id, s, g)"
