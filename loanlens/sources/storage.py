@@ -55,8 +55,11 @@ def job_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with ``df`` as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the folder at ``path`` with ``df`` as Parquet.
+
+    Borrower keys are random digits, which Spark's default compression leaves at full length.
+    """
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from loanlens.functions.keys import packed, unpacked
 from loanlens.operators import scoring
 from loanlens.plans.datasets import LoanData
-from loanlens.sources.storage import read_csv
+from loanlens.sources.storage import read_csv, write_parquet
 from tests.helpers import rows_of
 
 
@@ -53,3 +57,18 @@ def test_scoring_can_keep_borrowers_without_delinquency(spark, tiny_dir):
     assert strict_ids <= set(lenient_rows)
     assert all(lenient_rows[m] == 0 for m in set(lenient_rows) - strict_ids)
     assert len(lenient_rows) > len(strict_ids)
+
+
+def test_stored_borrower_keys_take_little_more_than_their_information(spark, scratch_dir):
+    keys = spark.range(20000).coalesce(1).select(F.sha2(F.col("id").cast("string"), 256).alias("member_id"))
+    write_parquet(keys, f"{scratch_dir}/keys")
+    assert sum(f.stat().st_size for f in Path(scratch_dir, "keys").glob("*.parquet")) < 45 * 20000
+
+
+def test_packed_keys_are_unpacked_as_they_were(spark):
+    # Made-up keys: a fingerprint, the same in capitals, texts of 31 to 33 characters, accents, empty and NULL.
+    keys = ["0a" * 32, "0A" * 32, "0a" * 31, "x" * 31, "x" * 32, "x" * 33, "é\u4e00", "01", "", None]
+    df = spark.createDataFrame([(k,) for k in keys], "member_id string").select("member_id", packed("member_id").alias("short"))
+    rows = df.withColumn("back", unpacked("short")).collect()
+    assert [r.back for r in rows] == keys
+    assert len({bytes(r.short) for r in rows[:-1]}) == len(keys) - 1 and len(rows[0].short) == 33
