@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.keys import packed, unpacked
 from loanlens.functions.points import CODED_POLICY, ScorePolicy
 from loanlens.operators import entities, exclusion
 from loanlens.operators.scoring import score_members, scoring_inputs
@@ -261,14 +262,15 @@ def score_loans(spark: SparkSession, database: str, root: str, policy: ScorePoli
     run = catalog.current_run(spark, database)
 
     def published(name: str) -> DataFrame:
-        return catalog.table_of_run(spark, database, name, run)
+        table = catalog.table_of_run(spark, database, name, run)
+        return table.withColumn("member_id", packed("member_id")) if "member_id" in table.columns else table
 
     inputs = scoring_inputs(
         exclusion.single_rows(published("loans")), published("loans_repayments"),
         published("loans_defaulters_delinq_new"), published("loans_defaulters_detail_rec_enq_new"),
         published("customers_new"), published(EXCLUSION_TABLE),
     )
-    scores = score_members(inputs, policy)
+    scores = score_members(inputs, policy).withColumn("member_id", unpacked("member_id"))
     path = f"{root}/processed/loan_score_{policy.policy_name}"
     write_parquet(scores, path)
     return spark.read.parquet(path)
