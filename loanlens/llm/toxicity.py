@@ -17,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -44,11 +45,16 @@ SPACED = re.compile(r" (?:\S ){3,}\S(?!\S)")
 #: A letter that is written twice, or a look-alike anywhere beside a letter: there are other readings.
 AMBIGUOUS = re.compile(r"([^\W\d_])\1|[^\W\d_][0134578@$!|+9]|[0134578@$!|+9][^\W\d_]")
 TWICE = re.compile(r"(\S)\1")
+#: The first letter that each look-alike may stand for; the only other choice is between i and l.
+ALIKE = str.maketrans({mark: letters[0] for mark, letters in LOOKALIKES.items()})
+REPEATED, BREAKS, INNER_MARK = re.compile(r"(.)\1+"), re.compile(r"[\W\d_]+"), re.compile(r"![^!]")
 #: A word is common if it is one in this many words, so there are no more common words than that.
 COMMON_SHARE = 200_000
 #: Letter triples rarer than one in this many letters count as unseen.
 TRIGRAM_SHARE = 1_000_000
 PREFIXES = range(3, 8)
+#: So many letters of a word's outline decide whether it is decoded.
+OUTLINE = 9
 CACHE = 400_000
 
 
@@ -142,6 +148,7 @@ def _joined(text: str | None) -> list[str]:
     return SPACED.sub(lambda m: " " + m[0][1:].replace(" ", "."), f" {text or ''}").split()
 
 
+@lru_cache(CACHE // 4)
 def _restored(written: str, letters: Letters) -> list[list[str]]:
     """The lower-cased words behind one written word, for each way to read what is written twice."""
     plain = written.lower()
@@ -160,6 +167,11 @@ def _traits(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
 
 
+def _outline(letters: str) -> str:
+    """What all readings of a word have in common: one letter for those alike, none repeated."""
+    return REPEATED.sub(r"\1", letters.replace("l", "i"))[:OUTLINE]
+
+
 class Lexicon(dict):
     """Telling weights of written words, worked out when first met and forgotten when too many.
 
@@ -172,27 +184,50 @@ class Lexicon(dict):
                  own: int | None = None):
         super().__init__()
         self.letters, self.counts, self.sizes, self.own = letters, counts, (toxic, clean), own
+        self.telling = {trait: odds for trait in counts if (odds := self._log_odds(trait)) > 2.0}
+        self.outlines = {_outline(trait.removesuffix("-")) for trait in self.telling}
+        self.lengths = sorted({len(outline) for outline in self.outlines})
 
     def __missing__(self, written: str) -> tuple[float, ...]:
         if len(self) > CACHE:
             self.clear()
-        readings = [tuple(w for word in words if (w := self.weight(word)) > 2.0)
-                    for words in _restored(written, self.letters)]
-        weights = max(readings, key=sum)
+        weights: tuple[float, ...] = ()
+        if self.may_tell(written):
+            readings = [tuple(w for word in words if (w := self.weight(word)))
+                        for words in _restored(written, self.letters)]
+            weights = max(readings, key=sum)
         self[written] = weights
         return weights
 
+    def may_tell(self, written: str) -> bool:
+        """False only if no way to read the word has a telling trait, so that it need not be decoded.
+
+        A reading can start a word at the beginning, after a break or after an exclamation mark.
+        """
+        plain = written.lower()
+        if plain in self.letters.common:
+            return True
+        parts = [plain]
+        if not plain.isalpha():
+            parts = BREAKS.sub(" ", plain.translate(ALIKE)).split()
+            if len(parts) > 8 or INNER_MARK.search(plain) or not all(map(str.isalpha, parts)):
+                return True
+        for i in range(len(parts)):
+            outline = _outline("".join(parts[i:]))
+            if not self.outlines.isdisjoint([outline[:n] for n in self.lengths]):
+                return True
+        return False
+
+    def _log_odds(self, trait: str) -> float:
+        toxic, clean = self.counts[trait]
+        toxic, clean = toxic - (self.own == 1), max(0, clean - (self.own == 0))
+        if toxic <= 1:
+            return 0.0
+        return math.log((toxic + 0.5) / (self.sizes[0] + 1)) - math.log((clean + 0.5) / (self.sizes[1] + 1))
+
     def weight(self, word: str) -> float:
-        """The largest log-odds of the word's traits."""
-        best = 0.0
-        for trait in _traits(word):
-            if trait in self.counts:
-                toxic, clean = self.counts[trait]
-                toxic, clean = toxic - (self.own == 1), max(0, clean - (self.own == 0))
-                if toxic > 1:
-                    best = max(best, math.log((toxic + 0.5) / (self.sizes[0] + 1))
-                               - math.log((clean + 0.5) / (self.sizes[1] + 1)))
-        return best
+        """The largest log-odds of the word's telling traits, zero if it has none."""
+        return max(self.telling.get(trait, 0.0) for trait in _traits(word))
 
     def features(self, text: str | None) -> list[float]:
         """The three most telling words' weights and the share of telling words, in logs."""

@@ -128,6 +128,17 @@ def test_every_way_to_read_a_disguise():
     assert toxicity.restored_words("hall end", letters) == {"hall", "end"}
 
 
+def test_only_words_that_may_tell_something_are_decoded(monkeypatch):
+    # Made-up counts in which one mild insult is telling.
+    lexicon = toxicity.Lexicon(toxicity.Letters({"  m": 1}), {"moron": (50, 0), "mor-": (50, 0)}, 100, 100)
+    decoded = []
+    monkeypatch.setattr(toxicity.Letters, "restore", lambda self, written, pairs=False: decoded.append(written) or "moron")
+    assert [lexicon[w] for w in ["haall", "s3a", "tumoorr", "l!fe", ""]][:3] == [(), (), ()]
+    assert not {"haall", "s3a", "tumoorr"} & set(decoded)
+    for written in ["m0r0n", "MMOORR0N!", "so-m.o.r0n", "oh!m0ron", "m-0-r-o-n-1-2-3-4-5"]:
+        assert lexicon[written] and written in decoded
+
+
 def test_toxicity_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     apart = labels["doc_id"] % 4 == 0
