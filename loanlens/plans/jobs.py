@@ -132,21 +132,14 @@ def export_single_csv(data: LoanData, root: str) -> DataFrame:
     """Write each raw entity as exactly one headed CSV file for downstream tools."""
     spark = data.spark
     paths = {entity: f"{root}/export/{entity}" for entity in entities.ENTITY_SPLITS}
-    run_concurrently(
-        lambda split=split, p=paths[entity]: write_single_csv(split(data.keyed), p)
-        for entity, split in entities.ENTITY_SPLITS.items()
-    )
-    rows = [(entity, len(spark.read.text(path).inputFiles()), path) for entity, path in paths.items()]
-    result = None
-    for entity, files, path in rows:
-        part = (
-            spark.read.option("header", "true").option("multiLine", "true")
-            .option("quote", '"').option("escape", '"').csv(path)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(entity).alias("entity"), F.lit(files).cast("int").alias("files"), "row_count")
-        )
-        result = part if result is None else result.unionByName(part)
-    return result
+    counts = {}
+
+    def export(entity: str) -> None:
+        counts[entity] = write_single_csv(entities.ENTITY_SPLITS[entity](data.keyed), paths[entity])
+
+    run_concurrently([lambda entity=entity: export(entity) for entity in paths])
+    rows = [(entity, len(spark.read.text(path).inputFiles()), counts[entity]) for entity, path in paths.items()]
+    return spark.createDataFrame(rows, "entity string, files int, row_count bigint")
 
 
 def publish_tables(data: LoanData, database: str, root: str) -> DataFrame:

@@ -12,7 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
 }
 
+# A task copies so much of a file that many tasks write.
+BLOCK_BYTES = 128 * 2**20
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder jobs write under, read from the session's settings."""
@@ -83,13 +89,71 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, header:
     return reader.csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with ``df`` as exactly one headed CSV file.
+def write_single_csv(df: DataFrame, path: str) -> int:
+    """Replace the folder at ``path`` with ``df`` as exactly one headed CSV file; return its number of rows.
 
-    One file means one writer; ``repartition(1)`` keeps everything upstream
-    of the writer parallel, where ``coalesce(1)`` would run it in one task.
+    Tasks write parts, whose rows are counted as stored, and then copy blocks of bytes to their
+    places in the one file, so none reads more than its share. That needs storage mounted as a
+    folder; any other takes a file from one writer only, so there one task writes all rows.
     """
-    write_csv(df.repartition(1), path)
+    spark = df.sparkSession
+    run = f"{path}_parts/{uuid.uuid4().hex}"
+    write_csv(df.limit(0), f"{run}/header")
+    header = _files(spark, f"{run}/header")
+    if not all(uri.startswith("file:") for uri in header):
+        write_csv(df.repartition(1), path)
+        return read_csv(spark, path, schema="field string").count()
+    write_csv(df, f"{run}/rows", header=False)
+    rows = read_csv(spark, f"{run}/rows", schema="field string", header=False).count()
+
+    parts, size = [], 0
+    for name in map(_local, [*header, *_files(spark, f"{run}/rows")]):
+        parts.append((name, size, os.path.getsize(name)))
+        size += parts[-1][2]
+    joined = f"{os.path.dirname(os.path.dirname(parts[0][0]))}/joined.csv"
+    with open(joined, "wb") as file:
+        file.truncate(size)
+    block = BLOCK_BYTES
+    starts = range(0, size, block)
+    spark.sparkContext.parallelize(starts, max(1, len(starts))).foreach(
+        lambda start: _copy_bytes(parts, joined, start, min(start + block, size)))
+
+    # The new folder holds a header only until the whole file takes its place.
+    write_csv(df.limit(0), path)
+    target = _local(_files(spark, path)[0])
+    folder, name = os.path.split(target)
+    if os.path.exists(f"{folder}/.{name}.crc"):
+        os.remove(f"{folder}/.{name}.crc")
+    os.replace(joined, target)
+    for name, _, _ in parts:
+        os.remove(name)
+    return rows
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    return sorted(spark.read.text(path).inputFiles())
+
+
+def _local(uri: str) -> str:
+    return url2pathname(urlparse(uri).path)
+
+
+def _copy_bytes(parts: list[tuple[str, int, int]], target: str, start: int, end: int) -> None:
+    """Write the bytes from ``start`` to ``end`` of the joined parts (name, first byte, size) to their place."""
+    with open(target, "r+b") as out:
+        out.seek(start)
+        for name, first, size in parts:
+            left = min(end, first + size) - max(start, first)
+            if left <= 0:
+                continue
+            with open(name, "rb") as part:
+                part.seek(max(start, first) - first)
+                while left:
+                    piece = part.read(min(left, 2**20))
+                    if not piece:
+                        raise EOFError(f"{name} is shorter than when it was written")
+                    out.write(piece)
+                    left -= len(piece)
 
 
 def run_concurrently(actions) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import entities
 from loanlens.plans import jobs
 from loanlens.plans.datasets import LoanData
-from loanlens.sources import catalog
+from loanlens.sources import catalog, storage
 from loanlens.sources.storage import read_csv, write_single_csv
 from tests.helpers import rows_of
 
@@ -38,6 +38,20 @@ def test_single_csv_round_trip_keeps_text(spark, scratch_dir):
     assert got["b"].text in ("", None)
 
 
+def test_many_tasks_write_one_csv_file(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(storage, "BLOCK_BYTES", 1000)
+    # Made-up text whose quotes and line breaks fall on the borders of blocks.
+    df = spark.range(0, 600, 1, 5).selectExpr("id", "concat('a \"b\",\n', repeat('é', cast(id % 40 as int))) AS text")
+    path = os.path.join(scratch_dir, "one file")
+    for _ in range(2):
+        assert write_single_csv(df, path) == 600
+        assert len(glob.glob(os.path.join(path, "*.csv"))) == 1
+        assert rows_of(read_csv(spark, path, schema="id bigint, text string")) == rows_of(df)
+    assert write_single_csv(df.limit(0), path) == 0
+    assert read_csv(spark, path).columns == ["id", "text"]
+    assert not [name for _, _, names in os.walk(f"{path}_parts") for name in names if name.endswith(".csv")]
+
+
 def test_export_single_csv_round_trips_entities(spark, tiny_dir, scratch_dir):
     data = LoanData.load(spark, tiny_dir)
     report = {r.entity: r for r in jobs.export_single_csv(data, scratch_dir).collect()}
