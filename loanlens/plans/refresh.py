@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions.keys import packed, unpacked
 from loanlens.operators import entities, reports, servicing
 from loanlens.plans.datasets import DEFAULT_AS_OF, LoanData
 from loanlens.schemas import RAW_LOAN_DDL, RAW_LOAN_NAMES
@@ -125,7 +126,8 @@ def refresh_scores_changed(arrivals: Arrivals, database: str, root: str, previou
         return loan_files.ingest(lines)[0].select(*RAW_LOAN_NAMES)
 
     redelivered = [delivered(a.lines.join(files, "file_name", "left_semi")) for a in (arrivals.by(previous), now)]
-    moved = entities.with_member_key(redelivered[0].union(redelivered[1])).select("id", "member_id")
+    short = packed("member_id").alias("member_id")
+    moved = entities.with_member_key(redelivered[0].union(redelivered[1])).select("id", short)
     updated = now.updates.where(F.col("updated_at") > since).select(F.col("loan_id").alias("id"))
     rows = entities.with_member_key(now.records.select(*RAW_LOAN_NAMES).union(delivered(now.lines)))
     folder = f"{root}/processed/touched/{catalog.new_version()}"
@@ -134,18 +136,20 @@ def refresh_scores_changed(arrivals: Arrivals, database: str, root: str, previou
         write_parquet(df, f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    keys = kept(rows.select("id", "member_id"), "keys")
+    keys = kept(rows.select("id", short), "keys")
     ids = moved.select("id").union(updated)
-    listed = now.exclusions.where(F.col("listed_at") > since).select("member_id")
+    listed = now.exclusions.where(F.col("listed_at") > since).select(short)
     members = kept(moved.select("member_id").union(listed).union(
         keys.join(ids, "id", "left_semi").select("member_id")).where("member_id is not null").distinct(), "members")
     # Payments are joined by loan id, so rows of others that share one are needed too.
     shared = keys.join(members, "member_id", "left_semi").select("id")
     needed = rows.join(shared, "id", "left_semi").select(*RAW_LOAN_NAMES)
     current = kept(servicing.apply_updates(needed, servicing.latest_updates(now.updates)), "rows")
-    rescored = LoanData(current, now.exclusions, as_of).scores().join(members, "member_id", "left_semi")
+    rescored = LoanData(current, now.exclusions, as_of).scores().withColumn("member_id", short).join(
+        members, "member_id", "left_semi")
     scores = rescored.withColumn("rescored", F.lit(True)).unionByName(
-        earlier.drop("as_of").join(members, "member_id", "left_anti").withColumn("rescored", F.lit(False)))
+        earlier.drop("as_of").withColumn("member_id", short).join(members, "member_id", "left_anti")
+        .withColumn("rescored", F.lit(False))).withColumn("member_id", unpacked("member_id"))
     stamped = kept(
         scores.select(*earlier.columns[:-1], F.lit(as_of).cast("timestamp").alias("as_of"), "rescored"), "scores")
     _keep_run(stamped.drop("rescored"), database, root, as_of)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import entities
-from loanlens.plans import jobs
+from loanlens.plans import jobs, refresh
 from loanlens.plans.datasets import LoanData
 from loanlens.sources import catalog, storage
 from loanlens.sources.storage import read_csv, write_single_csv
@@ -72,6 +72,15 @@ def test_clean_tables_have_csv_copies(spark, tiny_dir, scratch_dir):
     assert stored.count() == copy.count() == data.loans.count()
 
 
+def test_rescoring_stores_short_borrower_keys(spark, tiny_dir, scratch_dir):
+    arrivals = refresh.Arrivals.load(spark, tiny_dir)
+    refresh.refresh_scores_changed(
+        arrivals, "loans_short_keys_test", scratch_dir, "2019-10-01 00:00:00", "2019-10-02 00:00:00")
+    for name in ("keys", "members"):
+        folder, = glob.glob(os.path.join(scratch_dir, "processed", "touched", "*", name))
+        assert dict(spark.read.parquet(folder).dtypes)["member_id"] == "binary"
+
+
 def test_publish_then_snapshot_is_idempotent(spark, tiny_dir, scratch_dir):
     data = LoanData.load(spark, tiny_dir)
     database = "loans_publish_test"
