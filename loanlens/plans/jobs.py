@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.keys import packed, unpacked
+from loanlens.functions.keys import packed, packed_sql, unpacked, unpacked_sql
 from loanlens.functions.points import CODED_POLICY, ScorePolicy
 from loanlens.operators import entities, exclusion
 from loanlens.operators.scoring import score_members, scoring_inputs
@@ -190,26 +190,29 @@ def consolidated_view_sql(database: str) -> str:
 
     A kept borrower has one loan. Grouping loans by borrower first, and keeping
     groups of one, combines a hot key before the shuffle, so the joins by
-    borrower key see none.
+    borrower key see none. Those joins come first and on packed keys, so loans move
+    once to be grouped and once more to meet their repayments.
     """
     db = catalog.quote_name(database)
+    key = packed_sql("member_id")
     return f"""
-        SELECT l.loan_id, l.member_id, l.funded_amount, l.loan_status, l.loan_purpose,
+        SELECT l.loan_id, {unpacked_sql('l.borrower')} AS member_id, l.funded_amount, l.loan_status, l.loan_purpose,
                r.total_payment_received, r.last_payment_amount,
                c.annual_income, c.address_state, c.grade, c.sub_grade,
                d.delinq_2yrs, e.pub_rec, e.inq_last_6mths
         FROM (
-            SELECT member_id, any_value(loan_id) AS loan_id, any_value(funded_amount) AS funded_amount,
+            SELECT {key} AS borrower, any_value(loan_id) AS loan_id, any_value(funded_amount) AS funded_amount,
                    any_value(loan_status) AS loan_status, any_value(loan_purpose) AS loan_purpose
             FROM {db}.loans
-            GROUP BY member_id
+            GROUP BY {key}
             HAVING count(*) = 1
         ) l
-        LEFT ANTI JOIN {db}.{EXCLUSION_TABLE} x ON l.member_id = x.member_id
+        LEFT ANTI JOIN (SELECT {key} AS borrower FROM {db}.{EXCLUSION_TABLE}) x ON l.borrower = x.borrower
+        LEFT JOIN (SELECT *, {key} AS borrower FROM {db}.customers_new) c ON l.borrower = c.borrower
+        LEFT JOIN (SELECT *, {key} AS borrower FROM {db}.loans_defaulters_delinq_new) d ON l.borrower = d.borrower
+        LEFT JOIN (SELECT *, {key} AS borrower FROM {db}.loans_defaulters_detail_rec_enq_new) e
+            ON l.borrower = e.borrower
         LEFT JOIN {db}.loans_repayments r ON l.loan_id = r.loan_id
-        LEFT JOIN {db}.customers_new c ON l.member_id = c.member_id
-        LEFT JOIN {db}.loans_defaulters_delinq_new d ON l.member_id = d.member_id
-        LEFT JOIN {db}.loans_defaulters_detail_rec_enq_new e ON l.member_id = e.member_id
     """
 
 

@@ -72,6 +72,19 @@ def test_clean_tables_have_csv_copies(spark, tiny_dir, scratch_dir):
     assert stored.count() == copy.count() == data.loans.count()
 
 
+def test_consolidated_view_moves_loans_by_short_keys(spark, tiny_dir, scratch_dir):
+    database = "loans_view_plan_test"
+    jobs.publish_tables(LoanData.load(spark, tiny_dir), database, scratch_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.create_consolidated_view(spark, database)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("hashpartitioning(loan_id") == 2  # the loans and their repayments
+    assert "hashpartitioning(member_id" not in plan
+
+
 def test_rescoring_stores_short_borrower_keys(spark, tiny_dir, scratch_dir):
     arrivals = refresh.Arrivals.load(spark, tiny_dir)
     refresh.refresh_scores_changed(
