@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.keys import packed, unpacked
 from loanlens.functions.points import CODED_POLICY, DOCUMENTED_POLICY, ScorePolicy
 from loanlens.functions.values import has_values, is_charged_off, issue_year, money
 from loanlens.operators import cleaning, scoring
@@ -65,7 +66,7 @@ def score_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
     when a grade is NULL, else same, better (nearer to A) or worse.
     """
     def side(scores: DataFrame, name: str) -> DataFrame:
-        return lowest_scores(scores).select(
+        return lowest_scores(scores.withColumn("member_id", packed("member_id"))).select(
             "member_id", F.col("loan_score").alias(f"{name}_score"),
             F.col("loan_final_grade").alias(f"{name}_grade"), F.lit(True).alias(f"in_{name}"))
 
@@ -76,7 +77,7 @@ def score_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
         .when(after < before, "better").otherwise("worse")
     )
     return side(earlier, "earlier").join(side(later, "later"), on="member_id", how="full").select(
-        "member_id", "earlier_score", "later_score", "earlier_grade", "later_grade", change.alias("change"))
+        unpacked("member_id").alias("member_id"), "earlier_score", "later_score", "earlier_grade", "later_grade", change.alias("change"))
 
 
 def score_backtest(scored: DataFrame, latest: DataFrame) -> DataFrame:

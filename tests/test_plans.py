@@ -44,6 +44,35 @@ def test_rows_of_repeated_keys_are_combined_before_the_shuffle(spark):
     assert "partial_count" in plan and plan.count("Exchange") >= 1
 
 
+def shuffled_columns(df) -> list[dict[str, str]]:
+    """Names and types of what each shuffle of the plan moves where no table is small enough to broadcast."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: df.sparkSession.conf.get(name) for name in settings}
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            columns = [node.output().apply(i) for i in range(node.output().size())]
+            yield {column.name(): column.dataType().simpleString() for column in columns}
+        for i in range(node.children().size()):
+            yield from walk(node.children().apply(i))
+
+    try:
+        for name, value in settings.items():
+            df.sparkSession.conf.set(name, value)
+        return list(walk(df.select("*")._jdf.queryExecution().executedPlan()))
+    finally:
+        for name, value in before.items():
+            df.sparkSession.conf.set(name, value)
+
+
+def test_drift_moves_borrower_keys_at_half_their_length(spark):
+    from loanlens.operators.reports import score_drift
+
+    run = spark.range(3).selectExpr("sha2(string(id), 256) AS member_id", "1.0 AS loan_score", "'F' AS loan_final_grade")
+    moved = shuffled_columns(score_drift(run, run))
+    assert moved and all(columns["member_id"] == "binary" for columns in moved)
+
+
 @pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
 def test_single_listing_inputs_equal_joined_tables(spark, request, sample):
     from loanlens.plans.datasets import LoanData
