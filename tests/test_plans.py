@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loanlens.plans import queries
+from tests.helpers import rows_of
 
 PLAN_CHECKED = [
     "score_components", "policy_grade_changes", "exclusion_impact",
@@ -65,6 +66,20 @@ def shuffled_columns(df) -> list[dict[str, str]]:
             df.sparkSession.conf.set(name, value)
 
 
+def test_payments_meet_loan_states_as_two_amounts(spark, tiny_dir):
+    from loanlens.operators.servicing import latest_updates
+    from loanlens.plans.datasets import LoanData
+    from loanlens.plans.refresh import Arrivals
+
+    arrivals = Arrivals.load(spark, tiny_dir)
+    data = LoanData(arrivals.records, arrivals.exclusions, states=latest_updates(arrivals.updates))
+    moved = shuffled_columns(data.scoring_inputs)
+    assert {"id", "last_payment_amount", "total_payment_received"} in [set(columns) for columns in moved]
+    assert not any("total_rec_prncp" in columns for columns in moved)
+    expected = data.repayments.selectExpr("loan_id", "last_payment_amount", "total_payment_received")
+    assert rows_of(data.payments) == rows_of(expected)
+
+
 def test_drift_moves_borrower_keys_at_half_their_length(spark):
     from loanlens.operators.reports import score_drift
 
